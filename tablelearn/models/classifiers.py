@@ -6,7 +6,6 @@ import math
 from abc import abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import accumulate
 from typing import Any, ClassVar, Literal, Self
 
 from pyspark.ml import Estimator
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.draws import SEED
-from tablelearn.functions.sql import column, literal, quoted
+from tablelearn.functions.sql import array, column, literal, quoted
 from tablelearn.models.ensembles import BoostingEstimator, Ensemble, ForestEstimator, first_trees
 from tablelearn.models.learner import Learner, Model
 from tablelearn.models.training_set import FEATURES, LABEL, ModelSpec, TrainingError, TrainingSet
@@ -98,8 +97,9 @@ class Classifier(Model):
         for n, (tree, weight) in enumerate(zip(self.mllib_model.trees, weights, strict=True), start=1):
             scored = tree.setFeaturesCol(FEATURES).setPredictionCol(f"_step_{n}").transform(scored)
             scored = scored.withColumn(f"_margin_{n}", F.expr(f"_margin_{n - 1} + {literal(weight)} * _step_{n}"))
-        stages = (f"({n} AS n_trees, double(_margin_{n} > 0) AS prediction)" for n in range(1, len(weights) + 1))
-        return scored.selectExpr(*map(quoted, df.columns), f"inline(array({', '.join(stages)}))")
+        margins = array((f"_margin_{n}" for n in range(1, len(weights) + 1)), "double")
+        stages = f"transform({margins}, (margin, i) -> (i + 1 AS n_trees, double(margin > 0) AS prediction))"
+        return scored.selectExpr(*map(quoted, df.columns), f"inline({stages})")
 
     def save(self, folder: Folder) -> None:
         self.mllib_model.write().overwrite().save((folder / "mllib").path)
@@ -118,6 +118,7 @@ class Classifier(Model):
 class _Trees(Learner[Classifier]):
     """An ensemble of trees that take categories as unordered levels.
 
+    At a split on a category, an unseen level follows the side that has more levels.
     ``max_bins`` is the resolution at which a tree sees each feature. Left unset it is 32, or more if a
     category needs it. ``feature_subset`` is ``all``, ``sqrt`` or ``log2`` of the features per split,
     and ``subsample`` the share of rows per tree.
@@ -147,7 +148,11 @@ class _Trees(Learner[Classifier]):
 
     @classmethod
     def fit_together(cls, learners: Sequence[Self], data: TrainingSet) -> list[Classifier]:
-        """Grow the largest ensemble only. No tree depends on later ones, so its first n are an ensemble of n."""
+        """Grow the largest ensemble only. No tree depends on later ones, so its first n are an ensemble of n.
+
+        For boosting they are the very trees of a shorter fit. For a forest they differ from those of a
+        smaller fit as another seed would.
+        """
         whole = max(learners, key=lambda learner: learner.n_trees).fit_on(data)
         by_size = {
             n_trees: replace(whole, mllib_model=first_trees(data.rows.sparkSession, whole.mllib_model, n_trees))
@@ -170,8 +175,8 @@ class _Trees(Learner[Classifier]):
         return _fit_classifier(self.family, estimator, data, self.min_rows_per_task)
 
     def _bins(self, encoder: Encoder) -> int:
-        """Each level needs a bin of its own, and so do the unseen ones together."""
-        needed = {name: len(levels) + 1 for name, levels in encoder.levels.items()}
+        """Each level needs a bin of its own."""
+        needed = {name: len(levels) for name, levels in encoder.levels.items()}
         if self.max_bins is None:
             return max([DEFAULT_BINS, *needed.values()])
         for name, n_bins in needed.items():
@@ -261,7 +266,7 @@ def _feature_vector(family: str, encoder: Encoder) -> Column:
     """Indicators for a network. Trees get level numbers, which the metadata marks as unordered."""
     if family == "network":
         return array_to_vector(F.expr(encoder.linear_inputs())).alias(FEATURES)
-    nominal = [{"idx": slot, "num_vals": len(levels) + 1} for slot, levels in enumerate(encoder.levels.values())]
+    nominal = [{"idx": slot, "num_vals": len(levels)} for slot, levels in enumerate(encoder.levels.values())]
     numeric = [{"idx": slot} for slot in range(len(nominal), len(encoder.names))]
     slots = {kind: members for kind, members in (("nominal", nominal), ("numeric", numeric)) if members}
     metadata = {"ml_attr": {"num_attrs": len(encoder.names), "attrs": slots}}

@@ -85,8 +85,8 @@ def tune_then_refit(
     no part in the choice.
     """
     search = stored_search(folder, splits.train if tuning_rows is None else tuning_rows, spec, base, grid, draws)
-    with TrainingSet(splits.train, spec) as data:
-        model = search.winner.fit_on(data)
+    data = TrainingSet(splits.train, spec)
+    model = search.winner.fit_on(data)
     quality = hard_quality(model, splits.test, spec.label)
     folder.report(f"{model.family}_winner", {"parameters": search.winner.parameters(), **quality})
     return Tuned(search, model, data.counts.n_rows, quality)

@@ -64,8 +64,7 @@ class Learner(ABC, Generic[Fitted]):
     """The parameters of a model that is yet to be fitted."""
 
     def fit(self, train: DataFrame, spec: ModelSpec) -> Fitted:
-        with TrainingSet(train, spec) as data:
-            return self.fit_on(data)
+        return self.fit_on(TrainingSet(train, spec))
 
     def fit_on(self, data: TrainingSet) -> Fitted:
         """Fit on rows that other fits may share."""

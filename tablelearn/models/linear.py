@@ -123,9 +123,8 @@ class Gamma(Learner[LinearModel]):
             log.warning("Negative amounts left out of the Gamma fit: %d", counts.n_negative)
         if not counts.n_positive:
             raise TrainingError("No training amount is positive, so there is no size to model")
-        with TrainingSet(data.rows.where(column(data.spec.label) > 0), data.spec) as positive:
-            model = _fit_linear(positive, self._solve, "log")
-        return replace(model, n_negative_left_out=counts.n_negative)
+        positive = data.once("positive", lambda: TrainingSet(data.rows.where(column(data.spec.label) > 0), data.spec))
+        return replace(_fit_linear(positive, self._solve, "log"), n_negative_left_out=counts.n_negative)
 
     def _solve(self, examples: DataFrame) -> tuple[float, np.ndarray]:
         """Fit the rate 1/mu as a Poisson model of one event in an exposure of y, and flip the signs.

@@ -1,17 +1,14 @@
-"""Training rows that are read once, checked, and laid out for iterative fits."""
-
-from __future__ import annotations
+"""Training rows, checked and laid out for iterative fits."""
 
 import math
 import threading
 from collections.abc import Callable, Hashable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
-from tablelearn.execution import cached, shared_dir
+from tablelearn.execution import checkpointed
 from tablelearn.functions.cells import is_complete
 from tablelearn.functions.sql import column, quoted
 from tablelearn.operators.cleaning import require_columns
@@ -20,7 +17,7 @@ from tablelearn.operators.encoding import Encoder
 FEATURES = "_features"
 LABEL = "_label"
 
-# Keeps a cached partition of feature vectors to a few hundred megabytes.
+# Keeps each partition that MLlib caches during a fit to a few hundred megabytes.
 MAX_ROWS_PER_TASK = 1_000_000
 
 Shared = TypeVar("Shared")
@@ -72,33 +69,18 @@ class LabelCounts(NamedTuple):
 
 
 class TrainingSet:
-    """A context in which any number of fits, on any threads, share one read of the training rows.
+    """Training rows with their counts, encoding and examples, which fits on any thread can share.
 
-    Everything that it caches is released when the context ends.
+    The rows are read up to four times, so checkpoint them first if they are a sliver of their source.
     """
 
-    rows: DataFrame
-    counts: LabelCounts
-
     def __init__(self, train: DataFrame, spec: ModelSpec) -> None:
         require_columns(train, spec.columns)
         self.spec = spec
-        self.rows = train.select(*map(column, spec.columns))
-        self._caches = ExitStack()
+        self.rows = train.selectExpr(*map(quoted, spec.columns))
+        self.counts = self._count_labels()
         self._shared: dict[Hashable, Any] = {}
-        self._lock = threading.RLock()
-
-    def __enter__(self) -> TrainingSet:
-        # Long fits cut their own lineage once the session knows a checkpoint folder.
-        shared_dir(self.rows.sparkSession)
-        with ExitStack() as caches:
-            caches.enter_context(cached(self.rows))
-            self.counts = self._count_labels()
-            self._caches = caches.pop_all()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._caches.close()
+        self._locks: dict[Hashable, threading.Lock] = {}
 
     @property
     def encoder(self) -> Encoder:
@@ -107,18 +89,18 @@ class TrainingSet:
 
     def once(self, name: Hashable, compute: Callable[[], Shared]) -> Shared:
         """Compute something that all fits on these rows can share."""
-        with self._lock:
+        with self._locks.setdefault(name, threading.Lock()):
             if name not in self._shared:
                 self._shared[name] = compute()
             return self._shared[name]
 
     def examples(self, name: str, encode: Callable[[DataFrame], DataFrame], min_rows_per_task: int) -> DataFrame:
-        """The labels and feature vectors that ``encode`` makes of the rows, cached and shared under ``name``.
+        """The labels and feature vectors that ``encode`` makes of the rows, shared under ``name``.
 
         Every pass of a fit pays for each partition, so rows are spread over no more tasks than they
-        keep busy, and evenly, whatever the input's layout. They are also sorted: MLlib subsamples and
-        pairs rows with their residuals by position, so a partition that is rebuilt after the loss of
-        an executor has to come back in the same order.
+        keep busy, and evenly, whatever the input's layout. MLlib subsamples rows and pairs them with
+        their residuals by position. Sorting makes those positions repeatable between runs, and the
+        checkpoint keeps them when an executor is lost in the middle of a fit.
         """
         n_rows = self.counts.n_rows
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
@@ -126,10 +108,8 @@ class TrainingSet:
 
         def lay_out() -> DataFrame:
             key = [column(self.spec.key)] if self.spec.key else []
-            ordered = self.rows.repartition(n_tasks, *key).sortWithinPartitions(*map(column, self.spec.columns))
-            examples = self._caches.enter_context(cached(encode(ordered)))
-            examples.count()
-            return examples
+            order = key or [column(name) for name in self.spec.columns]
+            return checkpointed(encode(self.rows.repartition(n_tasks, *key).sortWithinPartitions(*order)))
 
         return self.once((name, n_tasks), lay_out)
 
@@ -137,7 +117,7 @@ class TrainingSet:
         label = quoted(self.spec.label)
         is_whole = is_complete(self.rows.schema, [self.spec.label, *self.spec.features], sentinels=())
         kinds = ["true", f"{label} = 0", f"{label} = 1", f"{label} < 0", f"NOT {is_whole}"]
-        *counts, n_incomplete = self.rows.selectExpr(*(f"count_if({kind})" for kind in kinds)).first()
+        [[*counts, n_incomplete]] = self.rows.selectExpr(*(f"count_if({kind})" for kind in kinds)).collect()
         if n_incomplete:
             raise TrainingError(f"{n_incomplete} training rows hold a null, NaN or infinity; drop or fill them first")
         return LabelCounts(*counts)

@@ -41,7 +41,8 @@ class TwoPartModel(Model):
     def transform(self, df: DataFrame) -> DataFrame:
         return (
             self.gate.transform(df)
-            .withColumns({"gate": F.col("prediction"), "size": F.expr(self.size.prediction())})
+            .withColumn("gate", F.col("prediction"))
+            .withColumn("size", F.expr(self.size.prediction()))
             .withColumn("prediction", F.expr(gate_prediction("gate", "size")))
         )
 

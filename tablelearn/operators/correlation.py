@@ -16,6 +16,13 @@ from tablelearn.operators.reshaping import COLUMN_NAME, aggregate_stacked, stack
 _RANK_DECIMALS = 9
 
 
+def finite_pairs(df: DataFrame, target: str, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``stack_numbers`` with each cell as ``x`` and its row's target as ``y``, both null unless both are finite."""
+    return stack_numbers(df, names, by, target=finite_or_null(quoted(target))).selectExpr(
+        "*", "if(target IS NULL, NULL, value) AS x", "if(value IS NULL, NULL, target) AS y"
+    )
+
+
 def target_correlations(
     df: DataFrame, target: str, names: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -25,9 +32,7 @@ def target_correlations(
     """
     if names is None:
         names = [name for name in select_numeric(df).columns if name not in by]
-    pairs = stack_numbers(df, names, by, target=finite_or_null(quoted(target))).selectExpr(
-        "*", "if(target IS NULL, NULL, value) AS x", "if(value IS NULL, NULL, target) AS y"
-    )
+    pairs = finite_pairs(df, target, names, by)
     return aggregate_stacked(pairs, names, by, n_pairs="count(x)", correlation=pearson("x", "y"))
 
 

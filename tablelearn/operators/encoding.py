@@ -3,8 +3,9 @@
 A category's levels are its values as verbatim text, numbered from 0 by falling count with ties in
 code point order. With k levels, any other value gets the number k and sets no indicator.
 
-The encodings are plain expressions rather than MLlib stages. They stay in generated code, accept
-empty text as a level, and never bring more levels into memory than a checked bound.
+An ``Encoder`` belongs to a model and holds its levels, up to a checked bound. ``index_categories``
+and ``one_hot_categories`` encode tables and take any number of levels. Both use plain expressions
+rather than MLlib stages, so they stay in generated code and accept empty text as a level.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablelearn.functions.sql import Sql, array, literal, quoted
+from tablelearn.functions.sql import Sql, all_of, array, literal, quoted
 from tablelearn.operators.ordering import running_totals
 from tablelearn.operators.reshaping import COLUMN_NAME, LEVEL_NAME, stack_levels
 
@@ -29,6 +30,8 @@ MAX_LEVELS = 4_000
 
 Unseen = Literal["keep", "error"]
 
+_N_LEVELS = "n_levels"
+
 
 def level_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``column_name`` and ``level_name``, in one pass. Null is not a level."""
@@ -40,7 +43,7 @@ def level_index(df: DataFrame, names: Sequence[str]) -> DataFrame:
     counts = level_counts(df, names).withColumn("levels", F.lit(1))
     ranked = running_totals(counts, ["levels"], [F.desc("n_rows"), F.col(LEVEL_NAME)], by=[COLUMN_NAME])
     return ranked.selectExpr(
-        COLUMN_NAME, LEVEL_NAME, "n_rows", "int(levels_so_far - 1) AS level_index", "int(levels_total) AS n_levels"
+        COLUMN_NAME, LEVEL_NAME, "n_rows", "int(levels_so_far - 1) AS level_index", f"int(levels_total) AS {_N_LEVELS}"
     )
 
 
@@ -85,16 +88,10 @@ class Encoder:
             unseen = literal(len(self.levels[name]))
         return f"coalesce({_position(name, self.levels[name])}, {unseen})"
 
-    def one_hot(self, name: str, drop_last: bool = False) -> Sql:
-        """An array with a 0/1 indicator per level. With ``drop_last``, the rarest level has none."""
-        k = len(self.levels[name])
-        # Each one-hot array is a stretch of this constant, so the work is one lookup and one copy.
-        lone_one = f"concat(array_repeat(0D, {k}), array(1D), array_repeat(0D, {k}))"
-        return f"slice({lone_one}, {k + 1} - {self.index(name)}, {max(k - drop_last, 0)})"
-
     def linear_inputs(self) -> Sql:
         """An array of every category's indicators, then the numbers."""
-        return f"concat({', '.join([*map(self.one_hot, self.levels), array(self._numbers(), 'double')])})"
+        indicators = (_indicators(self.index(name), len(levels)) for name, levels in self.levels.items())
+        return f"concat({', '.join([*indicators, array(self._numbers(), 'double')])})"
 
     def tree_inputs(self) -> Sql:
         """An array of every category's level number, then the numbers."""
@@ -111,31 +108,56 @@ def index_categories(df: DataFrame, train: DataFrame, names: Sequence[str], inli
     categories, and the hot keys of wide ones, without a shuffle. The remaining levels are joined.
     """
     index = level_index(train, names)
-    frequent = sorted(index.where(F.col("level_index") < inline).collect(), key=lambda row: row.level_index)
+    is_inline = F.col("level_index") < inline
+    frequent = sorted(index.where(is_inline).collect(), key=lambda row: row.level_index)
     scatter = f"string(xxhash64({', '.join(map(quoted, df.columns))}))"
+
+    joined, indices = df, []
     for name in names:
         known = [row for row in frequent if row[COLUMN_NAME] == name]
-        n_levels = known[0].n_levels if known else 0
+        n_levels = known[0][_N_LEVELS] if known else 0
         position = _position(name, [row[LEVEL_NAME] for row in known])
         if n_levels > inline:
-            rare = index.where((F.col(COLUMN_NAME) == name) & (F.col("level_index") >= inline))
+            found = f"_rare_{len(indices)}"
+            rare = index.where((F.col(COLUMN_NAME) == name) & ~is_inline)
             # Rows that need no match get scattered keys that cannot have one.
             key = f"coalesce(if({position} IS NULL, concat('=', string({quoted(name)})), NULL), {scatter})"
-            df = df.withColumn("_key", F.expr(key)).join(
-                rare.selectExpr(f"concat('=', {LEVEL_NAME}) AS _key", "level_index AS _rare_index"), "_key", "left"
+            joined = joined.withColumn("_key", F.expr(key)).join(
+                rare.selectExpr(f"concat('=', {LEVEL_NAME}) AS _key", f"level_index AS {found}"), "_key", "left"
             )
-            position = f"coalesce({position}, _rare_index)"
-        df = df.withColumn(f"{name}_index", F.expr(f"coalesce({position}, {n_levels})")).drop("_key", "_rare_index")
-    return df
+            position = f"{position}, {found}"
+        indices.append(F.expr(f"coalesce({position}, {n_levels})").alias(f"{name}_index", metadata={_N_LEVELS: n_levels}))
+    return joined.select(*map(quoted, df.columns), *indices)
+
+
+def one_hot_categories(indexed: DataFrame, names: Sequence[str], drop_last: bool = False) -> DataFrame:
+    """Add ``<name>_ohe``, an array with a 0/1 indicator per level, to the result of ``index_categories``.
+
+    With ``drop_last`` the rarest level has no indicator, so that they do not add up to a constant.
+    """
+
+    def indicators(index: str) -> Sql:
+        return _indicators(quoted(index), max(indexed.schema[index].metadata[_N_LEVELS] - drop_last, 0))
+
+    return indexed.select("*", *(F.expr(indicators(f"{name}_index")).alias(f"{name}_ohe") for name in names))
 
 
 def assemble_features(df: DataFrame, names: Sequence[str], output: str = "features") -> DataFrame:
     """Add one array of doubles that strings together numbers and arrays in order. A null fails the job."""
     parts = []
     for are_arrays, run in groupby(names, key=lambda name: isinstance(df.schema[name].dataType, ArrayType)):
-        values = [f"coalesce({quoted(name)}, raise_error({literal(f'Feature {name} is null')}))" for name in run]
+        values = list(map(quoted, run))
         parts += [f"CAST({value} AS array<double>)" for value in values] if are_arrays else [array(values, "double")]
-    return df.withColumn(output, F.expr(f"concat({', '.join(parts)})"))
+    features = parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
+    is_whole = all_of(f"{quoted(name)} IS NOT NULL" for name in names)
+    return df.withColumn(output, F.expr(f"if({is_whole}, {features}, raise_error('A feature is null'))"))
+
+
+def _indicators(index: Sql, width: int) -> Sql:
+    """An array of ``width`` zeros, with a one at ``index`` if that lies within it."""
+    # Each such array is a stretch of this constant, so the work is one lookup and one copy.
+    lone_one = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
+    return f"slice({lone_one}, greatest({width + 1} - {index}, 1), {width})"
 
 
 def _position(name: str, levels: Sequence[str]) -> Sql:

@@ -20,35 +20,39 @@ def prediction_pairs(scored: DataFrame, label: str, score: str, by: Sequence[str
     return pairs.where(is_binary("label")).where(is_finite("score"))
 
 
-def confusion_report(
+def confusion_counts(
     scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Confusion counts, ``accuracy`` and ``auc_hard`` over rows whose label and prediction are 0 or 1.
-
-    ``auc_hard`` is the ROC area with the prediction as the score, which is the mean of both classes'
-    recall. Ratios with nothing to divide by are null. Works on streams too.
-    """
-    is_one, says_one = F.col("label") == 1, F.col("score") == 1
-    counts = (
+    """``n_rows`` and the four confusion counts, over rows whose label and prediction are 0 or 1."""
+    cells = {"true_pos": (1, 1), "false_pos": (0, 1), "true_neg": (0, 0), "false_neg": (1, 0)}
+    counts = (f"count_if(label = {truth} AND score = {said}) AS {name}" for name, (truth, said) in cells.items())
+    return (
         prediction_pairs(scored, label, prediction, by)
         .where(is_binary("score"))
         .groupBy(*map(column, by))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_one & says_one).alias("true_pos"),
-            F.count_if(~is_one & says_one).alias("false_pos"),
-            F.count_if(~is_one & ~says_one).alias("true_neg"),
-            F.count_if(is_one & ~says_one).alias("false_neg"),
-        )
+        .agg(F.count("*").alias("n_rows"), *map(F.expr, counts))
     )
-    true_pos, true_neg = F.col("true_pos"), F.col("true_neg")
-    recall_of_ones = F.try_divide(true_pos, true_pos + F.col("false_neg"))
-    recall_of_zeros = F.try_divide(true_neg, true_neg + F.col("false_pos"))
-    return counts.withColumns(
-        {"accuracy": F.try_divide(true_pos + true_neg, "n_rows"), "auc_hard": (recall_of_ones + recall_of_zeros) / 2}
+
+
+def with_hard_quality(counts: DataFrame) -> DataFrame:
+    """Add ``accuracy`` and ``auc_hard`` to confusion counts; null where there is nothing to divide by.
+
+    ``auc_hard`` is the ROC area with the 0/1 prediction as the score: the mean of both classes' recall.
+    """
+    return counts.selectExpr(
+        "*",
+        "try_divide(true_pos + true_neg, n_rows) AS accuracy",
+        "(try_divide(true_pos, true_pos + false_neg) + try_divide(true_neg, true_neg + false_pos)) / 2 AS auc_hard",
     )
 
 
+def confusion_report(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """The confusion counts with their ``accuracy`` and ``auc_hard``."""
+    return with_hard_quality(confusion_counts(scored, label, prediction, by))
+
+
 def cross_validation_report(scored: DataFrame, family: str, candidate: str, fold: str, n_folds: int) -> DataFrame:
     """Rank candidates from their logged held-out ``label`` and ``prediction``.
 
@@ -72,24 +76,34 @@ def cross_validation_report(scored: DataFrame, family: str, candidate: str, fold
     return ranked.withColumn("is_best", is_finished & (F.col("_rank") == 1)).drop("_rank")
 
 
-def regression_errors(
-    scored: DataFrame, actual: str, predictions: Mapping[str, Sql], by: Sequence[str] = ()
-) -> DataFrame:
+def error_sums(scored: DataFrame, actual: str, predictions: Mapping[str, Sql], by: Sequence[str] = ()) -> DataFrame:
     """One row per ``by`` group and ``model`` in ``predictions``, all judged on the same rows.
 
-    Gives ``n_rows``, ``actual_total``, ``predicted_total`` and the mean squared and mean absolute
-    errors ``mse`` and ``mae``. The caller leaves out rows in which a value is unknown. Works on
-    streams too.
+    Gives ``n_rows`` and the sums ``actual_total``, ``predicted_total``, ``squared_error`` and
+    ``absolute_error``. The caller leaves out rows in which a value is unknown.
     """
     truth = quoted(actual)
-    errors = {
+    sums = {
         model: {
             "n_rows": "count(*)",
             "actual_total": f"sum(double({truth}))",
             "predicted_total": f"sum(double({predicted}))",
-            "mse": f"avg(pow(double({predicted}) - {truth}, 2))",
-            "mae": f"avg(abs(double({predicted}) - {truth}))",
+            "squared_error": f"sum(pow(double({predicted}) - {truth}, 2))",
+            "absolute_error": f"sum(abs(double({predicted}) - {truth}))",
         }
         for model, predicted in predictions.items()
     }
-    return aggregate_each(scored, errors, by, name="model")
+    return aggregate_each(scored, sums, by, name="model")
+
+
+def with_mean_errors(sums: DataFrame) -> DataFrame:
+    """Turn summed errors into their means, ``mse`` and ``mae``, which are null without rows."""
+    means = sums.selectExpr("*", "try_divide(squared_error, n_rows) AS mse", "try_divide(absolute_error, n_rows) AS mae")
+    return means.drop("squared_error", "absolute_error")
+
+
+def regression_errors(
+    scored: DataFrame, actual: str, predictions: Mapping[str, Sql], by: Sequence[str] = ()
+) -> DataFrame:
+    """Each model's totals and its mean squared and mean absolute error."""
+    return with_mean_errors(error_sums(scored, actual, predictions, by))

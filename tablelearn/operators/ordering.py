@@ -58,11 +58,11 @@ def running_totals(df: DataFrame, values: Sequence[str], order: Sequence[Column]
         .orderBy(F.col("_opening").desc_nulls_last(), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {f"{value}_so_far": F.sum(column(value)).over(so_far) for value in values}
-    totals = {f"{value}_total": F.first(column(f"{value}_total")).over(so_far) for value in values}
+    sums = (F.sum(column(value)).over(so_far).alias(f"{value}_so_far") for value in values)
+    totals = (F.first(column(f"{value}_total")).over(so_far).alias(f"{value}_total") for value in values)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(sums | totals)
+        .select(*map(column, df.columns), *sums, *totals, "_opening")
         .where(F.col("_opening").isNull())
-        .drop("_slice", "_opening")
+        .drop("_opening")
     )

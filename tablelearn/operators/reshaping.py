@@ -31,12 +31,12 @@ def aggregate_each(
 
 
 def stack_numbers(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), **carry: Sql) -> DataFrame:
-    """One row per cell of the named columns: ``by``, the ``carry`` expressions, ``position`` and ``value``.
+    """One row per ``cell`` of the named columns, with ``by``, the ``carry`` expressions and its ``position``.
 
-    ``value`` is a finite double or null. Aggregating these rows by position keeps the generated code
-    small enough for the JVM to compile, which for moments is two to three times faster than an
-    aggregate per column. Without ``by``, a row of nulls is added so that an empty table keeps every
-    position.
+    ``value`` is the cell if it is finite, and otherwise null. Aggregating these rows by position keeps
+    the generated code small enough for the JVM to compile, which for moments is two to three times
+    faster than an aggregate per column. Without ``by``, a row of nulls is added so that an empty table
+    keeps every position.
     """
     values = array((quoted(name) for name in names), "double")
     rows = df.selectExpr(*map(quoted, by), *_aliased({**carry, "_values": values}))
@@ -46,8 +46,8 @@ def stack_numbers(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), *
         )
         rows = rows.unionByName(nulls, allowMissingColumns=True)
     kept = [quoted(name) for name in (*by, *carry)]
-    cells = rows.selectExpr(*kept, "posexplode_outer(_values) AS (position, value)")
-    return cells.selectExpr(*kept, "position", f"{finite_or_null('value')} AS value")
+    cells = rows.selectExpr(*kept, "posexplode_outer(_values) AS (position, cell)")
+    return cells.selectExpr("*", f"{finite_or_null('cell')} AS value")
 
 
 def aggregate_stacked(stacked: DataFrame, names: Sequence[str], by: Sequence[str] = (), **aggregates: Sql) -> DataFrame:

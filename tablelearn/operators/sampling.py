@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
@@ -39,8 +40,12 @@ def sample_rows(df: DataFrame, fraction: float, draws: Draws) -> DataFrame:
     return df.where(draws.below("sample", fraction))
 
 
-def fraction_for(n_rows: int, fraction: float, at_least: int) -> float:
-    """``fraction``, raised where needed so that a sample of ``n_rows`` has about ``at_least`` rows."""
+def fraction_for(df: DataFrame, fraction: float, at_least: int) -> float:
+    """``fraction``, raised where needed so that a sample of ``df`` has about ``at_least`` rows.
+
+    Counting stops at the size from which ``fraction`` is enough, so a large table is not scanned.
+    """
+    n_rows = len(df.select().take(math.ceil(at_least / fraction)))
     return min(1.0, max(fraction, at_least / max(n_rows, 1)))
 
 
@@ -94,8 +99,6 @@ def with_row_key(df: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
         .repartition(df.sparkSession.sparkContext.defaultParallelism, first, *values)
     )
     copy = F.explode(F.sequence(first, F.least(first + copies_per_task, n_copies) - 1))
-    return (
-        short_runs.unionByName(long_runs)
-        .select(*values, copy.alias("_copy"))
-        .select(*values, F.xxhash64(*values, "_copy").alias(ROW_KEY))
-    )
+    # One hash over all values would skip nulls, and so miss which column they stand in.
+    key = F.xxhash64(*map(F.xxhash64, values), "_copy")
+    return short_runs.unionByName(long_runs).withColumn("_copy", copy).select(*values, key.alias(ROW_KEY))

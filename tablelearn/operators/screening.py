@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.cells import holds_floats, holds_text
+from tablelearn.functions.moments import pearson
+from tablelearn.functions.sql import quoted
 from tablelearn.operators.cleaning import nullify_sentinels, require_columns
-from tablelearn.operators.correlation import target_correlations
-from tablelearn.operators.profiling import missing_profile
-from tablelearn.operators.reshaping import COLUMN_NAME, stack_levels
+from tablelearn.operators.correlation import finite_pairs
+from tablelearn.operators.encoding import level_counts
+from tablelearn.operators.reshaping import COLUMN_NAME, aggregate_each, aggregate_stacked
 
 MAX_MISSING_SHARE = 0.35
 KEEP = "keep"
@@ -33,25 +35,11 @@ def screen_columns(df: DataFrame, target: str, rules: ScreeningRules = Screening
     ``keep``.
     """
     require_columns(df, [target, *rules.identifiers])
-    candidates = df.drop(target)
-    texts = [field.name for field in candidates.schema if holds_text(field)]
-    floats = [field.name for field in candidates.schema if holds_floats(field)]
-    name = F.col(COLUMN_NAME)
-
-    figures = missing_profile(candidates).select(
-        name,
-        "missing_share",
-        F.when(name.isin(*texts), 0).cast("bigint").alias("n_levels"),
-        F.lit(None).cast("double").alias("correlation"),
-    )
-    if texts:
-        levels = stack_levels(nullify_sentinels(df), texts).distinct()
-        figures = figures.unionByName(levels.groupBy(name).agg(F.count("*").alias("n_levels")), True)
-    if floats:
-        figures = figures.unionByName(target_correlations(df, target, floats).drop("n_pairs"), True)
-    report = figures.groupBy(name).agg(*(F.max(figure).alias(figure) for figure in figures.columns[1:]))
+    candidates = df.drop(target).schema
+    texts = [field.name for field in candidates if holds_text(field)]
+    floats = [field.name for field in candidates if holds_floats(field)]
 
-    correlation = F.col("correlation")
+    name, correlation = F.col(COLUMN_NAME), F.col("correlation")
     is_weak = correlation.isNull() | (F.abs(correlation) < rules.min_abs_correlation)
     verdict = (
         F.when(name.isin(*rules.identifiers), "identifier")
@@ -60,4 +48,32 @@ def screen_columns(df: DataFrame, target: str, rules: ScreeningRules = Screening
         .when(name.isin(*floats) & is_weak, "weak")
         .otherwise(KEEP)
     )
-    return report.withColumn("verdict", verdict)
+    return _figures(df, target, texts, floats).withColumn("verdict", verdict)
+
+
+def _figures(df: DataFrame, target: str, texts: Sequence[str], floats: Sequence[str]) -> DataFrame:
+    """Texts, floats and the other columns are aggregated apart, so that each column is read only once."""
+    basics = {
+        name: {
+            "n_rows": "count(*)",
+            "n_present": "0L" if name in texts or name in floats else f"count({quoted(name)})",
+            "n_levels": "0L" if name in texts else "bigint(NULL)",
+            "correlation": "double(NULL)",
+        }
+        for name in df.columns
+        if name != target
+    }
+    figures = aggregate_each(df, basics)
+    if texts:
+        levels = level_counts(nullify_sentinels(df), texts).groupBy(COLUMN_NAME)
+        of_texts = levels.agg(F.sum("n_rows").alias("n_present"), F.count("*").alias("n_levels"))
+        figures = figures.unionByName(of_texts, allowMissingColumns=True)
+    if floats:
+        pairs = finite_pairs(df, target, floats)
+        of_floats = aggregate_stacked(pairs, floats, n_present="count(cell)", correlation=pearson("x", "y"))
+        figures = figures.unionByName(of_floats, allowMissingColumns=True)
+    return figures.groupBy(COLUMN_NAME).agg(
+        F.expr("try_divide(max(n_rows) - max(n_present), max(n_rows)) AS missing_share"),
+        F.max("n_levels").alias("n_levels"),
+        F.max("correlation").alias("correlation"),
+    )

@@ -24,7 +24,6 @@ from tablelearn.plans.claims.dataset import (
     claim_feed,
     claim_splits,
     clean_claims,
-    training_claims,
 )
 from tablelearn.plans.claims.presets import COST_COLUMNS, GATE, GATE_GRID, LINEAR, LINEAR_GRID, SIZE, TWO_PART
 from tablelearn.sources.folders import Folder, job_folder
@@ -34,9 +33,9 @@ from tablelearn.sources.tables import small_table
 
 
 def fit_cost_models(train: DataFrame, spec: ModelSpec = COST_SPEC) -> tuple[LinearModel, TwoPartModel]:
-    """The linear and the two-part model, fitted side by side on one read of the training rows."""
-    with TrainingSet(train, spec) as data:
-        linear, two_part = in_parallel(train.sparkSession, lambda learner: learner.fit_on(data), [LINEAR, TWO_PART])
+    """The linear and the two-part model, fitted side by side."""
+    data = TrainingSet(train, spec)
+    linear, two_part = in_parallel(train.sparkSession, lambda learner: learner.fit_on(data), [LINEAR, TWO_PART])
     return linear, two_part
 
 
@@ -58,12 +57,12 @@ def compare_cost_models(linear: LinearModel, two_part: TwoPartModel, test: DataF
 
 def stored_cost_model(folder: Folder, data_dir: str) -> TwoPartModel:
     """The two-part model as loaded from ``folder``, trained on the stored claims and saved first if absent."""
-    return TwoPartModel.load_or_fit(folder, lambda: TWO_PART.fit(training_claims(folder.spark, data_dir), COST_SPEC))
+    return TwoPartModel.load_or_fit(folder, lambda: TWO_PART.fit(claim_splits(folder.spark, data_dir).train, COST_SPEC))
 
 
 def claims_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ridge regression of the amount, zeros included, and list its coefficients by name."""
-    return _terms(spark, LINEAR.fit(training_claims(spark, data_dir), COST_SPEC).terms())
+    return _terms(spark, LINEAR.fit(claim_splits(spark, data_dir).train, COST_SPEC).terms())
 
 
 def claims_ridge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +73,14 @@ def claims_ridge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_tune_ridge(spark: SparkSession, data_dir: str, grid: Grid = LINEAR_GRID) -> DataFrame:
     """Choose the ridge penalty by three-fold cross-validated squared error."""
-    search = grid_search(training_claims(spark, data_dir), COST_SPEC, LINEAR, grid, DRAWS, SQUARED_ERROR)
+    search = grid_search(claim_splits(spark, data_dir).train, COST_SPEC, LINEAR, grid, DRAWS, SQUARED_ERROR)
     report = small_table(spark, search.rows(), "penalty double, mean_score double, is_best boolean")
     return rename_columns(report, {"mean_score": "mean_mse"})
 
 
 def claims_gamma_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the Gamma model of claim size and list the factor by which each term multiplies the amount."""
-    terms = _terms(spark, SIZE.fit(training_claims(spark, data_dir), COST_SPEC).terms())
+    terms = _terms(spark, SIZE.fit(claim_splits(spark, data_dir).train, COST_SPEC).terms())
     return terms.select("term", F.exp("coefficient").alias("relativity"))
 
 
@@ -100,7 +99,7 @@ def claims_gate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_gate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 17 features by how much the claim classifier relies on them."""
-    gate = GATE.fit(training_claims(spark, data_dir), GATE_SPEC)
+    gate = GATE.fit(claim_splits(spark, data_dir).train, GATE_SPEC)
     return feature_importance(spark, {"gate": gate}).select("feature", "importance", "importance_rank")
 
 
@@ -153,7 +152,7 @@ def claims_household_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     Scoring and partial sums run in the scanning tasks, so a large fleet crosses the shuffle as one row
     per task.
     """
-    linear, two_part = fit_cost_models(training_claims(spark, data_dir))
+    linear, two_part = fit_cost_models(claim_splits(spark, data_dir).train)
     portfolio = clean_claims(spark, data_dir, "household_id").where(F.col("household_id").isNotNull())
     return (
         two_part.transform(portfolio)

@@ -71,10 +71,6 @@ def prepared_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return PREPARATION.rebalance_and_split(clean_claims(spark, data_dir), DRAWS)
 
 
-def training_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Splits.of(prepared_claims(spark, data_dir)).train
-
-
 def claim_splits(spark: SparkSession, data_dir: str) -> Splits:
     """Both sides of the prepared records. They are 2% of the table, so one scan sets them aside."""
     return Splits.of(checkpointed(prepared_claims(spark, data_dir).hint("rebalance")))

@@ -4,18 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.cleaning import nullify_sentinels
-from tablelearn.operators.encoding import Encoder, assemble_features, index_categories, level_index
+from tablelearn.operators.encoding import assemble_features, index_categories, level_index, one_hot_categories
 from tablelearn.operators.reshaping import COLUMN_NAME, LEVEL_NAME, stack_levels
-from tablelearn.plans.claims.dataset import (
-    AMOUNT,
-    CATEGORIES,
-    KEY,
-    MEASURES,
-    claim_feed,
-    clean_claims,
-    mark_training,
-    training_claims,
-)
+from tablelearn.plans.claims.dataset import AMOUNT, CATEGORIES, KEY, MEASURES, claim_feed, clean_claims, mark_training
 
 
 def claims_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,23 +17,18 @@ def claims_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each category as 0/1 indicators, leaving out its rarest level."""
     clean = clean_claims(spark, data_dir)
-    encoder = Encoder.fit(clean, CATEGORIES)
-    return clean.selectExpr(KEY, *(f"{encoder.one_hot(name, drop_last=True)} AS {name}_ohe" for name in CATEGORIES))
+    encoded = one_hot_categories(index_categories(clean, clean, CATEGORIES), CATEGORIES, drop_last=True)
+    return encoded.select(KEY, *(f"{name}_ohe" for name in CATEGORIES))
 
 
 def claims_linear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build linear-model inputs for all clean records: an indicator per training level, then the measures."""
-    encoder = Encoder.fit(training_claims(spark, data_dir), CATEGORIES, MEASURES)
-    clean = mark_training(clean_claims(spark, data_dir))
-    return clean.selectExpr(KEY, "is_training", f"{encoder.linear_inputs()} AS features")
+    return _features(one_hot_categories(_indexed_by_training(spark, data_dir), CATEGORIES), "ohe")
 
 
 def claims_tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build tree-model inputs for all clean records: each training level's number, then the measures."""
-    clean = mark_training(clean_claims(spark, data_dir))
-    indexed = index_categories(clean, training_claims(spark, data_dir), CATEGORIES)
-    inputs = [*(f"{name}_index" for name in CATEGORIES), *MEASURES]
-    return assemble_features(indexed, inputs).select(KEY, "is_training", "features")
+    return _features(_indexed_by_training(spark, data_dir), "index")
 
 
 def claims_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +58,13 @@ def claims_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_training") == 0)
         .select("model", *level, *counts)
     )
+
+
+def _indexed_by_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = mark_training(clean_claims(spark, data_dir))
+    return index_categories(clean, clean.where("is_training"), CATEGORIES)
+
+
+def _features(encoded: DataFrame, encoding: str) -> DataFrame:
+    inputs = [*(f"{name}_{encoding}" for name in CATEGORIES), *MEASURES]
+    return assemble_features(encoded, inputs).select(KEY, "is_training", "features")

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.amounts import nonzero_label
@@ -29,6 +29,8 @@ from tablelearn.sources.splits import write_splits
 
 ZEROS_PER_CLAIM = 60 / 40
 
+_FILES_PER_CORE = 4
+
 
 def claims_nullify_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ``?`` marker into a real null across the whole table."""
@@ -107,16 +109,20 @@ def claims_prepare_natural_test(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _store_prepared(raw: DataFrame, folder: Folder, rebalance: Literal["all", "train"]) -> DataFrame:
-    """Write the splits and report the table's shape before and after cleaning."""
-    clean = PREPARATION.clean(raw, keep=[KEY])
+    """Write the splits, and report the table's shape before and after cleaning from the same pass."""
+    counted = Observation()
+    clean = PREPARATION.clean(raw, keep=[KEY]).observe(counted, F.count("*").alias("n_rows"))
     prepared = PREPARATION.rebalance_and_split(clean, DRAWS, rebalance)
-    # Undersampling both sides leaves each task a sliver of its rows, which would make tiny files.
-    stored = write_splits(prepared.hint("rebalance") if rebalance == "all" else prepared, folder / "splits")
+    if rebalance == "all":
+        # Only a sliver of each input split is left, which would make tiny files. Merging tasks needs no
+        # shuffle, and so keeps the count in the last stage, where Spark adds up a retried task only once.
+        prepared = prepared.coalesce(_FILES_PER_CORE * folder.spark.sparkContext.defaultParallelism)
+    stored = write_splits(prepared, folder / "splits")
     folder.report(
         "shape",
         {
             "raw": {"n_rows": raw.count(), "n_cols": len(raw.columns)},
-            "clean": {"n_rows": clean.count(), "n_cols": len(clean.columns)},
+            "clean": {"n_rows": counted.get["n_rows"], "n_cols": len(clean.columns)},
         },
     )
     return stored

@@ -10,7 +10,7 @@ from tablelearn.models.comparison import hard_quality, tune_then_refit
 from tablelearn.models.tuning import Grid, expand_grid
 from tablelearn.operators.correlation import rank_correlations
 from tablelearn.operators.profiling import class_balance, missing_profile
-from tablelearn.operators.sampling import ROW_KEY, SPLIT, with_row_key
+from tablelearn.operators.sampling import ROW_KEY, SPLIT, TRAIN, with_row_key
 from tablelearn.plans.claims.costs import compare_cost_models, fit_cost_models
 from tablelearn.plans.claims.dataset import ALL_MEASURES, AMOUNT, COST_SPEC, GATE_SPEC, LABEL, PREPARATION
 from tablelearn.plans.claims.ingest import claims_ingest
@@ -40,7 +40,6 @@ def claims_study(
     folder.report("gamma_fit", {"n_negative_left_out": two_part.size.n_negative_left_out})
     tune_then_refit(folder, splits, replace(GATE_SPEC, key=ROW_KEY), GATE, grid, DRAWS)
 
-    counts = {**folder.read_json("counts.json"), "n_train": splits.train.count()}
     gate_accuracy = F.lit(hard_quality(two_part.gate, splits.test, LABEL)["accuracy"]).cast("double")
     model = F.col("model")
     return (
@@ -48,7 +47,7 @@ def claims_study(
         .where(model != "zero")
         .select(
             model,
-            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in _reported_counts(folder).items()),
             "n_test",
             "mse",
             "mae",
@@ -65,7 +64,15 @@ def _profile_and_prepare(input_dir: str, folder: Folder) -> DataFrame:
 
     clean = PREPARATION.clean(records, keep=["var8"])
     folder.report("correlations", rank_correlations(clean, AMOUNT, [*ALL_MEASURES, AMOUNT]))
-    counts = clean.agg(F.count("*").alias("n_clean"), F.count_if(F.col(LABEL) == 1).alias("n_nonzero")).first()
-    folder.write_json("counts.json", {"n_raw": records.count(), **counts.asDict()})
-
     return PREPARATION.rebalance_and_split(with_row_key(clean.drop("var8")), DRAWS).hint("rebalance")
+
+
+def _reported_counts(folder: Folder) -> dict[str, int]:
+    """The row counts of each stage. The stored reports hold them all, so no pass over the records is needed."""
+    classes = folder.read_report("class_shares")
+    return {
+        "n_raw": folder.read_report("missing_values")[0]["n_rows"],
+        "n_clean": folder.read_report("correlations")[0]["n_pairs"],
+        "n_nonzero": sum(row["n_rows"] for row in classes if row[LABEL] == 1),
+        "n_train": sum(row["n_rows"] for row in classes if row[SPLIT] == TRAIN),
+    }

@@ -1,7 +1,5 @@
 """Reports on ``claim_scores``, a log of cost models' predictions next to the true amounts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.functions.amounts import gate_prediction
@@ -10,36 +8,34 @@ from tablelearn.operators.cleaning import drop_incomplete
 from tablelearn.operators.metrics import regression_errors
 from tablelearn.sources.tables import read_table
 
+ACTUAL = "claim_amount"
 UNKNOWN_MAKE = "?"
 GATED_AMOUNT = gate_prediction("claim_pred", "size_pred")
 
+# The linear model, the size model on its own, and the size model behind its gate.
+PREDICTIONS = {"linear": "linear_pred", "gamma": "size_pred", "two_part": GATED_AMOUNT}
+
 
 def comparable_scores(log: DataFrame) -> DataFrame:
     """The logged rows on which all cost models can be judged: the amount and every prediction are known."""
-    known = drop_incomplete(log, ["claim_amount", "linear_pred", "size_pred"])
+    known = drop_incomplete(log, [ACTUAL, "linear_pred", "size_pred"])
     return known.where(is_binary("claim_pred"))
 
 
-def logged_errors(comparable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Errors of the ``linear`` model, the ungated size model ``gamma`` and the gated ``two_part``."""
-    predictions = {"linear": "linear_pred", "gamma": "size_pred", "two_part": GATED_AMOUNT}
-    return regression_errors(comparable, "claim_amount", predictions, by)
-
-
 def gate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each logged verdict and size into one predicted amount."""
     return read_table(spark, data_dir, "claim_scores").selectExpr(
-        "score_id", "claim_amount", "claim_pred", "size_pred", f"{GATED_AMOUNT} AS claim_amount_pred"
+        "score_id", ACTUAL, "claim_pred", "size_pred", f"{GATED_AMOUNT} AS claim_amount_pred"
     )
 
 
 def cost_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged cost models' mean squared and mean absolute errors."""
-    errors = logged_errors(comparable_scores(read_table(spark, data_dir, "claim_scores")))
-    return errors.select("model", "n_rows", "mse", "mae")
+    log = read_table(spark, data_dir, "claim_scores")
+    return regression_errors(comparable_scores(log), ACTUAL, PREDICTIONS).select("model", "n_rows", "mse", "mae")
 
 
 def cost_errors_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the errors and totals down by vehicle make, to find where the models over- or underprice."""
     log = read_table(spark, data_dir, "claim_scores").fillna({"blind_make": UNKNOWN_MAKE})
-    return logged_errors(comparable_scores(log), by=["blind_make"])
+    return regression_errors(comparable_scores(log), ACTUAL, PREDICTIONS, by=["blind_make"])

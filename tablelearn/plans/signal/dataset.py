@@ -60,15 +60,15 @@ def event_splits(spark: SparkSession, data_dir: str) -> Splits:
     return Splits.of(split_rows(usable_events(spark, data_dir), DRAWS))
 
 
-def tuning_fraction(n_usable: int) -> float:
-    return fraction_for(n_usable, TUNING_FRACTION, MIN_TUNING_ROWS)
+def tuning_fraction(usable: DataFrame) -> float:
+    return fraction_for(usable, TUNING_FRACTION, MIN_TUNING_ROWS)
 
 
-def full_and_sample(usable: DataFrame, n_usable: int, draws: Draws) -> DataFrame:
-    """Every event with its ``split`` as ``dataset`` ``full``, and the tuning sample again as ``sample``.
+def full_and_sample(usable: DataFrame, draws: Draws, fraction: float) -> DataFrame:
+    """Every event with its ``split`` as ``dataset`` ``full``, and a ``fraction`` of them again as ``sample``.
 
     A sampled event is on the same side in both, so tuning never trains on a final test row.
     """
-    is_sampled = F.expr(draws.below("sample", tuning_fraction(n_usable)))
+    is_sampled = F.expr(draws.below("sample", fraction))
     datasets = F.when(is_sampled, F.lit(["full", "sample"])).otherwise(F.lit(["full"]))
     return split_rows(usable, draws).withColumn(DATASET, F.explode(datasets))

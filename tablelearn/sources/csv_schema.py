@@ -3,13 +3,16 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tablelearn.functions.numbers import TYPE_NAMES, narrowest_type
+from tablelearn.functions.numbers import SHORT_FORMS, TYPE_NAMES, narrowest_type
 from tablelearn.functions.sql import array, literal
 from tablelearn.sources.csv_files import FILE_NAME, RAW_LINE, CsvLayout, parse_lines, read_lines
+from tablelearn.sources.tables import small_table
+
+_LINES_FOR_A_GUESS = 100
 
 
 def column_names(lines: DataFrame, layout: CsvLayout, order_by: str = FILE_NAME) -> list[str]:
@@ -35,24 +38,47 @@ def infer_columns(lines: DataFrame, names: Sequence[str], layout: CsvLayout) ->
 
     Every data line with one field per name is examined. A column gets the narrowest of int, bigint,
     double and string that holds all its non-empty fields, or string if there are none.
+
+    The first lines give a guess that later ones can only widen. One match per line confirms that
+    most of them do not, and only the others are taken apart field by field.
+    """
+    data = lines.select(RAW_LINE).where(~layout.is_header(F.col(RAW_LINE)))
+    first_lines = small_table(lines.sparkSession, map(Row.asDict, data.take(_LINES_FOR_A_GUESS)), data.schema)
+    guess = [row.type for row in sorted(_widen(first_lines, layout, [None] * max(len(names), 1)).collect())]
+    return (
+        _widen(data, layout, guess)
+        .where(F.col("column_index") < len(names))
+        .selectExpr(
+            "column_index",
+            f"{array(map(literal, names), 'string')}[column_index] AS column_name",
+            f"coalesce({array(map(literal, TYPE_NAMES), 'string')}[type], 'string') AS type_name",
+            "max(n_cells) OVER () AS n_rows",
+            f"{len(names)} AS n_cols",
+        )
+    )
+
+
+def _widen(data: DataFrame, layout: CsvLayout, types: Sequence[int | None]) -> DataFrame:
+    """Each column's ``type``, a position in ``TYPE_NAMES``, once ``types`` also hold these lines' fields.
+
+    None stands for a column that has been empty so far. Column 0 has a cell for every line of the right width.
     """
     line = F.col(RAW_LINE)
-    slots = _positional_names(max(len(names), 1))
-    fields = (
-        lines.where(~layout.is_header(line) & layout.has_width(line, len(slots)))
-        .select(layout.split(line, slots).alias("texts"))
-        .selectExpr("posexplode(array(texts.*)) AS (column_index, text)")
-        .groupBy("column_index")
-        .agg(F.expr(f"max({narrowest_type('text')}) AS type"), F.count("*").alias("n_rows"))
+    forms = ["" if kind is None else SHORT_FORMS.get(TYPE_NAMES[kind]) for kind in types]
+    needs_a_look = ~F.col("fits") & layout.has_width(line, len(types))
+    as_text = dict.fromkeys(_positional_names(len(types)), "string")
+    texts = "CASE WHEN fits THEN array(NULL) WHEN texts IS NOT NULL THEN array(texts.*) END"
+    cells = (
+        data.withColumn("fits", layout.matches(line, forms))
+        .withColumn("texts", F.when(needs_a_look, layout.split(line, as_text)))
+        .selectExpr(f"posexplode({texts}) AS (column_index, text)")
+        .selectExpr("column_index", f"{narrowest_type('text')} AS type", "1 AS n_cells")
     )
-    # These rows keep a column in the report even when there are no data lines.
-    declared = lines.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) AS column_index")
-    return declared.join(fields, "column_index", "left").selectExpr(
-        "column_index",
-        f"{array(map(literal, names), 'string')}[column_index] AS column_name",
-        f"coalesce({array(map(literal, TYPE_NAMES), 'string')}[type], 'string') AS type_name",
-        "coalesce(n_rows, 0) AS n_rows",
-        f"{len(names)} AS n_cols",
+    so_far = ({"column_index": position, "type": kind, "n_cells": 0} for position, kind in enumerate(types))
+    return (
+        cells.unionByName(small_table(data.sparkSession, so_far, "column_index int, type int, n_cells int"))
+        .groupBy("column_index")
+        .agg(F.max("type").alias("type"), F.sum("n_cells").alias("n_cells"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablelearn.execution import shared_dir
-from tablelearn.functions.sql import column
+from tablelearn.functions.sql import quoted
 
 log = logging.getLogger("tablelearn")
 
@@ -48,7 +48,11 @@ class Folder:
         if stored is None:
             raise FileNotFoundError(f"No complete table is stored in {self.path}")
         schema = StructType.fromJson(stored)
-        return self.spark.read.schema(schema).parquet(self.path).select(*map(column, schema.names))
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
+
+    def exists(self) -> bool:
+        files, path = self._locate()
+        return files.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""
@@ -88,6 +92,9 @@ class Folder:
         log.info("%s: %s", name, json.dumps(findings))
         (self / "reports").write_json(f"{name}.json", findings)
 
+    def read_report(self, name: str) -> Any:
+        return (self / "reports").read_json(f"{name}.json")
+
     def _locate(self) -> tuple[Any, Any]:
         """The Hadoop file system and path of this folder; PySpark has no file API of its own."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablelearn.functions.sql import Sql, column, quoted
+from tablelearn.functions.sql import Sql, quoted
 from tablelearn.operators.versions import current_versions
 from tablelearn.sources.folders import Folder
+from tablelearn.sources.series import TableSeries
 from tablelearn.sources.tables import small_table
 
 _REMOVED = "_removed"
@@ -41,12 +42,12 @@ class KeyedTable:
         ``commit`` numbers the change, and repeating a finished one does nothing, so a stream can pass
         its batch id. By default the next free number is taken.
         """
-        latest = self._last_complete("commits")
+        latest = self._commits.latest()
         if commit is None:
             commit = latest + 1
         if commit > latest:
-            self._part("commits", commit).write_table(self._as_changes(rows, remove_where))
-        if commit - self._last_complete("snapshots") >= self.commits_per_snapshot:
+            self._commits[commit].write_table(self._as_changes(rows, remove_where))
+        if commit - self._snapshots.latest() >= self.commits_per_snapshot:
             self.compact()
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -55,18 +56,26 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all commits into a new snapshot."""
-        latest = self._last_complete("commits")
-        if latest > self._last_complete("snapshots"):
-            self._part("snapshots", latest).write_table(self._versions())
+        latest = self._commits.latest()
+        if latest > self._snapshots.latest():
+            self._snapshots[latest].write_table(self._versions())
 
     def superseded(self) -> list[str]:
-        """Paths that only readers of earlier states need, for a retention policy to expire."""
-        snapshot = self._last_complete("snapshots")
-        return [
-            self._part(kind, number).path
-            for kind in ("snapshots", "commits")
-            for number in self._numbers(kind, before=snapshot)
-        ]
+        """Paths that only readers of earlier states need, for a retention policy to expire.
+
+        The state before the latest commit is kept, as a stream may repeat that commit after a stop.
+        """
+        needed = self._snapshots.latest(before=self._commits.latest())
+        both = (self._snapshots, self._commits)
+        return [series[number].path for series in both for number in series.numbers(before=needed)]
+
+    @property
+    def _commits(self) -> TableSeries:
+        return TableSeries(self.folder / "commits")
+
+    @property
+    def _snapshots(self) -> TableSeries:
+        return TableSeries(self.folder / "snapshots")
 
     def _as_changes(self, rows: DataFrame, remove_where: Sql) -> DataFrame:
         """One row per key. A removal keeps its key and version, to outrank older rows that come late."""
@@ -79,35 +88,23 @@ class KeyedTable:
         return current_versions(flagged.selectExpr(*cells, _REMOVED), self.key, self.version)
 
     def _versions(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row, removals included."""
+        snapshot = self._snapshots.latest(before)
+        parts = [self._snapshots[snapshot]] if snapshot >= 0 else []
+        parts += [self._commits[number] for number in self._commits.numbers(after=snapshot, before=before)]
+        if not parts:
+            return small_table(self.folder.spark, [], self.schema).withColumn(_REMOVED, F.lit(False))
+
         key = list(self.key)
 
-        def load(parts: Sequence[Folder]) -> DataFrame:
-            empty = small_table(self.folder.spark, [], self.schema.toDDL()).withColumn(_REMOVED, F.lit(False))
-            rows = reduce(DataFrame.unionByName, (part.read_table() for part in parts), empty)
-            return rows if keys is None else rows.join(keys, key, "semi").select(*map(column, rows.columns))
-
-        start = self._last_complete("snapshots", before)
-        later = (self._part("commits", n) for n in self._numbers("commits", before) if n > start)
-        parts = [self._part("snapshots", start)] if start >= 0 else []
-        parts += [part for part in later if part.has_table()]
-
-        base = load(parts[:1])
-        if len(parts) <= 1:
-            return base
-        # Only the keys that changed are compared; the bulk of the table passes straight through.
-        changes = load(parts[1:])
-        contested = base.join(changes, key, "semi").unionByName(changes)
-        settled = base.join(changes, key, "anti").unionByName(current_versions(contested, key, self.version))
-        return settled.select(*map(column, base.columns))
-
-    def _part(self, kind: str, number: int) -> Folder:
-        return self.folder / kind / f"{number:012d}"
-
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = [int(name) for name in (self.folder / kind).names() if name.isdigit()]
-        return [number for number in numbers if before is None or number < before]
-
-    def _last_complete(self, kind: str, before: int | None = None) -> int:
-        """The highest number whose write ran to its end, or -1."""
-        newest_first = reversed(self._numbers(kind, before))
-        return next((number for number in newest_first if self._part(kind, number).has_table()), -1)
+        def load(some: Sequence[Folder]) -> DataFrame:
+            rows = reduce(DataFrame.unionByName, (part.read_table() for part in some))
+            return rows if keys is None else rows.join(keys, key, "semi")
+
+        newest = load(parts[:1])
+        if len(parts) > 1:
+            # Only the keys that changed are compared; the bulk of the table passes straight through.
+            changes = load(parts[1:])
+            contested = newest.join(changes, key, "semi").unionByName(changes)
+            newest = newest.join(changes, key, "anti").unionByName(current_versions(contested, key, self.version))
+        return newest.selectExpr(*map(quoted, self.schema.names), _REMOVED)

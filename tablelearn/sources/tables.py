@@ -33,10 +33,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A table of model-sized results, such as coefficients. Absent keys become null.
 
     Going through Arrow makes it a local relation, which needs no Python workers to read.
     """
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

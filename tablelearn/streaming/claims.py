@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablelearn.execution import cached
 from tablelearn.functions.amounts import nonzero_label
-from tablelearn.functions.cells import finite_or_null, first_unusable, is_complete
+from tablelearn.functions.cells import finite_or_null, first_unusable, is_complete, is_missing
+from tablelearn.functions.sql import array
 from tablelearn.models import score
 from tablelearn.operators.cleaning import rename_columns
 from tablelearn.operators.correlation import target_correlations
-from tablelearn.operators.profiling import class_balance, missing_profile
-from tablelearn.operators.reshaping import COLUMN_NAME
+from tablelearn.operators.profiling import class_balance
+from tablelearn.operators.reshaping import COLUMN_NAME, aggregate_each
 from tablelearn.operators.sampling import SPLIT
 from tablelearn.operators.screening import MAX_MISSING_SHARE
 from tablelearn.operators.versions import current_versions
@@ -31,7 +31,8 @@ from tablelearn.sources.folders import job_folder
 from tablelearn.sources.keyed_table import KeyedTable
 from tablelearn.sources.quarantine import REASON, accepted
 from tablelearn.sources.tables import stream_table
-from tablelearn.streaming.sinks import BATCH, append_checked, for_each_batch, upsert_aggregates
+from tablelearn.streaming.batches import first_deliveries, for_each_batch
+from tablelearn.streaming.sinks import AppendedTable, SummaryTable, running_sums
 
 YEAR = "calendar_year"
 
@@ -60,28 +61,25 @@ def stream_class_balance(spark: SparkSession, data_dir: str, output_dir: str | N
     cell = [YEAR, LABEL]
     label = F.expr(nonzero_label(finite_or_null(AMOUNT))).cast("int")
     versions = stream_table(spark, data_dir, "claim_feed").select(KEY, *FEED_VERSION, YEAR, label.alias(LABEL))
-    records = KeyedTable(folder / "records", versions.schema, [KEY], FEED_VERSION)
-    count_schema = StructType.fromDDL(f"{YEAR} int, {LABEL} int, n_records bigint, {BATCH} bigint")
-    counts = KeyedTable(folder / "counts", count_schema, cell, [BATCH])
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
-        return rows.select(*cell, F.lit(weight).alias("n_records"))
+        return rows.select(*cell, F.lit(weight).cast("bigint").alias("n_records"))
+
+    records = KeyedTable(folder / "records", versions.schema, [KEY], FEED_VERSION)
+    counts = SummaryTable(folder / "counts", weighted(versions, 1).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Both tables are read as they were before this batch, so repeating it gives the same counts.
-        with cached(batch), cached(records.read(before=batch_id, keys=batch.select(KEY).distinct())) as old:
-            new = current_versions(old.unionByName(batch), [KEY], FEED_VERSION)
-            moves = weighted(old, -1).unionByName(weighted(new, 1))
-            totals = (
-                moves.unionByName(counts.read(before=batch_id).drop(BATCH))
-                .groupBy(cell)
-                .agg(F.sum("n_records").alias("n_records"), F.lit(batch_id).cast("bigint").alias(BATCH))
-            )
-            counts.upsert(totals, batch_id)
-            records.upsert(batch, batch_id)
+        with (
+            cached(current_versions(batch, [KEY], FEED_VERSION)) as arrived,
+            cached(records.read(before=batch_id, keys=arrived.select(KEY))) as old,
+        ):
+            new = current_versions(old.unionByName(arrived), [KEY], FEED_VERSION)
+            counts.add(weighted(old, -1).unionByName(weighted(new, 1)), cell, batch_id)
+            records.upsert(arrived, batch_id)
 
     for_each_batch(versions, folder, store)
-    balance = class_balance(counts.read(), LABEL, by=[YEAR], weight="n_records")
+    balance = class_balance(counts.read().dropna(), LABEL, by=[YEAR], weight="n_records")
     return rename_columns(balance, {"n_rows": "n_records"})
 
 
@@ -90,19 +88,20 @@ def stream_missing_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
     Every version of a record counts, but a redelivery does not.
     """
-    deliveries = (
-        stream_table(spark, data_dir, "claim_feed")
-        .where(F.col("changed_at").isNotNull())
-        .dropDuplicates(["delivery_id"])
-        .select(F.to_date("changed_at").alias("change_date"), *RECORD_SCHEMA.names)
-    )
-    profile = (
-        missing_profile(deliveries, by=["change_date"])
-        .drop("n_null", "n_sentinel")
+    folder = job_folder(spark, output_dir, "stream_missing_profile")
+    date = "change_date"
+    gaps = array(map(is_missing, RECORD_SCHEMA), "boolean")
+    dated = stream_table(spark, data_dir, "claim_feed").where("changed_at IS NOT NULL")
+    deliveries = first_deliveries(dated.selectExpr("delivery_id", f"to_date(changed_at) AS {date}", f"{gaps} AS gaps"))
+    counts = {
+        name: {"n_rows": "count(*)", "n_missing": f"count_if(gaps[{position}])"}
+        for position, name in enumerate(RECORD_SCHEMA.names)
+    }
+    return (
+        running_sums(deliveries, lambda new: aggregate_each(new, counts, by=[date]), [date, COLUMN_NAME], folder)
+        .withColumn("missing_share", F.col("n_missing") / F.col("n_rows"))
         .withColumn("is_sparse", F.col("missing_share") > MAX_MISSING_SHARE)
     )
-    folder = job_folder(spark, output_dir, "stream_missing_profile")
-    return upsert_aggregates(profile, ["change_date", COLUMN_NAME], folder, "missing_profile")
 
 
 def stream_target_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,10 +109,12 @@ def stream_target_correlations(spark: SparkSession, data_dir: str, output_dir: s
 
     The state is a few mergeable moments per year and column, however many records have passed.
     """
+    folder = job_folder(spark, output_dir, "stream_target_correlations")
     records = stream_table(spark, data_dir, "vehicle_claims").where(F.col(YEAR).isNotNull())
     correlations = target_correlations(records, AMOUNT, ALL_MEASURES, by=[YEAR])
-    folder = job_folder(spark, output_dir, "stream_target_correlations")
-    return upsert_aggregates(correlations, [YEAR, COLUMN_NAME], folder, "correlations")
+    table = SummaryTable(folder / "correlations", correlations.schema)
+    for_each_batch(correlations, folder, table.write, mode="complete")
+    return table.read()
 
 
 def stream_score_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,4 +129,6 @@ def stream_score_claims(spark: SparkSession, data_dir: str, output_dir: str | No
     checked = rename_columns(score(model, feed), COST_COLUMNS).selectExpr(
         "delivery_id", KEY, *COST_COLUMNS.values(), f"{first_unusable(feed.schema, model.inputs)} AS {REASON}"
     )
-    return accepted(append_checked(checked.dropDuplicates(["delivery_id"]), folder, "predictions"))
+    predictions = AppendedTable(folder / "predictions", checked.schema)
+    for_each_batch(first_deliveries(checked), folder, predictions.append)
+    return accepted(predictions.read())

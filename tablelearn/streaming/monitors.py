@@ -3,39 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.metrics import confusion_report
-from tablelearn.plans.scores.costs import comparable_scores, logged_errors
+from tablelearn.operators.metrics import confusion_counts, error_sums, with_hard_quality, with_mean_errors
+from tablelearn.plans.scores.costs import ACTUAL, PREDICTIONS, comparable_scores
 from tablelearn.sources.folders import job_folder
 from tablelearn.sources.tables import stream_table
-from tablelearn.streaming.sinks import upsert_aggregates
+from tablelearn.streaming.batches import first_deliveries
+from tablelearn.streaming.sinks import running_sums
 
+DATE = "score_date"
 WINDOW_DAYS = 7
 
 
 def stream_classifier_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor each classifier's daily accuracy and the ROC area of its 0/1 predictions."""
-    day = ["model_name", "score_date"]
-    entries = (
-        stream_table(spark, data_dir, "signal_scores")
-        .select("score_id", "model_name", F.to_date("scored_at").alias("score_date"), "label", "prediction")
-        .dropna()
-        .dropDuplicates(["score_id"])
+    folder = job_folder(spark, output_dir, "stream_classifier_accuracy")
+    day = ["model_name", DATE]
+    entries = _dated(stream_table(spark, data_dir, "signal_scores")).select("score_id", *day, "label", "prediction")
+    counts = running_sums(first_deliveries(entries.dropna()), lambda new: confusion_counts(new, by=day), day, folder)
+    return with_hard_quality(counts).selectExpr(
+        *day, "n_rows", "true_pos + true_neg AS n_correct", "accuracy", "auc_hard"
     )
-    n_correct = (F.col("true_pos") + F.col("true_neg")).alias("n_correct")
-    daily = confusion_report(entries, by=day).select(*day, "n_rows", n_correct, "accuracy", "auc_hard")
-    return upsert_aggregates(daily, day, job_folder(spark, output_dir, "stream_classifier_accuracy"), "accuracy")
 
 
 def stream_cost_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monitor the cost models' errors over seven-day windows, one starting on every date."""
-    entries = (
-        comparable_scores(stream_table(spark, data_dir, "claim_scores"))
-        .where(F.col("scored_at").isNotNull())
-        .drop("blind_make")
-        .dropDuplicates(["score_id"])
-    )
-    starts = F.array(*(F.date_sub(F.to_date("scored_at"), days) for days in range(WINDOW_DAYS)))
-    errors = logged_errors(entries.withColumn("window_start", F.explode(starts)), by=["window_start"])
-    key = ["window_start", "model"]
+    """Monitor the cost models' errors over seven-day windows, one starting on every date.
+
+    An entry is summed once, into its day, and the windows are put together from the daily sums.
+    """
     folder = job_folder(spark, output_dir, "stream_cost_errors")
-    return upsert_aggregates(errors.select(*key, "n_rows", "mse", "mae"), key, folder, "errors")
+    log = comparable_scores(_dated(stream_table(spark, data_dir, "claim_scores")))
+    entries = first_deliveries(log.select("score_id", DATE, ACTUAL, "linear_pred", "claim_pred", "size_pred"))
+    daily = running_sums(entries, lambda new: error_sums(new, ACTUAL, PREDICTIONS, by=[DATE]), [DATE, "model"], folder)
+
+    starts = F.explode(F.array(*(F.date_sub(DATE, days) for days in range(WINDOW_DAYS))))
+    sums = (F.sum(name).alias(name) for name in daily.drop(DATE, "model").columns)
+    windows = daily.withColumn("window_start", starts).groupBy("window_start", "model").agg(*sums)
+    return with_mean_errors(windows).select("window_start", "model", "n_rows", "mse", "mae")
+
+
+def _dated(log: DataFrame) -> DataFrame:
+    return log.where(F.col("scored_at").isNotNull()).withColumn(DATE, F.to_date("scored_at"))

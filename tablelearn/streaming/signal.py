@@ -17,9 +17,10 @@ from tablelearn.plans.signal.dataset import (
 from tablelearn.plans.signal.presets import BOOSTING
 from tablelearn.sources.csv_files import FILE_NAME, keep_bad_text, parse_lines, stream_lines
 from tablelearn.sources.folders import Folder, job_folder
-from tablelearn.sources.quarantine import ACCEPTED, REASON, STATUS, accepted
+from tablelearn.sources.quarantine import REASON, accepted
 from tablelearn.sources.tables import stream_table
-from tablelearn.streaming.sinks import append_checked
+from tablelearn.streaming.batches import for_each_batch
+from tablelearn.streaming.sinks import AppendedTable, SummaryTable
 
 
 def stream_signal_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,20 +47,29 @@ def stream_score_signal(spark: SparkSession, data_dir: str, output_dir: str | No
     events = parse_lines(stream_table(spark, data_dir, "signal_lines"), EVENT_SCHEMA, EVENT_CSV)
     checked = events.withColumn(REASON, F.coalesce(REASON, F.expr(first_unusable(EVENT_SCHEMA, FEATURES))))
     scored = score(model, keep_bad_text(checked)).drop("is_scored", *FEATURES)
-    return accepted(append_checked(scored, folder, "predictions")).select("line_id", LABEL, *model.outputs)
+    predictions = AppendedTable(folder / "predictions", scored.schema)
+    for_each_batch(scored, folder, predictions.append)
+    return accepted(predictions.read()).select("line_id", LABEL, *model.outputs)
 
 
 def _ingest(lines: DataFrame, folder: Folder) -> DataFrame:
-    events = keep_bad_text(parse_lines(lines, EVENT_SCHEMA, EVENT_CSV))
-    checked = events.withColumn("is_usable", F.col(REASON).isNull() & F.expr(IS_USABLE))
-    is_accepted = F.col(STATUS) == ACCEPTED
-    return (
-        append_checked(checked, folder, "events")
-        .groupBy(FILE_NAME)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(is_accepted).alias("n_accepted"),
-            F.count_if(~is_accepted).alias("n_rejected"),
-            F.count_if("is_usable").alias("n_usable"),
-        )
+    parsed = keep_bad_text(parse_lines(lines, EVENT_SCHEMA, EVENT_CSV))
+    checked = parsed.withColumn("is_usable", F.col(REASON).isNull() & F.expr(IS_USABLE))
+    events = AppendedTable(folder / "events", checked.schema)
+    counts = SummaryTable(folder / "counts", _count_per_file(checked).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Counting the stored rows reads three narrow columns instead of parsing the lines again.
+        counts.add(_count_per_file(events.append(batch, batch_id)), [FILE_NAME], batch_id)
+
+    for_each_batch(checked, folder, store)
+    return counts.read()
+
+
+def _count_per_file(checked: DataFrame) -> DataFrame:
+    return checked.groupBy(FILE_NAME).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col(REASON).isNull()).alias("n_accepted"),
+        F.count(REASON).alias("n_rejected"),
+        F.count_if("is_usable").alias("n_usable"),
     )

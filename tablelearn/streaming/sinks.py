@@ -1,71 +1,70 @@
-"""Running a stream into storage, exactly once, until it has caught up with its source."""
+"""Tables that streams write. Each write lands under its batch id, so repeating a batch changes nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from tablelearn.functions.sql import column
 from tablelearn.sources.folders import Folder
-from tablelearn.sources.keyed_table import KeyedTable
-from tablelearn.sources.quarantine import STATUS, with_status
+from tablelearn.sources.quarantine import with_status, write_checked
+from tablelearn.sources.series import TableSeries
+from tablelearn.sources.tables import small_table
+from tablelearn.streaming.batches import for_each_batch
 
-# Recognising a redelivery however late it comes takes state for every id, which must not live on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_BATCH = "batch_id"
 
-BATCH = "batch_id"
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A growing Parquet table of rows that carry a ``reason``, partitioned by ``batch_id`` and ``status``."""
 
-def append_checked(checked: DataFrame, folder: Folder, name: str) -> DataFrame:
-    """Append rows that carry a ``reason`` to the table ``name``, good and quarantined ones apart.
+    folder: Folder
+    schema: StructType
 
-    Returns the table as stored. Readers must open the table's own folder, as Spark's commit log lies there.
-    """
-    rows = with_status(checked)
-    path = (folder / name).path
-    _catch_up(rows.writeStream.format("parquet").partitionBy(STATUS).option("path", path), folder)
-    return folder.spark.read.schema(rows.schema).parquet(path)
+    def append(self, checked: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's good and quarantined rows, and return them as read back."""
+        return write_checked(checked, self.folder / f"{_BATCH}={batch_id}")
 
+    def read(self) -> DataFrame:
+        spark = self.folder.spark
+        no_rows = with_status(small_table(spark, [], self.schema))
+        if not self.folder.exists():
+            return no_rows
+        return spark.read.schema(no_rows.schema).parquet(self.folder.path).drop(_BATCH)
 
-def upsert_aggregates(aggregates: DataFrame, key: Sequence[str], folder: Folder, name: str) -> DataFrame:
-    """Keep a streaming aggregation in the table ``name``, writing only the groups that a batch changes."""
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+@dataclass(frozen=True)
+class SummaryTable:
+    """A table of aggregates, of which every batch stores a new edition."""
 
-    table = KeyedTable(folder / name, stamped(aggregates, 0).schema, key, version=[BATCH])
-    for_each_batch(aggregates, folder, lambda rows, batch_id: table.upsert(stamped(rows, batch_id), batch_id))
-    return table.read().drop(BATCH)
+    folder: Folder
+    schema: StructType
 
+    def write(self, summary: DataFrame, batch_id: int) -> None:
+        TableSeries(self.folder)[batch_id].write_table(summary)
 
-def for_each_batch(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int], None]) -> None:
-    """Hand each micro-batch and its id to ``store``, which sees the last one again after a stop."""
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(store), folder)
+    def add(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
+        """Add ``rows`` to the sums per ``key`` that the earlier batches left."""
+        sums = (F.sum(column(name)).alias(name) for name in self.schema.names if name not in key)
+        self.write(self.read(before=batch_id).unionByName(rows).groupBy(*map(column, key)).agg(*sums), batch_id)
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest edition, or the last one ``before`` a batch."""
+        editions = TableSeries(self.folder)
+        latest = editions.latest(before)
+        return editions[latest].read_table() if latest >= 0 else small_table(self.folder.spark, [], self.schema)
 
-def _catch_up(writer: DataStreamWriter, folder: Folder) -> None:
-    with _state_on_disk(folder.spark):
-        query = writer.option("checkpointLocation", (folder / "checkpoint").path).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
 
+def running_sums(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], key: Sequence[str], folder: Folder
+) -> DataFrame:
+    """Catch up with a stream, and return the total of what ``summarise`` has made of all its batches.
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the caller left open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    ``summarise`` gives the ``key`` columns and then only columns that can be added up.
+    """
+    sums = SummaryTable(folder / "sums", summarise(stream).schema)
+    for_each_batch(stream, folder, lambda batch, batch_id: sums.add(summarise(batch), key, batch_id))
+    return sums.read()
