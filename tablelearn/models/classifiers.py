@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from abc import abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Any, ClassVar, Literal, Self
+from typing import Any, Literal, Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
+    DecisionTreeClassifier,
     GBTClassificationModel,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.execution import checkpointed
 from tablelearn.functions.draws import SEED
 from tablelearn.functions.sql import array, column, literal, quoted
 from tablelearn.models.ensembles import BoostingEstimator, Ensemble, ForestEstimator, first_trees
@@ -30,6 +31,12 @@ from tablelearn.sources.folders import Folder
 
 DEFAULT_BINS = 32
 
+# Grouping similar rows pays once a forest can have this many leaves, and each core has this many rows.
+WORTH_GROUPING = 20_000
+
+# With fewer rows than these, a task takes longer to start than to make its pass.
+_MIN_ROWS_PER_TASK = {"forest": 1_000, "boosting": 10_000, "network": 2_000}
+
 _PROBABILITIES = "_probabilities"
 
 # MLlib skips an output whose name is empty, and each output costs a call per row.
@@ -131,9 +138,6 @@ class _Trees(Learner[Classifier]):
     subsample: float = 1.0
     seed: int = SEED
 
-    family: ClassVar[str]
-    min_rows_per_task: ClassVar[int]
-
     def __post_init__(self) -> None:
         if self.feature_subset not in ("all", "sqrt", "log2"):
             raise ValueError(f"feature_subset must be 'all', 'sqrt' or 'log2', not {self.feature_subset!r}")
@@ -160,19 +164,15 @@ class _Trees(Learner[Classifier]):
         }
         return [by_size[learner.n_trees] for learner in learners]
 
-    @abstractmethod
-    def _estimator(self, **shared: Any) -> Estimator:
-        """The MLlib estimator, given the settings that all tree ensembles have."""
-
-    def _fit(self, data: TrainingSet) -> Classifier:
-        estimator = self._estimator(
-            maxDepth=self.max_depth,
-            maxBins=self._bins(data.encoder),
-            featureSubsetStrategy=self.feature_subset,
-            subsamplingRate=self.subsample,
-            seed=self.seed,
-        )
-        return _fit_classifier(self.family, estimator, data, self.min_rows_per_task)
+    def _tree_settings(self, encoder: Encoder) -> dict[str, Any]:
+        """The MLlib settings that both kinds of ensemble have."""
+        return {
+            "maxDepth": self.max_depth,
+            "maxBins": self._bins(encoder),
+            "featureSubsetStrategy": self.feature_subset,
+            "subsamplingRate": self.subsample,
+            "seed": self.seed,
+        }
 
     def _bins(self, encoder: Encoder) -> int:
         """Each level needs a bin of its own."""
@@ -191,12 +191,25 @@ class Forest(_Trees):
 
     feature_subset: str = "sqrt"
 
-    family = "forest"
-    min_rows_per_task = 1_000
-
-    def _estimator(self, **shared: Any) -> Estimator:
+    def _fit(self, data: TrainingSet) -> Classifier:
         # Remembering each row's node spares every pass from shipping and walking all the trees.
-        return ForestEstimator(numTrees=self.n_trees, cacheNodeIds=True, **shared)
+        estimator = ForestEstimator(numTrees=self.n_trees, cacheNodeIds=True, **self._tree_settings(data.encoder))
+        examples = _examples("forest", data)
+        rows_per_core = data.counts.n_rows / examples.sparkSession.sparkContext.defaultParallelism
+        if min(rows_per_core, self.n_trees * 2**self.max_depth) >= WORTH_GROUPING:
+            examples = self._group_similar(examples, data.encoder)
+        return _fitted("forest", estimator, examples, data.encoder)
+
+    def _group_similar(self, examples: DataFrame, encoder: Encoder) -> DataFrame:
+        """Sort each partition by the leaves of one pilot tree.
+
+        Every row updates a histogram in every tree, and those of a large forest overflow the CPU's
+        caches. Rows that share a pilot leaf mostly update the same ones, which makes the fit much faster.
+        """
+        pilot = DecisionTreeClassifier(maxDepth=self.max_depth, maxBins=self._bins(encoder), seed=self.seed, **_COLUMNS)
+        placed = pilot.setLeafCol("_leaf").fit(examples).transform(examples)
+        numbered = placed.withColumn("_position", F.monotonically_increasing_id())
+        return checkpointed(numbered.sortWithinPartitions("_leaf", "_position").select(LABEL, FEATURES))
 
 
 @dataclass(frozen=True)
@@ -205,11 +218,10 @@ class Boosting(_Trees):
 
     step_size: float = 0.1
 
-    family = "boosting"
-    min_rows_per_task = 10_000
-
-    def _estimator(self, **shared: Any) -> Estimator:
-        return BoostingEstimator(maxIter=self.n_trees, stepSize=self.step_size, **shared)
+    def _fit(self, data: TrainingSet) -> Classifier:
+        settings = self._tree_settings(data.encoder)
+        estimator = BoostingEstimator(maxIter=self.n_trees, stepSize=self.step_size, **settings)
+        return _fitted("boosting", estimator, _examples("boosting", data), data.encoder)
 
 
 @dataclass(frozen=True)
@@ -226,8 +238,6 @@ class Network(Learner[Classifier]):
     max_iterations: int = 100
     seed: int = SEED
 
-    min_rows_per_task: ClassVar[int] = 2_000
-
     def __post_init__(self) -> None:
         if self.solver not in ("l-bfgs", "gd"):
             raise ValueError(f"solver must be 'l-bfgs' or 'gd', not {self.solver!r}")
@@ -242,10 +252,10 @@ class Network(Learner[Classifier]):
         )
         if self.step_size is not None:
             estimator.setStepSize(self.step_size)
-        return _fit_classifier("network", estimator, data, self.min_rows_per_task)
+        return _fitted("network", estimator, _examples("network", data), data.encoder)
 
 
-def _fit_classifier(family: str, estimator: Estimator, data: TrainingSet, min_rows_per_task: int) -> Classifier:
+def _examples(family: str, data: TrainingSet) -> DataFrame:
     counts = data.counts
     if counts.n_zero + counts.n_one < counts.n_rows:
         raise TrainingError(f"The label {data.spec.label!r} must be 0 or 1 in every training row")
@@ -256,10 +266,13 @@ def _fit_classifier(family: str, estimator: Estimator, data: TrainingSet, min_ro
         label = column(data.spec.label).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
         return rows.select(label, _feature_vector(family, data.encoder))
 
+    return data.examples("indicators" if family == "network" else "level numbers", encode, _MIN_ROWS_PER_TASK[family])
+
+
+def _fitted(family: str, estimator: Estimator, examples: DataFrame, encoder: Encoder) -> Classifier:
     for name, value in _COLUMNS.items():
         estimator.set(estimator.getParam(name), value)
-    examples = data.examples("indicators" if family == "network" else "level numbers", encode, min_rows_per_task)
-    return Classifier(family, data.encoder, estimator.fit(examples))
+    return Classifier(family, encoder, estimator.fit(examples))
 
 
 def _feature_vector(family: str, encoder: Encoder) -> Column:

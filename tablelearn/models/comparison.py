@@ -47,9 +47,14 @@ class Tuned(NamedTuple):
         ]
 
 
+def classify_evenly(model: Classifier, rows: DataFrame) -> DataFrame:
+    """``model.transform``. A forest's rows are first spread evenly, as scoring one costs far more than moving it."""
+    return model.transform(rows.hint("rebalance") if model.family == "forest" else rows)
+
+
 def hard_quality(model: Classifier, test: DataFrame, label: str) -> dict[str, Any]:
     """``n_test``, ``accuracy`` and ``auc_hard`` of the model's 0/1 predictions."""
-    report = confusion_report(model.transform(test), label).first()
+    report = confusion_report(classify_evenly(model, test), label).first()
     return {"n_test": report.n_rows, "accuracy": report.accuracy, "auc_hard": report.auc_hard}
 
 
@@ -59,7 +64,7 @@ def compare_classifiers(models: Mapping[str, Classifier], test: DataFrame, label
     if not models:
         return quality
     scores = (
-        model.transform(test).select(F.lit(name).alias("model"), column(label), *model.outputs)
+        classify_evenly(model, test).select(F.lit(name).alias("model"), column(label), *model.outputs)
         for name, model in models.items()
     )
     with cached(reduce(DataFrame.unionByName, scores)) as scored:

@@ -62,10 +62,10 @@ def test_row_by_row_jobs_need_no_shuffle_and_compile(spark, tiny_dir, job):
 @pytest.mark.parametrize(
     "lines, schema, layout", [("claim_lines", RECORD_SCHEMA, RECORD_CSV), ("signal_lines", EVENT_SCHEMA, EVENT_CSV)]
 )
-def test_each_line_is_parsed_once(spark, tiny_dir, lines, schema, layout):
+def test_each_line_is_parsed_once_even_under_a_filter(spark, tiny_dir, lines, schema, layout):
     parsed = keep_bad_text(parse_lines(read_table(spark, tiny_dir, lines), schema, layout))
     assert_one_compiled_stage(parsed)
-    assert plan_of(parsed, "formatted").count("from_csv(") == 1
+    assert plan_of(parsed.where("reason IS NULL"), "formatted").count("from_csv(") == 1
 
 
 @pytest.mark.parametrize("job", ONE_PASS_REPORTS)

@@ -4,6 +4,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql.types import StructType
 
 from tablelearn.sources import csv_files
@@ -58,13 +59,20 @@ def test_ingest_accounts_for_every_line_and_replaces_earlier_output(tmp_path, fo
     assert rejected == {("a.csv", "", "blank"), ("b.csv.gz", "2,b", "field_count")}
 
 
-def test_only_a_large_gzip_file_is_spread_over_the_cores(spark, tmp_path, monkeypatch):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"1,a,1\n" * 100))
+def test_lines_are_shuffled_only_if_one_large_gzip_file_would_hold_up_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    content = gzip.compress(b"1,a,1\n" * 100)
+    (tmp_path / "0.csv.gz").write_bytes(content)
     assert "Exchange" not in plan_of(read_lines(spark, str(tmp_path)))
+
     monkeypatch.setattr(csv_files, "LARGE_GZIP_BYTES", 10)
     lines = read_lines(spark, str(tmp_path))
     assert "Exchange" in plan_of(lines) and values(lines, "raw_line") == ["1,a,1"] * 100
 
+    for number in range(1, 8):
+        (tmp_path / f"{number}.csv.gz").write_bytes(content)
+    assert "Exchange" not in plan_of(read_lines(spark, str(tmp_path)))
+
 
 def test_the_very_last_line_can_widen_a_type(table):
     lines = ["ID,b,c,d,e,f,g", *["1,1,1,1.5,1,,"] * 500, "?,too short", ' 2147483647,2147483648,"1e3",1e999,?,-5,']
