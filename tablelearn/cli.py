@@ -75,13 +75,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _, source, *options = inspect.signature(job).parameters
         command.add_argument(source, help=_INPUTS[source])
         for option in options:
             kind, meaning = _OPTIONS[option]
             command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=argparse.SUPPRESS, help=meaning)
-        command.add_argument("--save-to", help="new folder for the whole result as Parquet; without it, a preview is printed")
+        command.add_argument("--save-to", help="save the result in this new Parquet folder instead of previewing it")
     return parser
 
 

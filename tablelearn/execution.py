@@ -1,4 +1,4 @@
-"""Caching, checkpointing and running Spark jobs side by side."""
+"""Checkpointing, caching, sizing tasks and running Spark jobs side by side."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TASKS_PER_CORE = 4
+# A cluster that scales on demand may still be small when a job is planned.
+_MIN_TASKS = 1_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -51,6 +55,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def in_fewer_tasks(df: DataFrame) -> DataFrame:
+    """Merge the splits of a huge scan into a few tasks per core, without a shuffle.
+
+    This is for stages in which every task leaves something of its own, such as a sketch that one
+    reducer has to merge, or a small file.
+    """
+    return df.coalesce(max(_MIN_TASKS, _TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -35,7 +35,7 @@ DEFAULT_BINS = 32
 WORTH_GROUPING = 20_000
 
 # With fewer rows than these, a task takes longer to start than to make its pass.
-_MIN_ROWS_PER_TASK = {"forest": 1_000, "boosting": 10_000, "network": 2_000}
+_MIN_ROWS_PER_TASK = {"forest": 1_000, "boosting": 10_000, "network": 10_000}
 
 _PROBABILITIES = "_probabilities"
 
@@ -221,6 +221,9 @@ class Boosting(_Trees):
     def _fit(self, data: TrainingSet) -> Classifier:
         settings = self._tree_settings(data.encoder)
         estimator = BoostingEstimator(maxIter=self.n_trees, stepSize=self.step_size, **settings)
+        # Every task carries the trees grown since the last checkpoint. Deep ones can outweigh few rows.
+        if data.counts.n_rows < 100 * 2**self.max_depth:
+            estimator.setCheckpointInterval(2)
         return _fitted("boosting", estimator, _examples("boosting", data), data.encoder)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Sequence
@@ -17,6 +18,8 @@ from tablelearn.functions.sql import column
 from tablelearn.models.training_set import ModelSpec, TrainingError, TrainingSet
 from tablelearn.sources.folders import Folder
 
+log = logging.getLogger("tablelearn")
+
 
 @dataclass(frozen=True)
 class Model(ABC):
@@ -72,7 +75,9 @@ class Learner(ABC, Generic[Fitted]):
             raise TrainingError("There are no training rows")
         started = time.perf_counter()
         model = self._fit(data)
-        return replace(model, fit_seconds=time.perf_counter() - started)
+        seconds = time.perf_counter() - started
+        log.info("Fitted %s on %d rows in %.1f s", self, data.counts.n_rows, seconds)
+        return replace(model, fit_seconds=seconds)
 
     def parameters(self) -> dict[str, Any]:
         return asdict(self)

@@ -17,7 +17,7 @@ from tablelearn.operators.encoding import Encoder
 FEATURES = "_features"
 LABEL = "_label"
 
-# Keeps each partition that MLlib caches during a fit to a few hundred megabytes.
+# Keeps each partition that MLlib caches during a fit well under a gigabyte.
 MAX_ROWS_PER_TASK = 1_000_000
 
 Shared = TypeVar("Shared")
@@ -104,7 +104,8 @@ class TrainingSet:
         """
         n_rows = self.counts.n_rows
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(1, min(n_rows // min_rows_per_task, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        tasks_per_core = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
+        n_tasks = max(1, min(n_rows // min_rows_per_task, cores * tasks_per_core))
 
         def lay_out() -> DataFrame:
             key = [column(self.spec.key)] if self.spec.key else []

@@ -126,7 +126,8 @@ def index_categories(df: DataFrame, train: DataFrame, names: Sequence[str], inli
                 rare.selectExpr(f"concat('=', {LEVEL_NAME}) AS _key", f"level_index AS {found}"), "_key", "left"
             )
             position = f"{position}, {found}"
-        indices.append(F.expr(f"coalesce({position}, {n_levels})").alias(f"{name}_index", metadata={_N_LEVELS: n_levels}))
+        number = F.expr(f"coalesce({position}, {n_levels})")
+        indices.append(number.alias(f"{name}_index", metadata={_N_LEVELS: n_levels}))
     return joined.select(*map(quoted, df.columns), *indices)
 
 

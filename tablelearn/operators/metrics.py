@@ -16,8 +16,8 @@ TIE_DECIMALS = 12
 
 def prediction_pairs(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """``by``, ``label`` and ``score`` as doubles, for rows with a 0/1 label and a finite score."""
-    pairs = scored.selectExpr(*map(quoted, by), f"double({quoted(label)}) AS label", f"double({quoted(score)}) AS score")
-    return pairs.where(is_binary("label")).where(is_finite("score"))
+    pair = f"double({quoted(label)}) AS label", f"double({quoted(score)}) AS score"
+    return scored.selectExpr(*map(quoted, by), *pair).where(is_binary("label")).where(is_finite("score"))
 
 
 def confusion_counts(
@@ -98,8 +98,8 @@ def error_sums(scored: DataFrame, actual: str, predictions: Mapping[str, Sql], b
 
 def with_mean_errors(sums: DataFrame) -> DataFrame:
     """Turn summed errors into their means, ``mse`` and ``mae``, which are null without rows."""
-    means = sums.selectExpr("*", "try_divide(squared_error, n_rows) AS mse", "try_divide(absolute_error, n_rows) AS mae")
-    return means.drop("squared_error", "absolute_error")
+    means = "try_divide(squared_error, n_rows) AS mse", "try_divide(absolute_error, n_rows) AS mae"
+    return sums.selectExpr("*", *means).drop("squared_error", "absolute_error")
 
 
 def regression_errors(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tablelearn.execution import in_fewer_tasks
 from tablelearn.functions.cells import SENTINELS, holds_floats, holds_text, is_missing, is_usable
 from tablelearn.functions.sql import Sql, array, column, is_in, literal, quoted
 from tablelearn.operators.cleaning import require_columns, select_numeric
@@ -104,7 +105,7 @@ def approx_level_counts(df: DataFrame) -> DataFrame:
         return {"n_values": f"count({value})", "n_levels": f"least({estimate}, count({value}))"}
 
     hashed = df.selectExpr(*(f"{fingerprint(field)} AS {quoted(field.name)}" for field in df.schema))
-    return aggregate_each(hashed, {name: counts(quoted(name)) for name in df.columns})
+    return aggregate_each(in_fewer_tasks(hashed), {name: counts(quoted(name)) for name in df.columns})
 
 
 def quantile_boundaries(df: DataFrame, names: Sequence[str], n_bins: int, rank_error: float = 0.0005) -> DataFrame:
@@ -115,7 +116,7 @@ def quantile_boundaries(df: DataFrame, names: Sequence[str], n_bins: int, rank_e
     """
     shares = array((literal(cut / n_bins) for cut in range(1, n_bins)), "double")
     sketches = aggregate_stacked(
-        stack_numbers(df, names),
+        stack_numbers(in_fewer_tasks(df), names),
         names,
         n_values="count(value)",
         boundaries=f"percentile_approx(value, {shares}, {int(1 / rank_error)})",

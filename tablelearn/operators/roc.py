@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.execution import in_fewer_tasks
 from tablelearn.functions.sql import array, column, literal
 from tablelearn.operators.metrics import prediction_pairs
 from tablelearn.operators.ordering import running_totals
@@ -84,7 +85,7 @@ def approx_roc_auc(
     is_one = F.col("label") == 1
 
     stand_ins = (
-        prediction_pairs(scored, label, score, by)
+        in_fewer_tasks(prediction_pairs(scored, label, score, by))
         .groupBy(*group, "label")
         .agg(F.count("*").alias("n_rows"), F.percentile_approx("score", midpoints, 4 * m).alias("scores"))
         .select(*group, "label", "n_rows", F.explode("scores").alias("score"))

@@ -171,16 +171,20 @@ def claims_household_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of predicted costs for the current version of every record in the feed.
 
-    The first run trains and saves the two-part model; later runs with the same ``output_dir`` load it.
-    A version that lacks a feature keeps its row, with ``is_scored`` false and no predictions.
+    The first run trains and saves the two-part model. Later runs with the same ``output_dir`` load it
+    and score only the versions that are not stored yet. A version that lacks a feature keeps its row,
+    with ``is_scored`` false and no predictions.
     """
     folder = job_folder(spark, output_dir, "claims_score_feed")
     model = stored_cost_model(folder / "model", data_dir)
+
+    def predict(versions: DataFrame) -> DataFrame:
+        scored = rename_columns(score(model, versions), COST_COLUMNS)
+        return scored.select(KEY, *FEED_VERSION, "is_scored", *COST_COLUMNS.values())
+
     feed = claim_feed(spark, data_dir).select(KEY, *FEED_VERSION, *model.inputs)
-    scored = rename_columns(score(model, current_versions(feed, [KEY], FEED_VERSION)), COST_COLUMNS)
-    predictions = scored.select(KEY, *FEED_VERSION, "is_scored", *COST_COLUMNS.values())
-    table = KeyedTable(folder / "predictions", predictions.schema, [KEY], FEED_VERSION)
-    table.upsert(predictions)
+    table = KeyedTable(folder / "predictions", predict(feed).schema, [KEY], FEED_VERSION)
+    table.upsert(predict(current_versions(feed, [KEY], FEED_VERSION).join(table.read(), [KEY, "delivery_id"], "anti")))
     return table.read().drop("changed_at")
 
 

@@ -68,15 +68,14 @@ _IS_GAP = {
 
 def _levels(rows: str) -> str:
     """Definitions of the numbered ``levels`` of ``rows``, and of one row that lists them per category."""
+    counts = f"SELECT '$' AS column_name, $ AS level_name, count(*) AS n_rows FROM {rows} GROUP BY $"
+    in_order = "coalesce(list(level_name ORDER BY level_index) FILTER (column_name = '$'), []) AS $_levels"
     return f"""
     levels AS (
-        SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, level_name) - 1)::INT AS level_index
-        FROM ({union(f"SELECT '$' AS column_name, $ AS level_name, count(*) AS n_rows FROM {rows} GROUP BY $", CATEGORIES)})
+        SELECT *, (rank() OVER (PARTITION BY column_name ORDER BY n_rows DESC, level_name) - 1)::INT AS level_index
+        FROM ({union(counts, CATEGORIES)})
     ),
-    known AS (
-        SELECT {each("coalesce(list(level_name ORDER BY level_index) FILTER (column_name = '$'), []) AS $_levels", CATEGORIES)}
-        FROM levels
-    )
+    known AS (SELECT {each(in_order, CATEGORIES)} FROM levels)
     """
 
 
@@ -112,8 +111,8 @@ types AS (
     GROUP BY position
 )
 SELECT (position - 1)::INT AS column_index, column_name, coalesce(type_name, 'string') AS type_name,
-    (SELECT count(*) FROM data) AS n_rows, n_cols
-FROM (SELECT unnest(names) AS column_name, generate_subscripts(names, 1) AS position, len(names)::INT AS n_cols FROM header)
+    (SELECT count(*) FROM data) AS n_rows, len(names)::INT AS n_cols
+FROM (SELECT names, unnest(names) AS column_name, generate_subscripts(names, 1) AS position FROM header)
 LEFT JOIN types USING (position)
 """
 

@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.execution import in_fewer_tasks
 from tablelearn.functions.amounts import nonzero_label
 from tablelearn.functions.cells import holds_floats
 from tablelearn.functions.draws import SEED, GroupDraws, SeededDraws
@@ -29,8 +30,6 @@ from tablelearn.sources.splits import write_splits
 
 ZEROS_PER_CLAIM = 60 / 40
 
-_FILES_PER_CORE = 4
-
 
 def claims_nullify_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ``?`` marker into a real null across the whole table."""
@@ -116,7 +115,7 @@ def _store_prepared(raw: DataFrame, folder: Folder, rebalance: Literal["all", "t
     if rebalance == "all":
         # Only a sliver of each input split is left, which would make tiny files. Merging tasks needs no
         # shuffle, and so keeps the count in the last stage, where Spark adds up a retried task only once.
-        prepared = prepared.coalesce(_FILES_PER_CORE * folder.spark.sparkContext.defaultParallelism)
+        prepared = in_fewer_tasks(prepared)
     stored = write_splits(prepared, folder / "splits")
     folder.report(
         "shape",

@@ -17,7 +17,8 @@ CHECKED_LINES = f"""
         SELECT file_name, list_transform(texts, lambda text: try_cast(text AS DOUBLE)) AS numbers,
             (len(texts) = 29 AND list_bool_and(list_transform(
                 texts,
-                lambda text: text = '' OR regexp_full_match(text, '{DECIMAL}') AND isfinite(try_cast(text AS DOUBLE)) IS TRUE
+                lambda text: text = ''
+                    OR regexp_full_match(text, '{DECIMAL}') AND isfinite(try_cast(text AS DOUBLE)) IS TRUE
             ))) IS TRUE AS is_accepted
         FROM (SELECT file_name, string_split(raw_line, ',') AS texts FROM signal_lines)
     )

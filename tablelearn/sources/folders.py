@@ -19,6 +19,8 @@ log = logging.getLogger("tablelearn")
 
 # Written after a table's data, so it also marks the table as complete.
 _SCHEMA_FILE = "_schema.json"
+# Marks a folder as one that a job started, and whose tables jobs may therefore replace.
+_JOB_FILE = "_job.json"
 
 
 @dataclass(frozen=True)
@@ -104,8 +106,13 @@ class Folder:
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     """Where a job stores its work: ``output_dir``, or else a new folder in the shared scratch space.
 
-    Only a job that is given the same ``output_dir`` again resumes or reuses earlier work.
+    Only a job that is given the same ``output_dir`` again resumes, reuses or replaces earlier work. A
+    folder that already holds anything else is refused, so that no job can overwrite other people's data.
     """
     folder = Folder(spark, str(output_dir or f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"))
+    if not (folder / _JOB_FILE).exists():
+        if folder.names():
+            raise FileExistsError(f"{folder.path} holds files that no job wrote; name a new or empty folder")
+        folder.write_json(_JOB_FILE, {"started_by": job})
     log.info("%s stores its output in %s", job, folder.path)
     return folder

@@ -15,7 +15,11 @@ from tests import datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # Each task gets two attempts, so that tests can make the first one fail.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("tablelearn-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:

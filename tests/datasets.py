@@ -9,10 +9,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TABLES = ("vehicle_claims", "claim_lines", "claim_feed", "claim_scores", "signal_events", "signal_lines", "signal_scores")
-
 # In these tables the first column may repeat, and rows that share it are copies.
 LOGS = ("claim_feed", "claim_scores", "signal_scores")
+TABLES = ("vehicle_claims", "claim_lines", "signal_events", "signal_lines", *LOGS)
 
 # A third of each table's rows get the first row's value in these columns.
 HOT_COLUMNS = ("household_id", "row_id", "blind_make", "probability", "raw_line", "m_jj")

@@ -60,7 +60,7 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", SQL)
 def test_job_matches_its_sql_on_sample_hostile_and_empty_tables(spark, job, data_dir, hostile_dir, empty_dir):
     def check(tables: str) -> None:
         assert_matches_sql(job(spark, tables), SQL[job], tables)

@@ -102,7 +102,8 @@ def test_the_gate_beats_always_saying_no(result, held_out):
 
 def test_gate_importance_ranks_every_feature(result):
     ranked = result(costs.claims_gate_importance).sort_values("importance_rank")
-    assert sorted(ranked.feature) == sorted(CATEGORIES + MEASURES) and list(ranked.importance_rank) == list(range(1, 18))
+    assert sorted(ranked.feature) == sorted(CATEGORIES + MEASURES)
+    assert list(ranked.importance_rank) == list(range(1, 18))
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
 
 
@@ -126,7 +127,7 @@ def test_the_comparison_judges_the_gated_amount_on_both_test_sets(result, predic
 
 def test_household_totals(result, predicted):
     totals = result(costs.claims_household_costs).set_index("household_id")
-    expected = predicted.assign(one=1).groupby("household_id")[["one", "claim", "claim_amount", "linear", "gamma"]].sum()
+    expected = predicted.assign(one=1).groupby("household_id").sum(numeric_only=True)
     names = {"n_rows": "one", "n_claims": "claim", "actual_total": "claim_amount", "linear_total": "linear"}
     for name, source in names.items():
         assert totals[name].to_dict() == close_to(expected[source])

@@ -11,6 +11,7 @@ from tablelearn.plans.claims.costs import claims_score_feed
 from tablelearn.plans.claims.dataset import COST_SPEC, claim_splits
 from tablelearn.plans.claims.duckdb_sql import CURRENT_VERSIONS
 from tablelearn.plans.signal.duckdb_sql import CHECKED_LINES
+from tablelearn.sources.folders import job_folder
 from tablelearn.streaming.batches import first_deliveries
 from tablelearn.streaming.claims import stream_score_claims
 from tablelearn.streaming.signal import stream_score_signal, stream_signal_files
@@ -50,7 +51,7 @@ def run_in_thirds(job, spark, source_dir, tables, output_dir, names=datasets.TAB
     return job(spark, str(tables), output_dir)
 
 
-@pytest.mark.parametrize("job", [job for job in SQL if job.__name__.startswith("stream_")], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [job for job in SQL if job.__name__.startswith("stream_")])
 def test_three_runs_with_a_stop_match_the_sql(spark, job, hostile_dir, tmp_path, folder):
     assert_matches_sql(run_in_thirds(job, spark, hostile_dir, tmp_path, folder.path), SQL[job], hostile_dir)
 
@@ -62,7 +63,7 @@ def test_copies_of_a_row_are_merged_before_the_shuffle(spark):
 
 def test_feed_predictions_come_from_the_stored_model_and_cover_each_delivery_once(spark, hostile_dir, tmp_path, folder):
     model = TwoPart(gate=Boosting(n_trees=2)).fit(claim_splits(spark, hostile_dir).train, COST_SPEC)
-    stream, batch = folder / "stream", folder / "batch"
+    stream, batch = (job_folder(spark, (folder / name).path, name) for name in ("stream", "batch"))
     for output in (stream, batch):
         model.save(output / "model")
 
@@ -76,19 +77,19 @@ def test_feed_predictions_come_from_the_stored_model_and_cover_each_delivery_onc
     for third in range(3):
         deliver(hostile_dir, tmp_path / "b", third, ["claim_feed"])
         table = claims_score_feed(spark, str(tmp_path / "b"), batch.path)
-    current = run_sql(f"WITH {CURRENT_VERSIONS} SELECT delivery_id FROM current", hostile_dir)["delivery_id"].to_pylist()
+    current = run_sql(f"WITH {CURRENT_VERSIONS} FROM current", hostile_dir)["delivery_id"].to_pylist()
     names = ["row_id", "delivery_id", "claim_amount_pred"]
     assert_rows(table.select(names), [[stored[key][name] for name in names] for key in current])
 
 
-def test_arriving_lines_are_classified_once_by_a_model_that_is_trained_once(spark, data_dir, tmp_path, folder, monkeypatch):
+def test_arriving_lines_are_each_classified_once_by_one_model(spark, data_dir, tmp_path, folder, monkeypatch):
     fits, fit = [], Boosting.fit
     monkeypatch.setattr(Boosting, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
     datasets.add_file(tmp_path, "signal_events", datasets.read(data_dir, "signal_events"))
     scores = run_in_thirds(stream_score_signal, spark, data_dir, tmp_path, folder.path, ["signal_lines"]).toPandas()
 
-    scorable = run_sql(f"WITH {CHECKED_LINES} FROM checked WHERE is_accepted AND list_count(numbers[2:]) = 28", data_dir)
-    assert len(fits) == 1 and scores.line_id.is_unique and len(scores) == len(scorable)
+    scorable = f"WITH {CHECKED_LINES} FROM checked WHERE is_accepted AND list_count(numbers[2:]) = 28"
+    assert len(fits) == 1 and scores.line_id.is_unique and len(scores) == len(run_sql(scorable, data_dir))
     assert (scores.prediction == scores.label).mean() > 0.65
     stored = values(spark.read.parquet((folder / "predictions").path), "line_id")
     assert sorted(stored) == sorted(datasets.read(data_dir, "signal_lines")["line_id"].to_pylist())

@@ -58,8 +58,9 @@ def test_signal_study(spark, data_dir, tmp_path, folder, monkeypatch):
     assert_rows(accepted(events).drop("file_name", "raw_line"), numbers)
     assert quarantined(events).count() == len(lines) - len(numbers)
 
+    n_usable = sum(None not in event and event[0] in (0, 1) for event in numbers)
     for family, row in report.items():
-        assert row.n_train + row.n_test == row.n_rows == sum(None not in event and event[0] in (0, 1) for event in numbers)
+        assert row.n_train + row.n_test == row.n_rows == n_usable
         assert_binomial(row.n_train, row.n_rows, 0.7)
         assert row.accuracy > 0.58
         assert row.top_features == [] if family == "network" else "m_bb" in row.top_features

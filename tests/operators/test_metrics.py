@@ -20,7 +20,8 @@ def scored(table):
 
 def test_the_area_of_hard_predictions_is_the_mean_recall(scored):
     assert_rows(confusion_report(scored), [(5, 2, 1, 1, 1, 3 / 5, 7 / 12)])
-    assert BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored.limit(5)) == pytest.approx(7 / 12)
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="prediction")
+    assert mllib.evaluate(scored.limit(5)) == pytest.approx(7 / 12)
 
 
 def test_the_area_of_scores_counts_pairs(scored):
@@ -58,12 +59,14 @@ def test_areas_and_thresholds_match_brute_force_for_awkward_distributions(table)
     rows = [(name, *row) for name, p in models.items() for row in zip(labels.tolist(), p.tolist(), strict=True)]
     df = table("model string, label int, p double", rows)
     exact, rough, best = (
-        rows_by(operator(df, "label", "p", ["model"]), "model") for operator in (roc_auc, approx_roc_auc, best_threshold)
+        rows_by(operator(df, "label", "p", ["model"]), "model")
+        for operator in (roc_auc, approx_roc_auc, best_threshold)
     )
     for name, p in models.items():
         assert exact[name].auc_score == pytest.approx(brute_force.auc(labels, p), abs=1e-12)
         assert rough[name].auc_score == pytest.approx(exact[name].auc_score, abs=0.002)
-        assert (best[name].best_accuracy, best[name].threshold) == max((((p >= cut) == labels).mean(), cut) for cut in p)
+        accuracies = [(((p >= cut) == labels).mean(), cut) for cut in p]
+        assert (best[name].best_accuracy, best[name].threshold) == max(accuracies)
 
 
 def test_gated_errors_differ_from_those_of_the_size_model(table):

@@ -39,12 +39,14 @@ def test_level_estimates_count_empty_text_and_merge_the_zeros(table):
 
 def test_a_column_without_values_has_no_boundaries(table):
     df = table("x double, none double", [(float(value), NAN) for value in range(1, 9)])
-    assert_rows(profiling.quantile_boundaries(df, df.columns, 4), [("x", 1, 8, 2.0), ("x", 2, 8, 4.0), ("x", 3, 8, 6.0)])
+    boundaries = profiling.quantile_boundaries(df, df.columns, 4)
+    assert_rows(boundaries, [("x", 1, 8, 2.0), ("x", 2, 8, 4.0), ("x", 3, 8, 6.0)])
 
 
 def test_class_shares_add_up_within_each_group(table):
     df = table("side string, label int", [("a", 0), ("a", 0), ("a", 0), ("a", 1), ("b", 1)])
-    assert_rows(profiling.class_balance(df, "label", ["side"]), [("a", 0, 3, 0.75), ("a", 1, 1, 0.25), ("b", 1, 1, 1.0)])
+    balance = profiling.class_balance(df, "label", by=["side"])
+    assert_rows(balance, [("a", 0, 3, 0.75), ("a", 1, 1, 0.25), ("b", 1, 1, 1.0)])
 
 
 def test_correlation_skips_nulls_and_is_null_for_a_constant(table):
@@ -54,7 +56,9 @@ def test_correlation_skips_nulls_and_is_null_for_a_constant(table):
 
 
 def test_ranking_is_by_signed_value_and_survives_a_large_shift(spark):
-    df = spark.range(100).selectExpr("double(id) AS y", "id + 1e12 AS shifted", "-id AS against", "id % 2 AS weak", "1 AS flat")
+    df = spark.range(100).selectExpr(
+        "double(id) AS y", "id + 1e12 AS shifted", "-id AS against", "id % 2 AS weak", "1 AS flat"
+    )
     ranks = {name: row.corr_rank for name, row in rows_by(rank_correlations(df, "y"), "column_name").items()}
     assert ranks == {"shifted": 1, "y": 2, "weak": 3, "against": 4, "flat": 5}
 

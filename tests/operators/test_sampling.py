@@ -78,7 +78,8 @@ def test_many_copies_of_one_row_are_keyed_by_many_tasks(spark):
 
 def test_rebalancing_only_the_training_side_keeps_every_test_row(spark):
     preparation = Preparation(["z"], ["x"], "amount", "claim", zero_rate=0.1)
-    clean = preparation.clean(spark.range(N).selectExpr("id", "id % 3 AS z", "1D AS x", "double(id < 50) AS amount"), ["id"])
+    raw = spark.range(N).selectExpr("id", "id % 3 AS z", "1D AS x", "double(id < 50) AS amount")
+    clean = preparation.clean(raw, keep=["id"])
     natural, rebalanced = (
         sampling.Splits.of(preparation.rebalance_and_split(clean, DRAWS, side)) for side in ("train", "all")
     )

@@ -55,7 +55,8 @@ def test_ingest_accounts_for_every_line_and_replaces_earlier_output(tmp_path, fo
     (files / "nested" / "b.csv.gz").write_bytes(gzip.compress(b"ID,name,x\n2,b\n3,c,3"))
     for _ in range(2):
         assert_rows(ingest_csv(str(files), folder, SCHEMA, WITH_HEADER), [(1, "a", 1.0), (1, "a", 1.0), (3, "c", 3.0)])
-    rejected = {(Path(row.file_name).name, row.raw_line, row.reason) for row in quarantined(folder.read_table()).collect()}
+    set_aside = quarantined(folder.read_table()).collect()
+    rejected = {(Path(row.file_name).name, row.raw_line, row.reason) for row in set_aside}
     assert rejected == {("a.csv", "", "blank"), ("b.csv.gz", "2,b", "field_count")}
 
 

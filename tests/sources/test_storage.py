@@ -13,7 +13,8 @@ VERSIONS = "key int, version int, value int"
 
 
 def failing(spark):
-    return spark.range(4).selectExpr("int(id) AS key", "0 AS version", "int(if(id = 3, raise_error('stop'), id)) AS value")
+    value = "int(if(id = 3, raise_error('stop'), id))"
+    return spark.range(4).selectExpr("int(id) AS key", "0 AS version", f"{value} AS value")
 
 
 def test_each_split_has_its_own_folder_and_replaces_earlier_output(table, folder):
@@ -48,6 +49,13 @@ def test_jobs_without_an_output_folder_never_share_one(spark):
     assert job_folder(spark, None, "job").path != job_folder(spark, None, "job").path
 
 
+def test_a_job_takes_only_an_empty_folder_or_one_that_a_job_started(spark, tmp_path):
+    job_folder(spark, str(tmp_path / "mine"), "job").write_json("note.json", 1)
+    assert job_folder(spark, str(tmp_path / "mine"), "job").read_json("note.json") == 1
+    with pytest.raises(FileExistsError):
+        job_folder(spark, str(tmp_path), "job")
+
+
 def test_upserts_match_a_dictionary_through_removals_and_snapshots(table, folder):
     stored = KeyedTable(folder, StructType.fromDDL(VERSIONS), ["key"], ["version"], commits_per_snapshot=3)
     assert stored.read().isEmpty()

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablelearn.cli import Job
 from tests.datasets import TABLES
 
 
@@ -28,7 +29,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def run_side_by_side(spark: SparkSession, data_dir: str, jobs: Iterable[Callable]) -> Callable[[Callable], pd.DataFrame]:
+def run_side_by_side(spark: SparkSession, data_dir: str, jobs: Iterable[Job]) -> Callable[[Job], pd.DataFrame]:
     """Run jobs at once, as small fits mostly wait. The result looks up a job's rows, or raises its error."""
     with ThreadPoolExecutor(8) as pool:
         results = {job: pool.submit(lambda job: job(spark, data_dir).toArrow().to_pandas(), job) for job in jobs}
