@@ -10,7 +10,7 @@ from tablelearn.models import SQUARED_ERROR, LinearModel, ModelSpec, TrainingSet
 from tablelearn.models.comparison import feature_importance, tune_then_refit
 from tablelearn.models.tuning import Grid, expand_grid
 from tablelearn.operators.cleaning import rename_columns
-from tablelearn.operators.metrics import regression_errors
+from tablelearn.operators.metrics import confusion_report, regression_errors
 from tablelearn.operators.versions import current_versions
 from tablelearn.plans.claims.dataset import (
     AMOUNT,
@@ -97,6 +97,18 @@ def claims_gate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, LABEL, "probability", F.col("prediction").alias("claim_pred"))
 
 
+def claims_gate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the claim classifier on the ``rebalanced`` test rows and on the ``natural`` mix of claims.
+
+    The natural confusion counts show how many false alarms come with each claim that it catches.
+    """
+    gate = GATE.fit(claim_splits(spark, data_dir).train, GATE_SPEC)
+    test = Splits.of(PREPARATION.split(clean_claims(spark, data_dir), DRAWS)).test
+    test_sets = f"if({PREPARATION.is_sampled(DRAWS)}, array('natural', 'rebalanced'), array('natural'))"
+    scored = gate.transform(test).withColumn("test_set", F.explode(F.expr(test_sets)))
+    return confusion_report(scored, LABEL, by=["test_set"])
+
+
 def claims_gate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 17 features by how much the claim classifier relies on them."""
     gate = GATE.fit(claim_splits(spark, data_dir).train, GATE_SPEC)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelearn.execution import cached
 from tablelearn.operators.versions import current_versions, merge_records
 from tablelearn.plans.claims.dataset import FEED_VERSION, KEY, RECORD_CSV, RECORD_SCHEMA, claim_feed, raw_claims
-from tablelearn.sources.csv_files import FILE_NAME, RAW_LINE, ingest_csv
+from tablelearn.sources.csv_files import good_records, ingest_csv
 from tablelearn.sources.csv_schema import column_names, infer_columns, read_csv
 from tablelearn.sources.folders import job_folder
 from tablelearn.sources.quarantine import REASON
@@ -33,8 +33,7 @@ def claims_read_inferred(spark: SparkSession, input_dir: str) -> DataFrame:
     This is for a first look at a new extract. A column with one damaged number comes out as text, and
     lines with the wrong number of fields are left out.
     """
-    parsed = read_csv(spark, input_dir, RECORD_CSV)
-    return parsed.where(F.col(REASON).isNull()).drop(FILE_NAME, RAW_LINE, REASON)
+    return good_records(read_csv(spark, input_dir, RECORD_CSV))
 
 
 def claims_merge_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ JOBS = [
     costs.claims_household_costs,
     costs.claims_two_part_scores,
     costs.claims_gate_scores,
+    costs.claims_gate_accuracy,
     costs.claims_gate_importance,
     costs.claims_tune_ridge,
     costs.claims_ridge_coefficients,
@@ -100,6 +101,13 @@ def test_the_gate_beats_always_saying_no(result, held_out):
     assert (scores.claim_pred == scores.claim).mean() > (scores.claim == 0).mean()
 
 
+def test_the_natural_test_set_adds_only_zero_amounts_to_the_gate_counts(result, clean):
+    report, scores = result(costs.claims_gate_accuracy).set_index("test_set"), result(costs.claims_gate_scores)
+    assert report.n_rows.to_dict() == {"natural": (clean.split == "test").sum(), "rebalanced": len(scores)}
+    assert report.accuracy["rebalanced"] == pytest.approx((scores.claim_pred == scores.claim).mean())
+    assert set(report.true_pos) == {(scores.claim_pred * scores.claim).sum()}
+
+
 def test_gate_importance_ranks_every_feature(result):
     ranked = result(costs.claims_gate_importance).sort_values("importance_rank")
     assert sorted(ranked.feature) == sorted(CATEGORIES + MEASURES)

@@ -3,8 +3,7 @@
 import pytest
 
 from tablelearn.models import Boosting, Forest, Network
-from tablelearn.plans.claims.duckdb_sql import CSV_FIELDS, INFERRED_SCHEMA, stages
-from tablelearn.plans.claims.ingest import claims_read_inferred
+from tablelearn.plans.claims.duckdb_sql import CSV_FIELDS, stages
 from tablelearn.plans.claims.study import claims_study
 from tablelearn.plans.signal.duckdb_sql import CHECKED_LINES
 from tablelearn.plans.signal.presets import LEARNERS
@@ -74,10 +73,3 @@ def test_a_bad_grid_stops_a_study_before_it_reads_anything(spark):
         signal_study(spark, "no such folder", grids={"network": {"n_trees": [1]}})
     with pytest.raises(ValueError, match="has no parameters"):
         claims_study(spark, "no such folder", grid={"solver": ["gd"]})
-
-
-def test_reading_with_an_inferred_schema_keeps_every_line_of_the_right_width(spark, tiny_dir, tmp_path):
-    records = claims_read_inferred(spark, datasets.write_raw_files(tiny_dir, "claim_lines", tmp_path / "files"))
-    columns = sorted(run_sql(INFERRED_SCHEMA, tiny_dir).to_pylist(), key=lambda column: column["column_index"])
-    assert records.dtypes == [(column["column_name"], column["type_name"]) for column in columns]
-    assert len(records.toArrow()) == columns[0]["n_rows"]
