@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -75,6 +75,8 @@ def in_parallel(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            for future in as_completed(futures):
+                future.result()
         finally:
             pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

@@ -1,11 +1,13 @@
 """Upserts on plain Parquet.
 
-An upsert writes only the rows it was given, as a numbered commit, and readers take each key's newest
-version. Every so often the commits are folded into a snapshot, so reading stays cheap. Nothing stored
-is ever changed, which makes a stop at any point harmless to readers and to the next run.
+Each upsert writes one numbered part, and readers take each key's newest version. To keep the parts
+few, they are merged like the carries of a binary counter: every second part also takes in the one
+before it, every fourth the last four upserts, and so on. After n upserts a reader opens, and a row has
+been rewritten in, at most about log2(n) parts. Nothing stored is ever changed, which makes a stop at
+any point harmless to readers and to the next run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,77 +36,72 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     version: Sequence[str]
-    commits_per_snapshot: int = 16
 
-    def upsert(self, rows: DataFrame, commit: int | None = None, remove_where: Sql = "false") -> None:
+    def upsert(self, rows: DataFrame, number: int | None = None, remove_where: Sql = "false") -> None:
         """Insert or replace ``rows``. A row that meets ``remove_where`` removes its key instead.
 
-        ``commit`` numbers the change, and repeating a finished one does nothing, so a stream can pass
-        its batch id. By default the next free number is taken.
+        Upserts are numbered from 0. Repeating the ``number`` of a finished one does nothing, so a
+        stream can pass its batch id.
         """
-        latest = self._commits.latest()
-        if commit is None:
-            commit = latest + 1
-        if commit > latest:
-            self._commits[commit].write_table(self._as_changes(rows, remove_where))
-        if commit - self._snapshots.latest() >= self.commits_per_snapshot:
-            self.compact()
+        n_done = self._n_upserts()
+        if number is not None and number < n_done:
+            return
+        if number is not None and number > n_done:
+            raise ValueError(f"Upsert {number} cannot follow the {n_done} that are stored in {self.folder.path}")
+        carried = sorted(set(_parts_after(n_done)) - set(_parts_after(n_done + 1)))
+        merged = _union([self._as_changes(rows, remove_where), *map(self._read_part, carried)])
+        self._parts[n_done].write_table(current_versions(merged, self.key, self.version))
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; or those of the given ``keys`` only, or as they were ``before`` a commit."""
-        return self._versions(before, keys).where(~F.col(_REMOVED)).drop(_REMOVED)
-
-    def compact(self) -> None:
-        """Fold all commits into a new snapshot."""
-        latest = self._commits.latest()
-        if latest > self._snapshots.latest():
-            self._snapshots[latest].write_table(self._versions())
+        """The current rows; or those of the given ``keys`` only, or as they were ``before`` an upsert."""
+        key = list(self.key)
+        parts = [self._read_part(number) for number in _parts_after(self._n_upserts() if before is None else before)]
+        if not parts:
+            return small_table(self.folder.spark, [], self.schema)
+        rows, *newer = parts if keys is None else (part.join(keys, key, "semi") for part in parts)
+        if newer:
+            # Only the keys that changed are compared; the rest of the oldest part passes straight through.
+            changes = _union(newer)
+            contested = rows.join(changes, key, "semi").unionByName(changes)
+            rows = rows.join(changes, key, "anti").unionByName(current_versions(contested, key, self.version))
+        return rows.where(~F.col(_REMOVED)).selectExpr(*map(quoted, self.schema.names))
 
     def superseded(self) -> list[str]:
         """Paths that only readers of earlier states need, for a retention policy to expire.
 
-        The state before the latest commit is kept, as a stream may repeat that commit after a stop.
+        The state before the latest upsert is not among them, as a stream may repeat that batch after a stop.
         """
-        needed = self._snapshots.latest(before=self._commits.latest())
-        both = (self._snapshots, self._commits)
-        return [series[number].path for series in both for number in series.numbers(before=needed)]
+        n_done = self._n_upserts()
+        needed = {*_parts_after(n_done), *_parts_after(n_done - 1)}
+        return [self._parts[number].path for number in self._parts.numbers(before=n_done) if number not in needed]
 
     @property
-    def _commits(self) -> TableSeries:
-        return TableSeries(self.folder / "commits")
+    def _parts(self) -> TableSeries:
+        return TableSeries(self.folder)
 
-    @property
-    def _snapshots(self) -> TableSeries:
-        return TableSeries(self.folder / "snapshots")
+    def _n_upserts(self) -> int:
+        return self._parts.latest() + 1
+
+    def _read_part(self, number: int) -> DataFrame:
+        return self._parts[number].read_table()
 
     def _as_changes(self, rows: DataFrame, remove_where: Sql) -> DataFrame:
-        """One row per key. A removal keeps its key and version, to outrank older rows that come late."""
+        """A removal keeps only its key and version, to outrank older rows that come late."""
         identity = {*self.key, *self.version}
-        flagged = rows.withColumn(_REMOVED, F.expr(f"({remove_where}) IS TRUE"))
         cells = [
             quoted(name) if name in identity else f"if({_REMOVED}, NULL, {quoted(name)}) AS {quoted(name)}"
             for name in self.schema.names
         ]
-        return current_versions(flagged.selectExpr(*cells, _REMOVED), self.key, self.version)
+        return rows.withColumn(_REMOVED, F.expr(f"({remove_where}) IS TRUE")).selectExpr(*cells, _REMOVED)
 
-    def _versions(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Each key's newest row, removals included."""
-        snapshot = self._snapshots.latest(before)
-        parts = [self._snapshots[snapshot]] if snapshot >= 0 else []
-        parts += [self._commits[number] for number in self._commits.numbers(after=snapshot, before=before)]
-        if not parts:
-            return small_table(self.folder.spark, [], self.schema).withColumn(_REMOVED, F.lit(False))
 
-        key = list(self.key)
+def _parts_after(n_upserts: int) -> list[int]:
+    """The parts that together hold the first upserts, oldest first. After seven they are 3, 5 and 6."""
+    if n_upserts <= 0:
+        return []
+    without_lowest_bit = n_upserts & (n_upserts - 1)
+    return [*_parts_after(without_lowest_bit), n_upserts - 1]
+
 
-        def load(some: Sequence[Folder]) -> DataFrame:
-            rows = reduce(DataFrame.unionByName, (part.read_table() for part in some))
-            return rows if keys is None else rows.join(keys, key, "semi")
-
-        newest = load(parts[:1])
-        if len(parts) > 1:
-            # Only the keys that changed are compared; the bulk of the table passes straight through.
-            changes = load(parts[1:])
-            contested = newest.join(changes, key, "semi").unionByName(changes)
-            newest = newest.join(changes, key, "anti").unionByName(current_versions(contested, key, self.version))
-        return newest.selectExpr(*map(quoted, self.schema.names), _REMOVED)
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

@@ -7,21 +7,18 @@ from tablelearn.sources.folders import Folder
 
 @dataclass(frozen=True)
 class TableSeries:
-    """The numbered tables in a folder. One whose write was cut short does not count."""
+    """The numbered tables in a folder."""
 
     folder: Folder
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"{number:012d}"
 
-    def numbers(self, after: int = -1, before: int | None = None) -> list[int]:
-        """The numbers of the complete tables strictly between the bounds, in order."""
-        return [number for number in self._listed(before) if number > after and self[number].has_table()]
-
-    def latest(self, before: int | None = None) -> int:
-        """The highest number of a complete table, or -1 if there is none."""
-        return next((number for number in reversed(self._listed(before)) if self[number].has_table()), -1)
-
-    def _listed(self, before: int | None) -> list[int]:
+    def numbers(self, before: int | None = None) -> list[int]:
+        """The numbers in use, in order."""
         numbers = (int(name) for name in self.folder.names() if name.isdigit())
         return [number for number in numbers if before is None or number < before]
+
+    def latest(self) -> int:
+        """The highest number whose write ran to its end, or -1 if there is none."""
+        return next((number for number in reversed(self.numbers()) if self[number].has_table()), -1)

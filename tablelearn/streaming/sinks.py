@@ -38,7 +38,7 @@ class AppendedTable:
 
 @dataclass(frozen=True)
 class SummaryTable:
-    """A table of aggregates, of which every batch stores a new edition."""
+    """A table of aggregates, of which every batch stores a new edition. Only the last two are needed."""
 
     folder: Folder
     schema: StructType
@@ -48,13 +48,15 @@ class SummaryTable:
 
     def add(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
         """Add ``rows`` to the sums per ``key`` that the earlier batches left."""
+        if batch_id > 0:
+            rows = rows.unionByName(TableSeries(self.folder)[batch_id - 1].read_table())
         sums = (F.sum(column(name)).alias(name) for name in self.schema.names if name not in key)
-        self.write(self.read(before=batch_id).unionByName(rows).groupBy(*map(column, key)).agg(*sums), batch_id)
+        self.write(rows.groupBy(*map(column, key)).agg(*sums), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest edition, or the last one ``before`` a batch."""
+    def read(self) -> DataFrame:
+        """The latest complete edition."""
         editions = TableSeries(self.folder)
-        latest = editions.latest(before)
+        latest = editions.latest()
         return editions[latest].read_table() if latest >= 0 else small_table(self.folder.spark, [], self.schema)
 
 

@@ -56,31 +56,33 @@ def test_a_job_takes_only_an_empty_folder_or_one_that_a_job_started(spark, tmp_p
         job_folder(spark, str(tmp_path), "job")
 
 
-def test_upserts_match_a_dictionary_through_removals_and_snapshots(table, folder):
-    stored = KeyedTable(folder, StructType.fromDDL(VERSIONS), ["key"], ["version"], commits_per_snapshot=3)
+def test_upserts_match_a_dictionary_through_removals_and_merges(table, folder):
+    stored = KeyedTable(folder, StructType.fromDDL(VERSIONS), ["key"], ["version"])
     assert stored.read().isEmpty()
     chance = random.Random(0)
     rows = [(chance.randrange(12), version, chance.randrange(-2, 5)) for version in chance.sample(range(70), 70)]
 
-    def expected(n_commits):
-        newest = {row[0]: row for row in sorted(rows[: 10 * n_commits])}
+    def expected(n_upserts):
+        newest = {row[0]: row for row in sorted(rows[: 10 * n_upserts])}
         return [row for row in newest.values() if row[2] >= 0]
 
-    for commit in range(7):
-        stored.upsert(table(VERSIONS, rows[10 * commit : 10 * commit + 10]), remove_where="value < 0")
-        assert_rows(stored.read(), expected(commit + 1))
+    for number in range(7):
+        stored.upsert(table(VERSIONS, rows[10 * number : 10 * number + 10]), remove_where="value < 0")
+        assert_rows(stored.read(), expected(number + 1))
     assert_rows(stored.read(before=5), expected(5))
     assert_rows(stored.read(keys=table("key int", range(6))), [row for row in expected(7) if row[0] < 6])
-    expired = {(Path(path).parent.name, int(Path(path).name)) for path in stored.superseded()}
-    assert expired == {("snapshots", 2), *(("commits", commit) for commit in range(5))}
+    assert [int(Path(path).name) for path in stored.superseded()] == [0, 1, 2, 4]
+    assert {int(Path(file).parent.name) for file in stored.read().inputFiles()} == {3, 5, 6}
 
 
-def test_a_failed_commit_is_invisible_and_a_finished_one_is_not_repeated(spark, table, folder):
+def test_a_failed_upsert_is_invisible_and_a_finished_one_is_not_repeated(spark, table, folder):
     stored = KeyedTable(folder, StructType.fromDDL(VERSIONS), ["key"], ["version"])
-    stored.upsert(table(VERSIONS, [(9, 0, 1)]), commit=0)
+    stored.upsert(table(VERSIONS, [(9, 0, 1)]), number=0)
     with pytest.raises(Exception, match="stop"):
-        stored.upsert(failing(spark), commit=1)
+        stored.upsert(failing(spark), number=1)
     assert_rows(stored.read(), [(9, 0, 1)])
-    stored.upsert(table(VERSIONS, [(9, 1, 2)]), commit=1)
-    stored.upsert(failing(spark), commit=1)
+    stored.upsert(table(VERSIONS, [(9, 1, 2)]), number=1)
+    stored.upsert(failing(spark), number=1)
     assert_rows(stored.read(), [(9, 1, 2)])
+    with pytest.raises(ValueError, match="cannot follow"):
+        stored.upsert(table(VERSIONS, [(9, 2, 3)]), number=3)
