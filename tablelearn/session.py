@@ -11,6 +11,8 @@ SETTINGS = {
     # Tree fits shuffle large histograms, which Kryo writes much faster than Java serialization.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A search makes broadcasts faster than a cleaner that waits for each removal can drop them.
+    "spark.cleaner.referenceTracking.blocking": "false",
     # The JVM interprets longer methods instead of compiling them, so Spark has to split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each column expression slows the planning of wide tables.
