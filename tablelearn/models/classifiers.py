@@ -269,7 +269,9 @@ def _examples(family: str, data: TrainingSet) -> DataFrame:
         label = column(data.spec.label).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
         return rows.select(label, _feature_vector(family, data.encoder))
 
-    return data.examples("indicators" if family == "network" else "level numbers", encode, _MIN_ROWS_PER_TASK[family])
+    # Without categories all families encode alike, and so can share their examples.
+    encoding = "indicators" if family == "network" and data.spec.categorical else "level numbers"
+    return data.examples(encoding, encode, _MIN_ROWS_PER_TASK[family])
 
 
 def _fitted(family: str, estimator: Estimator, examples: DataFrame, encoder: Encoder) -> Classifier:
