@@ -63,14 +63,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
-    def write_json(self, name: str, document: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         files, path = (self / name)._locate()
         stream = files.create(path, True)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, document: Any) -> None:
+        self.write_bytes(name, json.dumps(document, indent=2).encode())
+
     def read_json(self, name: str) -> Any:
         """A stored document, or None if it is absent or a stop cut it short."""
         files, path = (self / name)._locate()
