@@ -1,10 +1,16 @@
-"""Checkpointing, caching, sizing tasks and running Spark jobs side by side."""
+"""Checkpointing, caching, sizing tasks, shipping code and running Spark jobs side by side."""
 
+import io
 import tempfile
+import threading
+import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
-from typing import TypeVar
+from pathlib import Path
+from typing import Any, TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +21,10 @@ _TASKS_PER_CORE = 4
 # A cluster that scales on demand may still be small when a job is planned.
 _MIN_TASKS = 1_000
 
+_PACKAGE = Path(__file__).resolve().parent
+_shipped_to: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -36,6 +46,40 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path object for ``path``; PySpark has no file API of its own."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    files, located = locate(spark, path)
+    stream = files.create(located, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, once per Spark context.
+
+    A library that was itself loaded from an archive came with ``--py-files`` and is there already.
+    """
+    context = spark.sparkContext
+    with _shipping:
+        if context in _shipped_to or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        path = f"{shared_dir(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+        write_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_dir(df.sparkSession)

@@ -1,6 +1,6 @@
 """Expressions for amounts that are mostly zero."""
 
-from tablelearn.functions.sql import Sql
+from tablelearn.functions.sql import Sql, literal
 
 
 def nonzero_label(amount: Sql) -> Sql:
@@ -11,3 +11,9 @@ def nonzero_label(amount: Sql) -> Sql:
 def gate_prediction(gate: Sql, value: Sql) -> Sql:
     """Exactly 0.0 where ``gate`` is 0, whatever ``value`` holds; elsewhere ``value`` unchanged."""
     return f"if({gate} = 0, 0D, {value})"
+
+
+def undersampling_corrected(probability: Sql, zero_rate: float) -> Sql:
+    """The true probability of an amount, from one learned on rows that kept only ``zero_rate`` of the zeros."""
+    scaled = f"{literal(zero_rate)} * {probability}"
+    return f"({scaled} / ({scaled} + 1 - {probability}))"

@@ -1,8 +1,8 @@
 """Random draws for sampling, splitting and folds.
 
 A draw is a function of the row's key alone, so it comes out the same after a task is retried, files
-are rearranged or other rows are added. ``operators.sampling.with_row_key`` gives a key to a table
-that has none.
+are rearranged or other rows are added. ``operators.sampling`` and ``sources.csv_files`` give keys
+to rows that have none.
 """
 
 import math

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,9 @@ def fraction_for(df: DataFrame, fraction: float, at_least: int) -> float:
 
     Counting stops at the size from which ``fraction`` is enough, so a large table is not scanned.
     """
-    n_rows = len(df.select().take(math.ceil(at_least / fraction)))
-    return min(1.0, max(fraction, at_least / max(n_rows, 1)))
+    if df.select().offset(math.ceil(at_least / fraction)).take(1):
+        return fraction
+    return min(1.0, max(fraction, at_least / max(df.count(), 1)))
 
 
 def split_rows(df: DataFrame, draws: Draws, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -54,12 +56,22 @@ def split_rows(df: DataFrame, draws: Draws, train_share: float = TRAIN_SHARE) ->
     return df.withColumn(SPLIT, F.when(F.expr(draws.below("split", train_share)), TRAIN).otherwise(TEST))
 
 
-def assign_folds(df: DataFrame, n_folds: int, draws: Draws) -> DataFrame:
-    """Add ``fold``, equally likely to be any number from 0 to ``n_folds - 1``."""
+def split_by_weights(df: DataFrame, weights: Mapping[str, float], draws: Draws) -> DataFrame:
+    """Add ``split``, which is each name with a probability in proportion to its weight."""
+    if not weights or not all(0 < weight < math.inf for weight in weights.values()):
+        raise ValueError(f"Every split needs a positive weight, not {dict(weights)}")
+    bounds = dict(zip(weights, accumulate(weights.values()), strict=True))
+    total = max(bounds.values())
+    cases = (f"WHEN {draws.below('split', bound / total)} THEN {literal(name)}" for name, bound in bounds.items())
+    return df.withColumn(SPLIT, F.expr(f"CASE {' '.join(cases)} END"))
+
+
+def assign_folds(df: DataFrame, n_folds: int, draws: Draws, name: str = FOLD) -> DataFrame:
+    """Add the fold as ``name``, equally likely to be any number from 0 to ``n_folds - 1``."""
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
     passed = (f"int(NOT {draws.below('fold', fold / n_folds)})" for fold in range(1, n_folds))
-    return df.withColumn(FOLD, F.expr(" + ".join(passed)))
+    return df.withColumn(name, F.expr(" + ".join(passed)))
 
 
 def is_sampled(label: str, rates: Mapping[Any, float], draws: Draws) -> Sql:
@@ -81,8 +93,16 @@ def rebalance_to_mix(df: DataFrame, label: str, zeros_per_one: float, draws: Dra
     return stratified_sample(df, label, rates, draws).withColumn("keep_rate", keep_rate)
 
 
+def with_position_key(df: DataFrame) -> DataFrame:
+    """Add ``row_key`` to a table without a key by numbering its rows where they lie, with no shuffle.
+
+    As with Spark's own sampling, draws from it repeat as long as the partitions do. Use it on a stored table.
+    """
+    return df.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
 def with_row_key(df: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
-    """Add ``row_key`` to a table without a key, so that keyed draws treat every row on its own.
+    """Add a ``row_key`` that survives any rearrangement of a table without a key, at the cost of a shuffle.
 
     The key hashes the row's values and its number among its exact copies, so it does not depend on
     the order of rows or files. Copies are counted and generated again instead of being numbered in a

@@ -3,13 +3,14 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tablelearn.execution import checkpointed
 from tablelearn.functions.numbers import SHORT_FORMS, TYPE_NAMES, narrowest_type
 from tablelearn.functions.sql import array, literal
-from tablelearn.sources.csv_files import FILE_NAME, RAW_LINE, CsvLayout, parse_lines, read_lines
+from tablelearn.sources.csv_files import FILE_NAME, ORIGIN, RAW_LINE, CsvLayout, parse_lines, read_lines
 from tablelearn.sources.tables import small_table
 
 _LINES_FOR_A_GUESS = 100
@@ -82,9 +83,10 @@ def _widen(data: DataFrame, layout: CsvLayout, types: Sequence[int | None]) -> D
     )
 
 
-def infer_schema(lines: DataFrame, layout: CsvLayout) -> StructType:
-    """The schema that the lines suggest."""
-    columns = infer_columns(lines, column_names(lines, layout), layout).orderBy("column_index").collect()
+def infer_schema(lines: DataFrame, layout: CsvLayout, names: Sequence[str] | None = None) -> StructType:
+    """The schema that the lines suggest, under the given ``names`` or else their own."""
+    names = column_names(lines, layout) if names is None else names
+    columns = infer_columns(lines, names, layout).orderBy("column_index").collect()
     if not columns:
         raise ValueError("No columns can be inferred: the files hold no header or no lines")
     return StructType([StructField(row.column_name, DataType.fromDDL(row.type_name)) for row in columns])
@@ -97,8 +99,43 @@ def read_csv(
 
     Without ``schema`` one is inferred, which costs two more passes over the files.
     """
-    lines = read_lines(spark, path)
-    return parse_lines(lines, schema or infer_schema(lines, layout), layout)
+    lines = read_lines(spark, path, layout)
+    if schema is None and layout.header:
+        dialect = {"sep": layout.separator, "quote": '"' if layout.quoted else "", "escape": '"'}
+        names = spark.read.csv(path, header=True, recursiveFileLookup=True, **dialect).columns
+        schema = infer_schema(lines, layout, names)
+    return parse_lines(lines, schema or infer_schema(read_lines(spark, path), layout), layout)
+
+
+def audit_files(lines: DataFrame, layout: CsvLayout = CsvLayout(), order_by: str = ORIGIN) -> DataFrame:
+    """Check each file's lines against its own header, which is its first line that is not blank.
+
+    One row per file: the header's ``column_names``, how many files have the same, and how many lines are
+    blank or have as many fields as the header, fewer or more. Lines are counted by width in one pass, so a
+    file of any size crosses the shuffle as a few rows per task.
+    """
+    line, width, n = F.col(RAW_LINE), F.col("width"), F.col("n")
+    widths = lines.groupBy(FILE_NAME, F.when(F.trim(line) != "", layout.count_fields(line)).alias("width")).agg(
+        F.count("*").alias("n"), F.min(F.struct(order_by, RAW_LINE)).alias("first")
+    )
+    header = F.min(F.when(width.isNotNull(), F.struct("first", "width"))).over(Window.partitionBy(FILE_NAME))
+    expected = F.col("header.width")
+    counts = {
+        "n_lines": n,
+        "n_blank": F.when(width.isNull(), n),
+        "n_fitting": F.when(width == expected, n - 1),
+        "n_short": F.when(width < expected, n),
+        "n_long": F.when(width > expected, n),
+    }
+    names = F.coalesce(layout.fields(F.max(f"header.first.{RAW_LINE}")), F.array()).alias("column_names")
+    files = checkpointed(
+        widths.withColumn("header", header)
+        .groupBy(FILE_NAME)
+        .agg(names, *(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+    )
+    # Most files share one header. With both sides stored, Spark can split that key's join.
+    layouts = checkpointed(files.groupBy("column_names").agg(F.count("*").alias("n_same_header")))
+    return files.join(layouts, "column_names").select(FILE_NAME, "column_names", "n_same_header", *counts)
 
 
 def _positional_names(width: int) -> list[str]:

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablelearn.execution import shared_dir
+from tablelearn.execution import locate, shared_dir, write_file
 from tablelearn.functions.sql import quoted
 
 log = logging.getLogger("tablelearn")
@@ -53,30 +53,22 @@ class Folder:
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
 
     def exists(self) -> bool:
-        files, path = self._locate()
+        files, path = locate(self.spark, self.path)
         return files.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""
-        files, path = self._locate()
+        files, path = locate(self.spark, self.path)
         if not files.exists(path):
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        files, path = (self / name)._locate()
-        stream = files.create(path, True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-
     def write_json(self, name: str, document: Any) -> None:
-        self.write_bytes(name, json.dumps(document, indent=2).encode())
+        write_file(self.spark, (self / name).path, json.dumps(document, indent=2).encode())
 
     def read_json(self, name: str) -> Any:
         """A stored document, or None if it is absent or a stop cut it short."""
-        files, path = (self / name)._locate()
+        files, path = locate(self.spark, (self / name).path)
         if not files.exists(path):
             return None
         stream = files.open(path)
@@ -100,11 +92,6 @@ class Folder:
     def read_report(self, name: str) -> Any:
         return (self / "reports").read_json(f"{name}.json")
 
-    def _locate(self) -> tuple[Any, Any]:
-        """The Hadoop file system and path of this folder; PySpark has no file API of its own."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     """Where a job stores its work: ``output_dir``, or else a new folder in the shared scratch space.

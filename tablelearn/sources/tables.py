@@ -6,11 +6,15 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # A micro-batch takes about this much input per core, which bounds the work lost in a stop.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# Spark would silently skip a file dated a week before the newest, as those of a backfill are.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
@@ -21,16 +25,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream of its files, those added later included."""
     # The file source takes a plain path for a folder. A pattern matches a single file as well.
     pattern = name + ".{parquet}"
-    return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", batch_bytes(spark))
-        .parquet(f"{data_dir}/{pattern}")
-    )
+    return file_stream(spark).schema(read_table(spark, data_dir, name).schema).parquet(f"{data_dir}/{pattern}")
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of new files one micro-batch should take on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old its date, in micro-batches sized for this cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:

@@ -12,6 +12,12 @@ from tablelearn.sources.tables import small_table
 from tests import datasets
 
 
+def sample_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # Each task gets two attempts, so that tests can make the first one fail.
@@ -47,12 +53,18 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables that are large enough for the models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables on which the claim models reach their full quality."""
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -30,11 +30,13 @@ def read(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
-def add_file(data_dir: Path, name: str, rows: pa.Table) -> None:
+def add_file(data_dir: Path, name: str, rows: pa.Table) -> Path:
     """Add one more Parquet file to a table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, path)
+    return path
 
 
 def write_raw_files(data_dir: str, name: str, target: Path, compress: bool = False) -> str:

@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut into runs, and after a stop."""
 
 import gzip
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,10 +22,15 @@ from tests.jobs.test_against_sql import SQL
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_by, run_sql, values
 
 
+def backdate(path, years):
+    os.utime(path, (time.time() - years * 365 * 86_400,) * 2)
+
+
 def deliver(source_dir, target, third, names=datasets.TABLES):
+    """Add a third of each table. Each delivery is dated a year before the last, as a backfill would be."""
     for name in names:
         rows = datasets.read(source_dir, name)
-        datasets.add_file(target, name, rows.take(list(range(third, len(rows), 3))))
+        backdate(datasets.add_file(target, name, rows.take(list(range(third, len(rows), 3)))), years=third)
 
 
 def run_and_stop(job, *arguments):
@@ -105,6 +112,7 @@ def test_event_files_are_loaded_as_they_land(spark, tmp_path, folder):
     (files / "a.csv.gz").write_bytes(gzip.compress(lines.encode()))
     run_and_stop(stream_signal_files, spark, str(files), folder.path)
     (files / "b.csv").write_text(f"{lines}\n{lines}")
+    backdate(files / "b.csv", years=1)
     for _ in range(2):
         counts = stream_signal_files(spark, str(files), folder.path)
         assert_rows(counts.drop("file_name"), [(3, 2, 1, 1), (6, 4, 2, 2)])

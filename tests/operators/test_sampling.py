@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.draws import GroupDraws, PortableDraws, SeededDraws
 from tablelearn.operators import sampling
 from tablelearn.operators.preparation import Preparation
-from tests.support import assert_binomial, values
+from tests.support import assert_binomial, plan_of, values
 
 N = 30_000
 DRAWS = SeededDraws("id")
@@ -86,3 +86,13 @@ def test_rebalancing_only_the_training_side_keeps_every_test_row(spark):
     assert values(natural.train, "id") == values(rebalanced.train, "id")
     assert values(natural.test, "id") == values(sampling.Splits.of(sampling.split_rows(clean, DRAWS)).test, "id")
     assert set(values(rebalanced.test, "id")) < set(values(natural.test, "id"))
+
+
+def test_rows_without_a_key_are_split_by_weight_without_a_shuffle(spark):
+    copies = sampling.with_position_key(spark.range(N).selectExpr("1 AS x"))
+    split = sampling.split_by_weights(copies, {"a": 5, "b": 3, "c": 2}, SeededDraws("row_key"))
+    assert "Exchange" not in plan_of(split) and split.collect() == split.collect()
+    for name, share in {"a": 0.5, "b": 0.3, "c": 0.2}.items():
+        assert_binomial(values(split, "split").count(name), N, share)
+    with pytest.raises(ValueError, match="positive weight"):
+        sampling.split_by_weights(copies, {"a": 1, "b": 0}, DRAWS)

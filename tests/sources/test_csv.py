@@ -1,17 +1,20 @@
 """The damaged lines in these tests are made up."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pytest
 from pyspark import SparkContext
 from pyspark.sql.types import StructType
 
+from tablelearn.functions.draws import SeededDraws
+from tablelearn.operators.sampling import sample_rows
 from tablelearn.sources import csv_files
-from tablelearn.sources.csv_files import CsvLayout, ingest_csv, parse_lines, read_lines
-from tablelearn.sources.csv_schema import infer_schema, read_csv
+from tablelearn.sources.csv_files import CsvLayout, good_records, ingest_csv, keyed_records, parse_lines, read_lines
+from tablelearn.sources.csv_schema import audit_files, infer_schema, read_csv
 from tablelearn.sources.quarantine import accepted, quarantined
-from tests.support import assert_rows, plan_of, values
+from tests.support import assert_binomial, assert_rows, plan_of, values
 
 SCHEMA = StructType().add("id", "integer").add("name", "string").add("x", "double")
 WITH_HEADER = CsvLayout(header_field="ID")
@@ -98,3 +101,56 @@ def test_a_folder_without_files_gives_an_empty_table(tmp_path, folder):
     (tmp_path / "input").mkdir()
     assert ingest_csv(str(tmp_path / "input"), folder, SCHEMA).schema == SCHEMA
     assert accepted(folder.read_table()).isEmpty()
+
+
+def test_the_first_line_of_each_file_is_its_header_whatever_later_lines_hold(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,x\r\nWA,1\r\nID,2\r\n"O,R",3\r\n# ,4\r\ncut\r\n')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"id,x\nid,5"))
+    parsed = read_csv(spark, str(tmp_path), CsvLayout(header=True))
+    assert good_records(parsed).dtypes == [("id", "string"), ("x", "int")]
+    assert_rows(good_records(parsed), [("WA", 1), ("ID", 2), ("O,R", 3), ("# ", 4), ("id", 5)])
+    assert values(parsed.where("reason IS NOT NULL"), "raw_line") == ["cut"]
+
+
+def test_lines_run_together_by_a_carriage_return_are_rejected_whole(tmp_path, folder):
+    (tmp_path / "a.csv").write_bytes(b"1,a,1\r2,b,2\n3,c\rd,3\r\n")
+    assert_rows(ingest_csv(str(tmp_path / "a.csv"), folder, SCHEMA), [(3, "c\rd", 3.0)])
+    assert values(quarantined(folder.read_table()), "raw_line") == ["1,a,1\r2,b,2"]
+
+
+def test_the_parts_of_a_split_file_are_quarantined_under_its_own_name(table, tmp_path, folder):
+    names = ["run é.csv.gz", "run ü.csv.gz", "a/b+c%20=.csv", "007"]
+    parts = table("name string", names).selectExpr("url_encode(name) AS file_name", "name AS value")
+    parts.write.partitionBy("file_name").text(str(tmp_path / "input"))
+    ingest_csv(str(tmp_path / "input"), folder, SCHEMA)
+    assert_rows(quarantined(folder.read_table()).select("file_name", "raw_line"), zip(names, names, strict=True))
+
+
+def test_copies_are_sampled_apart_without_a_shuffle_however_the_files_are_split(spark, tmp_path, folder):
+    (tmp_path / "a.csv").write_text("".join(f"ID\n{n // 1000},a,1\n" for n in range(4_000)))
+
+    def sample():
+        ingest_csv(str(tmp_path / "a.csv"), folder, SCHEMA, WITH_HEADER)
+        return sample_rows(keyed_records(folder), 0.1, SeededDraws("row_key"))
+
+    assert not re.search("(?<!Broadcast)Exchange", plan_of(sample()))
+    drawn = sample().collect()
+    assert_binomial(sum(row.id == 0 for row in drawn), 1_000, 0.1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
+    try:
+        assert_rows(sample(), drawn)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_are_audited_against_their_own_headers(spark, tmp_path):
+    files = {"a": ' \nx,"y,z",\n1,2,3\nx,"y,z",\n1\n,,,\n', "b": '"x","y,z",\n', "c": "X\n\n1,2\n", "d": "\n  \n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    expected = [
+        (["x", "y,z", ""], 2, 6, 1, 2, 1, 1),
+        (["x", "y,z", ""], 2, 1, 0, 0, 0, 0),
+        (["X"], 1, 3, 1, 0, 0, 1),
+        ([], 1, 2, 2, 0, 0, 0),
+    ]
+    assert_rows(audit_files(read_lines(spark, str(tmp_path))).drop("file_name"), expected)
