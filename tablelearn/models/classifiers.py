@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Hashable, Sequence
+import re
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Literal, Self
 
@@ -16,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.execution import checkpointed
@@ -29,10 +31,9 @@ from tablelearn.operators.encoding import Encoder
 from tablelearn.operators.roc import DEFAULT_THRESHOLD
 from tablelearn.sources.folders import Folder
 
-DEFAULT_BINS = 32
+log = logging.getLogger("tablelearn")
 
-# Grouping similar rows pays once a forest can have this many leaves, and each core has this many rows.
-WORTH_GROUPING = 20_000
+DEFAULT_BINS = 32
 
 # With fewer rows than these, a task takes longer to start than to make its pass.
 _MIN_ROWS_PER_TASK = {"forest": 1_000, "boosting": 10_000, "network": 10_000}
@@ -51,6 +52,17 @@ _COLUMNS = {
 # Declaring the two classes spares MLlib a pass to count them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# MLlib's settings under this library's names. The others only change to snake case.
+_SETTING_NAMES = {
+    "numTrees": "n_trees",
+    "featureSubsetStrategy": "feature_subset",
+    "subsamplingRate": "subsample",
+    "minInstancesPerNode": "min_leaf_rows",
+    "minInfoGain": "min_gain",
+    "lossType": "loss",
+    "tol": "stop_tolerance",
+}
+
 _MLLIB_MODELS = {
     "forest": RandomForestClassificationModel,
     "boosting": GBTClassificationModel,
@@ -60,23 +72,25 @@ _MLLIB_MODELS = {
 
 @dataclass(frozen=True)
 class Classifier(Model):
-    """Gives each row its ``probability`` of class 1, and ``prediction`` 1 if that exceeds 0.5."""
+    """Gives each row its ``probability`` of class 1, and ``prediction`` 1 if that exceeds 0.5.
+
+    ``settings`` are all those that MLlib fitted it with, defaults included.
+    """
+
+    outputs = ("probability", "prediction")
 
     family: str
     encoder: Encoder
     mllib_model: Ensemble | MultilayerPerceptronClassificationModel
+    settings: Mapping[str, Any]
 
     @property
     def inputs(self) -> list[str]:
         return self.encoder.names
 
-    @property
-    def outputs(self) -> list[str]:
-        return ["probability", "prediction"]
-
     def transform(self, df: DataFrame) -> DataFrame:
         return (
-            self.mllib_model.transform(df.select("*", _feature_vector(self.family, self.encoder)))
+            self.mllib_model.transform(_with_features(df, self.family, self.encoder))
             .withColumn("probability", vector_to_array(F.col(_PROBABILITIES))[1])
             .withColumn("prediction", (F.col("probability") > DEFAULT_THRESHOLD).cast("double"))
             .drop(FEATURES, _PROBABILITIES)
@@ -99,7 +113,7 @@ class Classifier(Model):
         """
         if self.family != "boosting":
             raise ValueError(f"Only boosted trees predict in stages, not a {self.family}")
-        scored = df.select("*", _feature_vector(self.family, self.encoder), F.lit(0.0).alias("_margin_0"))
+        scored = _with_features(df, self.family, self.encoder).withColumn("_margin_0", F.lit(0.0))
         weights = self.mllib_model.treeWeights
         for n, (tree, weight) in enumerate(zip(self.mllib_model.trees, weights, strict=True), start=1):
             scored = tree.setFeaturesCol(FEATURES).setPredictionCol(f"_step_{n}").transform(scored)
@@ -110,7 +124,8 @@ class Classifier(Model):
 
     def save(self, folder: Folder) -> None:
         self.mllib_model.write().overwrite().save((folder / "mllib").path)
-        folder.write_json("classifier.json", {"family": self.family, "encoder": asdict(self.encoder)})
+        description = {"family": self.family, "encoder": asdict(self.encoder), "settings": self.settings}
+        folder.write_json("classifier.json", description)
 
     @classmethod
     def load(cls, folder: Folder) -> Classifier:
@@ -118,7 +133,7 @@ class Classifier(Model):
         if stored is None:
             raise FileNotFoundError(f"No complete classifier is stored in {folder.path}")
         mllib_model = _MLLIB_MODELS[stored["family"]].load((folder / "mllib").path)
-        return cls(stored["family"], Encoder(**stored["encoder"]), mllib_model)
+        return cls(stored["family"], Encoder(**stored["encoder"]), mllib_model, stored.get("settings", {}))
 
 
 @dataclass(frozen=True)
@@ -131,6 +146,8 @@ class _Trees(Learner[Classifier]):
     and ``subsample`` the share of rows per tree.
     """
 
+    outputs = Classifier.outputs
+
     max_depth: int = 5
     max_bins: int | None = None
     n_trees: int = 20
@@ -144,25 +161,16 @@ class _Trees(Learner[Classifier]):
         if self.n_trees < 1 or self.max_depth < 0 or not 0 < self.subsample <= 1:
             raise ValueError(f"Parameters out of range: {self}")
 
+    def check(self, spec: ModelSpec) -> None:
+        super().check(spec)
+        if spec.optional:
+            raise ValueError(f"Trees need a level in every training row; fill the nulls of {list(spec.optional)}")
+
     def fit_key(self, spec: ModelSpec) -> Hashable:
-        """Ensembles that differ only in size share a fit, as do subset rules that give the same count."""
+        """Subset rules that give the same count of features share a fit."""
         n = len(spec.features)
         per_split = {"all": n, "sqrt": math.ceil(math.sqrt(n)), "log2": max(1, math.ceil(math.log2(n)))}
-        return replace(self, n_trees=1, feature_subset="all"), per_split[self.feature_subset]
-
-    @classmethod
-    def fit_together(cls, learners: Sequence[Self], data: TrainingSet) -> list[Classifier]:
-        """Grow the largest ensemble only. No tree depends on later ones, so its first n are an ensemble of n.
-
-        For boosting they are the very trees of a shorter fit. For a forest they differ from those of a
-        smaller fit as another seed would.
-        """
-        whole = max(learners, key=lambda learner: learner.n_trees).fit_on(data)
-        by_size = {
-            n_trees: replace(whole, mllib_model=first_trees(data.rows.sparkSession, whole.mllib_model, n_trees))
-            for n_trees in {learner.n_trees for learner in learners}
-        }
-        return [by_size[learner.n_trees] for learner in learners]
+        return replace(self, feature_subset="all"), per_split[self.feature_subset]
 
     def _tree_settings(self, encoder: Encoder) -> dict[str, Any]:
         """The MLlib settings that both kinds of ensemble have."""
@@ -178,7 +186,10 @@ class _Trees(Learner[Classifier]):
         """Each level needs a bin of its own."""
         needed = {name: len(levels) for name, levels in encoder.levels.items()}
         if self.max_bins is None:
-            return max([DEFAULT_BINS, *needed.values()])
+            n_bins = max([DEFAULT_BINS, *needed.values()])
+            if n_bins > DEFAULT_BINS:
+                log.warning("Every feature gets %d bins, as category %r needs", n_bins, max(needed, key=needed.get))
+            return n_bins
         for name, n_bins in needed.items():
             if n_bins > self.max_bins:
                 raise TrainingError(f"Category {name!r} needs {n_bins} bins, but max_bins is {self.max_bins}")
@@ -187,30 +198,26 @@ class _Trees(Learner[Classifier]):
 
 @dataclass(frozen=True)
 class Forest(_Trees):
-    """A random forest of Gini trees, each on a sample drawn with replacement."""
+    """A random forest of Gini trees, each on a sample drawn with replacement.
+
+    ``group_rows`` first sorts each task's rows by the leaves of one pilot tree. Every row updates a histogram
+    in every tree, and those of a large forest overflow the CPU's caches; rows that share a leaf mostly update
+    the same ones, which is much faster. Samples are drawn by position, so it changes them as a seed would.
+    """
 
     feature_subset: str = "sqrt"
+    group_rows: bool = False
 
     def _fit(self, data: TrainingSet) -> Classifier:
+        settings = self._tree_settings(data.encoder)
         # Remembering each row's node spares every pass from shipping and walking all the trees.
-        estimator = ForestEstimator(numTrees=self.n_trees, cacheNodeIds=True, **self._tree_settings(data.encoder))
+        estimator = ForestEstimator(numTrees=self.n_trees, cacheNodeIds=True, **settings)
         examples = _examples("forest", data)
-        rows_per_core = data.counts.n_rows / examples.sparkSession.sparkContext.defaultParallelism
-        if min(rows_per_core, self.n_trees * 2**self.max_depth) >= WORTH_GROUPING:
-            examples = self._group_similar(examples, data.encoder)
+        if self.group_rows:
+            pilot = {name: settings[name] for name in ("maxDepth", "maxBins", "seed")}
+            examples = data.once(("grouped", *pilot.values()), lambda: _grouped_by_leaf(examples, pilot))
         return _fitted("forest", estimator, examples, data.encoder)
 
-    def _group_similar(self, examples: DataFrame, encoder: Encoder) -> DataFrame:
-        """Sort each partition by the leaves of one pilot tree.
-
-        Every row updates a histogram in every tree, and those of a large forest overflow the CPU's
-        caches. Rows that share a pilot leaf mostly update the same ones, which makes the fit much faster.
-        """
-        pilot = DecisionTreeClassifier(maxDepth=self.max_depth, maxBins=self._bins(encoder), seed=self.seed, **_COLUMNS)
-        placed = pilot.setLeafCol("_leaf").fit(examples).transform(examples)
-        numbered = placed.withColumn("_position", F.monotonically_increasing_id())
-        return checkpointed(numbered.sortWithinPartitions("_leaf", "_position").select(LABEL, FEATURES))
-
 
 @dataclass(frozen=True)
 class Boosting(_Trees):
@@ -218,6 +225,22 @@ class Boosting(_Trees):
 
     step_size: float = 0.1
 
+    def fit_key(self, spec: ModelSpec) -> Hashable:
+        """Ensembles that differ only in size share a fit too."""
+        return _Trees.fit_key(replace(self, n_trees=1), spec)
+
+    @classmethod
+    def fit_together(cls, learners: Sequence[Self], data: TrainingSet) -> list[Classifier]:
+        """Grow the largest ensemble only. Its first trees are the very trees of a shorter fit."""
+        whole = max(learners, key=lambda learner: learner.n_trees).fit_on(data)
+
+        def cut(n_trees: int) -> Classifier:
+            trees = first_trees(data.rows.sparkSession, whole.mllib_model, n_trees)
+            return replace(whole, mllib_model=trees, settings={**whole.settings, "n_trees": n_trees})
+
+        by_size = {n_trees: cut(n_trees) for n_trees in {learner.n_trees for learner in learners}}
+        return [by_size[learner.n_trees] for learner in learners]
+
     def _fit(self, data: TrainingSet) -> Classifier:
         settings = self._tree_settings(data.encoder)
         estimator = BoostingEstimator(maxIter=self.n_trees, stepSize=self.step_size, **settings)
@@ -235,6 +258,8 @@ class Network(Learner[Classifier]):
     differ in nothing else are equal.
     """
 
+    outputs = Classifier.outputs
+
     hidden_layers: Sequence[int] = (20, 10)
     solver: Literal["l-bfgs", "gd"] = "l-bfgs"
     step_size: float | None = None
@@ -249,9 +274,9 @@ class Network(Learner[Classifier]):
             object.__setattr__(self, "step_size", None)
 
     def _fit(self, data: TrainingSet) -> Classifier:
-        n_inputs = sum(map(len, data.encoder.levels.values())) + len(data.encoder.numeric)
+        layers = [data.encoder.n_inputs, *self.hidden_layers, 2]
         estimator = MultilayerPerceptronClassifier(
-            layers=[n_inputs, *self.hidden_layers, 2], solver=self.solver, maxIter=self.max_iterations, seed=self.seed
+            layers=layers, solver=self.solver, maxIter=self.max_iterations, seed=self.seed
         )
         if self.step_size is not None:
             estimator.setStepSize(self.step_size)
@@ -267,25 +292,37 @@ def _examples(family: str, data: TrainingSet) -> DataFrame:
 
     def encode(rows: DataFrame) -> DataFrame:
         label = column(data.spec.label).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
-        return rows.select(label, _feature_vector(family, data.encoder))
+        return _with_features(rows, family, data.encoder).select(label, FEATURES)
 
     # Without categories all families encode alike, and so can share their examples.
     encoding = "indicators" if family == "network" and data.spec.categorical else "level numbers"
     return data.examples(encoding, encode, _MIN_ROWS_PER_TASK[family])
 
 
+def _grouped_by_leaf(examples: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    pilot = DecisionTreeClassifier(leafCol="_leaf", **settings, **_COLUMNS).fit(examples)
+    numbered = pilot.transform(examples).withColumn("_position", F.monotonically_increasing_id())
+    return checkpointed(numbered.sortWithinPartitions("_leaf", "_position").select(LABEL, FEATURES))
+
+
 def _fitted(family: str, estimator: Estimator, examples: DataFrame, encoder: Encoder) -> Classifier:
+    names = {**_SETTING_NAMES, "maxIter": "n_trees" if family == "boosting" else "max_iterations"}
+    settings = {
+        names.get(param.name) or re.sub("(?=[A-Z][a-z])|(?<=[a-z])(?=[A-Z])", "_", param.name).lower(): value
+        for param, value in estimator.extractParamMap().items()
+        if not param.name.endswith("Col")
+    }
     for name, value in _COLUMNS.items():
         estimator.set(estimator.getParam(name), value)
-    return Classifier(family, encoder, estimator.fit(examples))
+    return Classifier(family, encoder, estimator.fit(examples), dict(sorted(settings.items())))
 
 
-def _feature_vector(family: str, encoder: Encoder) -> Column:
+def _with_features(df: DataFrame, family: str, encoder: Encoder) -> DataFrame:
     """Indicators for a network. Trees get level numbers, which the metadata marks as unordered."""
-    if family == "network":
-        return array_to_vector(F.expr(encoder.linear_inputs())).alias(FEATURES)
+    if family == "network" and encoder.levels:
+        return encoder.with_linear_inputs(df, FEATURES)
     nominal = [{"idx": slot, "num_vals": len(levels)} for slot, levels in enumerate(encoder.levels.values())]
     numeric = [{"idx": slot} for slot in range(len(nominal), len(encoder.names))]
     slots = {kind: members for kind, members in (("nominal", nominal), ("numeric", numeric)) if members}
     metadata = {"ml_attr": {"num_attrs": len(encoder.names), "attrs": slots}}
-    return array_to_vector(F.expr(encoder.tree_inputs())).alias(FEATURES, metadata=metadata)
+    return df.select("*", array_to_vector(F.expr(encoder.tree_inputs())).alias(FEATURES, metadata=metadata))

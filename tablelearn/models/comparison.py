@@ -1,20 +1,22 @@
 """Judging fitted classifiers on held-out rows, and explaining them."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.execution import cached
-from tablelearn.functions.draws import Draws
+from tablelearn.functions.draws import SEED, Draws
 from tablelearn.functions.sql import column
 from tablelearn.models.classifiers import Classifier
 from tablelearn.models.learner import Learner
 from tablelearn.models.training_set import ModelSpec, TrainingSet
-from tablelearn.models.tuning import Grid, Search, stored_search
+from tablelearn.models.tuning import FITS_AT_ONCE, Grid, Search, grid_search
 from tablelearn.operators.metrics import confusion_report
+from tablelearn.operators.ordering import rank_report
 from tablelearn.operators.roc import roc_auc
 from tablelearn.operators.sampling import Splits
 from tablelearn.sources.folders import Folder
@@ -22,6 +24,8 @@ from tablelearn.sources.tables import small_table
 
 N_TOP_FEATURES = 3
 
+_ROWS_PER_CIRCLE = 4_000
+
 
 class Tuned(NamedTuple):
     """A search, its winner refitted on ``n_train`` rows, and that model's ``hard_quality``."""
@@ -83,17 +87,19 @@ def tune_then_refit(
     grid: Grid,
     draws: Draws,
     tuning_rows: DataFrame | None = None,
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> Tuned:
     """Search on ``tuning_rows``, by default all training rows, then fit the winner on all and test it.
 
-    The winner is stored in ``folder`` before the full fit and reported there after it. Test rows play
-    no part in the choice.
+    The winner is stored in ``folder`` before the full fit, and reported there after it with every setting
+    that it was fitted with. Test rows play no part in the choice.
     """
-    search = stored_search(folder, splits.train if tuning_rows is None else tuning_rows, spec, base, grid, draws)
+    rows = splits.train if tuning_rows is None else tuning_rows
+    search = grid_search(rows, spec, base, grid, draws, fits_at_once=fits_at_once, folder=folder)
     data = TrainingSet(splits.train, spec)
     model = search.winner.fit_on(data)
     quality = hard_quality(model, splits.test, spec.label)
-    folder.report(f"{model.family}_winner", {"parameters": search.winner.parameters(), **quality})
+    folder.report(f"{model.family}_winner", {"parameters": {**search.winner.parameters(), **model.settings}, **quality})
     return Tuned(search, model, data.counts.n_rows, quality)
 
 
@@ -112,3 +118,33 @@ def feature_importance(spark: SparkSession, models: Mapping[str, Classifier], k:
     return small_table(
         spark, rows, "model string, feature string, importance double, importance_rank int, is_top boolean"
     )
+
+
+def permutation_importance(
+    model: Classifier, test: DataFrame, label: str, key: str, seed: int = SEED, k: int = N_TOP_FEATURES
+) -> DataFrame:
+    """Rank any classifier's features by the accuracy lost when each is shuffled among the test rows.
+
+    Rows are seated in random circles by their unique ``key``, and each borrows from its neighbour. That one
+    reordering serves every feature, so the rows are shuffled once and all variants are scored in one pass.
+    """
+    names = model.inputs
+    seat = F.xxhash64(F.lit(seed), column(key))
+    circle = Window.partitionBy(F.pmod(seat, F.lit(max(1, math.ceil(test.count() / _ROWS_PER_CIRCLE))))).orderBy(seat)
+    own = F.struct(*map(column, names))
+    seated = test.withColumn("_borrowed", F.coalesce(F.lead(own).over(circle), F.first(own).over(circle)))
+
+    shuffled = F.col("_shuffled")
+    variants = seated.withColumn("_shuffled", F.explode(F.lit([None, *names]))).withColumns(
+        {name: F.when(shuffled == name, F.col("_borrowed")[name]).otherwise(column(name)) for name in names}
+    )
+    unchanged = F.max(F.when(shuffled.isNull(), F.col("accuracy"))).over(Window.partitionBy())
+    report = (
+        confusion_report(model.transform(variants), label, by=["_shuffled"])
+        .select(shuffled, "n_rows", unchanged, "accuracy")
+        .toDF("feature", "n_test", "accuracy", "shuffled_accuracy")
+        .where("feature IS NOT NULL")
+        .withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
+    )
+    ranked = rank_report(report, [F.desc("importance"), F.col("feature")], "importance_rank")
+    return ranked.withColumn("is_top", F.col("importance_rank") <= k)

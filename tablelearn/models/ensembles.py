@@ -34,16 +34,11 @@ class BoostingEstimator(GBTClassifier):
         return _BoostedModel(java_model)
 
 
-def first_trees(spark: SparkSession, ensemble: Ensemble, n_trees: int) -> Ensemble:
-    """A model made of an ensemble's first trees, with the same column settings."""
-    classification = spark._jvm.org.apache.spark.ml.classification
+def first_trees(spark: SparkSession, ensemble: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
+    """A model made of the first boosted trees, with the same column settings."""
+    model_class = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     whole = ensemble._java_obj
-    trees = whole.trees()[:n_trees]
-    if isinstance(ensemble, GBTClassificationModel):
-        cut = _BoostedModel(classification.GBTClassificationModel(ensemble.uid, trees, whole.treeWeights()[:n_trees]))
-    else:
-        shape = whole.numFeatures(), whole.numClasses()
-        cut = _ForestModel(classification.RandomForestClassificationModel(ensemble.uid, trees, *shape))
+    cut = _BoostedModel(model_class(ensemble.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
     for name in ("featuresCol", "probabilityCol", "rawPredictionCol", "predictionCol"):
         cut.set(cut.getParam(name), ensemble.getOrDefault(name))
     return cut

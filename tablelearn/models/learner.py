@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Generic, Self, TypeVar
+from typing import Any, ClassVar, Generic, Self, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ log = logging.getLogger("tablelearn")
 
 @dataclass(frozen=True)
 class Model(ABC):
-    """A fitted model, with the wall-clock time that its fit took."""
+    """A fitted model, with the columns that ``transform`` adds and the wall-clock time that its fit took."""
+
+    outputs: ClassVar[Sequence[str]]
 
     fit_seconds: float = field(default=0.0, compare=False, kw_only=True)
 
@@ -32,11 +34,6 @@ class Model(ABC):
     def inputs(self) -> list[str]:
         """The columns that the model reads."""
 
-    @property
-    @abstractmethod
-    def outputs(self) -> list[str]:
-        """The columns that ``transform`` adds."""
-
     @abstractmethod
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the outputs to rows that have all the inputs. ``score`` also takes rows that may not."""
@@ -66,11 +63,14 @@ Fitted = TypeVar("Fitted", bound=Model)
 class Learner(ABC, Generic[Fitted]):
     """The parameters of a model that is yet to be fitted."""
 
+    outputs: ClassVar[Sequence[str]]
+
     def fit(self, train: DataFrame, spec: ModelSpec) -> Fitted:
         return self.fit_on(TrainingSet(train, spec))
 
     def fit_on(self, data: TrainingSet) -> Fitted:
         """Fit on rows that other fits may share."""
+        self.check(data.spec)
         if data.counts.n_rows == 0:
             raise TrainingError("There are no training rows")
         started = time.perf_counter()
@@ -79,6 +79,12 @@ class Learner(ABC, Generic[Fitted]):
         log.info("Fitted %s on %d rows in %.1f s", self, data.counts.n_rows, seconds)
         return replace(model, fit_seconds=seconds)
 
+    def check(self, spec: ModelSpec) -> None:
+        """Refuse columns that scoring would overwrite. Spark's names ignore case."""
+        clashes = [name for name in spec.columns if name.lower() in (*self.outputs, "is_scored")]
+        if clashes:
+            raise ValueError(f"{type(self).__name__} writes its own columns named {clashes}; rename those inputs")
+
     def parameters(self) -> dict[str, Any]:
         return asdict(self)
 

@@ -10,13 +10,15 @@ from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelearn.functions.sql import Sql, array, column, literal, quoted
 from tablelearn.models.learner import Learner, Model
+from tablelearn.models.newton import DENSE_INPUTS, GammaNewton
 from tablelearn.models.training_set import FEATURES, LABEL, TrainingError, TrainingSet
 from tablelearn.operators.encoding import Encoder
 from tablelearn.operators.profiling import describe_columns
@@ -26,8 +28,13 @@ log = logging.getLogger("tablelearn")
 
 _MIN_ROWS_PER_TASK = 20_000
 
-# Takes the examples and gives the intercept and the coefficients.
-Solver = Callable[[DataFrame], tuple[float, np.ndarray]]
+# Normal equations grow with the square of the inputs. Wider problems reach the same minimum by iteration.
+MAX_NORMAL_INPUTS = 1_024
+_MAX_RIDGE_PASSES = 10_000
+
+Link = Literal["identity", "log"]
+# The intercept and the coefficients.
+Solution = tuple[float, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -38,20 +45,18 @@ class LinearModel(Model):
     counts the negative training amounts that such a model could not use.
     """
 
+    outputs = ("prediction",)
+
     intercept: float
     numeric: Mapping[str, float]
     levels: Mapping[str, Mapping[str, float]]
-    link: Literal["identity", "log"] = "identity"
+    link: Link = "identity"
     n_negative_left_out: int = 0
 
     @property
     def inputs(self) -> list[str]:
         return [*self.levels, *self.numeric]
 
-    @property
-    def outputs(self) -> list[str]:
-        return ["prediction"]
-
     def terms(self) -> dict[str, float]:
         """The coefficients by name: ``intercept``, a numeric column, or ``<category>=<level>``."""
         indicators = {
@@ -87,22 +92,54 @@ class LinearModel(Model):
         return cls(**stored)
 
 
+@dataclass(frozen=True)
+class _Problem:
+    """The inputs that vary in the training rows. Numbers are centred, since MLlib works from raw moments."""
+
+    data: TrainingSet
+    encoder: Encoder
+    means: Mapping[str, float]
+
+    def vectors(self) -> DataFrame:
+        def encode(rows: DataFrame) -> DataFrame:
+            return self.encoder.with_linear_inputs(self._centred(rows), FEATURES).select(LABEL, FEATURES)
+
+        return self.data.examples("centred vectors", encode, _MIN_ROWS_PER_TASK)
+
+    def slots(self) -> DataFrame:
+        """The same inputs as arrays, with a last slot that is always 1."""
+        slots, values = zip(*self.encoder.linear_slots(), (literal(self.encoder.n_inputs), "1D"), strict=True)
+        columns = LABEL, f"{array(slots, 'int')} AS slots", f"{array(values, 'double')} AS values"
+        return self.data.examples("slots", lambda rows: self._centred(rows).selectExpr(*columns), _MIN_ROWS_PER_TASK)
+
+    def _centred(self, rows: DataFrame) -> DataFrame:
+        centred = {name: F.expr(f"{quoted(name)} - {literal(self.means[name])}") for name in self.encoder.numeric}
+        return rows.withColumns({**centred, LABEL: column(self.data.spec.label).cast("double")})
+
+
 @dataclass(frozen=True)
 class Ridge(Learner[LinearModel]):
     """Minimises the mean squared error plus ``penalty / sd(label) * sum((sd(input) * coefficient) ** 2)``.
 
-    The normal equations are gathered in one pass and solved exactly. A positive penalty is what makes
-    the solution unique when every level has an indicator.
+    A positive penalty is what makes the solution unique when every level has an indicator.
     """
 
+    outputs = LinearModel.outputs
+
     penalty: float = 0.01
 
     def _fit(self, data: TrainingSet) -> LinearModel:
         return _fit_linear(data, self._solve, "identity")
 
-    def _solve(self, examples: DataFrame) -> tuple[float, np.ndarray]:
+    def _solve(self, problem: _Problem) -> Solution:
         ridge = LinearRegression(featuresCol=FEATURES, labelCol=LABEL, regParam=self.penalty, solver="normal")
-        fitted = ridge.fit(examples)
+        if problem.encoder.n_inputs > MAX_NORMAL_INPUTS:
+            # This solver scales by sample standard deviations, where the other takes the population's.
+            penalty = self.penalty * math.sqrt(1 - 1 / problem.data.counts.n_rows)
+            ridge.setParams(solver="l-bfgs", regParam=penalty, maxIter=_MAX_RIDGE_PASSES, tol=1e-14)
+        fitted = ridge.fit(problem.vectors())
+        if fitted.summary.totalIterations >= _MAX_RIDGE_PASSES:
+            raise TrainingError(f"The ridge fit did not converge in {_MAX_RIDGE_PASSES} steps; raise the penalty")
         return fitted.intercept, fitted.coefficients.toArray()
 
 
@@ -110,9 +147,12 @@ class Ridge(Learner[LinearModel]):
 class Gamma(Learner[LinearModel]):
     """Minimises the mean of ``y / mu + ln(mu)`` plus ``penalty / 2 * sum(coefficient ** 2)``.
 
-    Only positive amounts are fitted and teach levels. Negative ones are counted and reported.
+    Only positive amounts are fitted and teach levels. Negative ones are counted and reported. A fit
+    that does not reach the minimum raises ``TrainingError``.
     """
 
+    outputs = LinearModel.outputs
+
     penalty: float = 0.01
     max_iterations: int = 100
     tolerance: float = 1e-6
@@ -126,15 +166,30 @@ class Gamma(Learner[LinearModel]):
         positive = data.once("positive", lambda: TrainingSet(data.rows.where(column(data.spec.label) > 0), data.spec))
         return replace(_fit_linear(positive, self._solve, "log"), n_negative_left_out=counts.n_negative)
 
-    def _solve(self, examples: DataFrame) -> tuple[float, np.ndarray]:
+    def _solve(self, problem: _Problem) -> Solution:
+        is_narrow = problem.encoder.n_inputs <= MAX_NORMAL_INPUTS
+        return (is_narrow and self._full_steps(problem.vectors())) or self._damped_steps(problem)
+
+    def _damped_steps(self, problem: _Problem) -> Solution:
+        data, encoder = problem.data, problem.encoder
+        # Numbers, the intercept and each category's commonest levels interact the most.
+        ranks = [*map(np.arange, map(len, encoder.levels.values())), np.full(len(encoder.numeric) + 1, -1)]
+        dense = np.argsort(np.concatenate(ranks), kind="stable")[:DENSE_INPUTS]
+        penalties = np.append(np.full(encoder.n_inputs, self.penalty), 0)
+        start = np.append(np.zeros(encoder.n_inputs), math.log(problem.means[data.spec.label]))
+        newton = GammaNewton(problem.slots(), data.counts.n_rows, penalties, dense)
+        found = newton.minimise(start, self.max_iterations, self.tolerance)
+        return float(found[-1]), found[:-1]
+
+    def _full_steps(self, examples: DataFrame) -> Solution | None:
         """Fit the rate 1/mu as a Poisson model of one event in an exposure of y, and flip the signs.
 
         The two objectives are the same. But the log link is canonical for the Poisson family, so
         MLlib takes true Newton steps there and needs a handful of passes, where its Gamma family
-        converges only linearly and can diverge on one very large amount.
+        converges only linearly and can diverge on one very large amount. Gives None if even these fail.
         """
         exposures = examples.select(FEATURES, F.lit(1.0).alias("_events"), F.log(LABEL).alias("_exposure"))
-        fitted = GeneralizedLinearRegression(
+        poisson = GeneralizedLinearRegression(
             featuresCol=FEATURES,
             labelCol="_events",
             offsetCol="_exposure",
@@ -143,24 +198,29 @@ class Gamma(Learner[LinearModel]):
             regParam=self.penalty,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(exposures)
-        if fitted.summary.numIterations >= self.max_iterations:
-            log.warning("The Gamma fit had not converged after %d iterations", self.max_iterations)
-        return -fitted.intercept, -fitted.coefficients.toArray()
+        )
+        try:
+            fitted = poisson.fit(exposures)
+        except (IllegalArgumentException, Py4JJavaError) as error:
+            log.warning("Undamped steps broke down, so the Gamma fit starts again: %.200s", error)
+            return None
+        has_converged = fitted.summary.numIterations < self.max_iterations and math.isfinite(fitted.intercept)
+        return (-fitted.intercept, -fitted.coefficients.toArray()) if has_converged else None
 
 
-def _fit_linear(data: TrainingSet, solve: Solver, link: Literal["identity", "log"]) -> LinearModel:
+def _fit_linear(data: TrainingSet, solve: Callable[[_Problem], Solution], link: Link) -> LinearModel:
     """Give ``solve`` a well-conditioned problem, and name the coefficients that it finds.
 
     Constant inputs get 0 without being fitted, since one would make MLlib's system singular and send
-    it to an inexact solver. Numbers are centred, since MLlib works from raw moments.
+    it to an inexact solver.
     """
     spec, encoder = data.spec, data.encoder
     summary = data.once("summary", lambda: _summarise(data))
     varies = {name: row.min_value < row.max_value for name, row in summary.items()}
     means = {name: row.mean_value for name, row in summary.items()}
+    has_nulls = {name: not data.rows.where(column(name).isNull()).isEmpty() for name in spec.optional}
     varying = Encoder(
-        {name: levels for name, levels in encoder.levels.items() if len(levels) > 1},
+        {name: levels for name, levels in encoder.levels.items() if len(levels) + has_nulls.get(name, 0) > 1},
         [name for name in spec.numeric if varies[name]],
     )
 
@@ -170,12 +230,7 @@ def _fit_linear(data: TrainingSet, solve: Solver, link: Literal["identity", "log
         mean = means[spec.label]
         return LinearModel(math.log(mean) if link == "log" else mean, numeric, levels, link)
 
-    def encode(rows: DataFrame) -> DataFrame:
-        centred = {name: F.expr(f"{quoted(name)} - {literal(means[name])}") for name in varying.numeric}
-        vector = array_to_vector(F.expr(varying.linear_inputs()))
-        return rows.withColumns(centred).select(column(spec.label).cast("double").alias(LABEL), vector.alias(FEATURES))
-
-    intercept, coefficients = solve(data.examples("centred", encode, _MIN_ROWS_PER_TASK))
+    intercept, coefficients = solve(_Problem(data, varying, means))
     if not np.isfinite([intercept, *coefficients]).all():
         raise TrainingError("The fit overflowed; look for extreme values in the training rows")
     in_order = iter(coefficients.tolist())

@@ -19,6 +19,8 @@ LABEL = "_label"
 
 # Keeps each partition that MLlib caches during a fit well under a gigabyte.
 MAX_ROWS_PER_TASK = 1_000_000
+# Tasks come in multiples of this many, once there are rows enough to keep them busy.
+_TASK_GROUP = 8
 
 Shared = TypeVar("Shared")
 
@@ -32,17 +34,24 @@ class ModelSpec:
     """The roles of a table's columns.
 
     ``key`` names a unique column. It is never a feature: it only fixes the order in which a fit sees
-    the rows, so that the same rows give the same model however they were stored.
+    the rows, so that the same rows give the same model however they were stored. ``n_tasks`` sets how many
+    tasks share the rows, which otherwise follows from their number alone. MLlib subsamples within each task,
+    so another count gives another model, as another seed would. The ``optional`` categories may be null in
+    training rows, where they then count like an unseen level; only linear models and networks allow that.
     """
 
     label: str
     numeric: Sequence[str] = ()
     categorical: Sequence[str] = ()
     key: str | None = None
+    n_tasks: int | None = None
+    optional: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not self.features or len(set(self.columns)) != len(self.columns):
             raise ValueError(f"A model needs features, and each column in one role only: {self.columns}")
+        if not set(self.optional) <= set(self.categorical):
+            raise ValueError(f"Only categories can be optional, not all of {list(self.optional)}")
 
     @property
     def features(self) -> list[str]:
@@ -98,14 +107,13 @@ class TrainingSet:
         """The labels and feature vectors that ``encode`` makes of the rows, shared under ``name``.
 
         Every pass of a fit pays for each partition, so rows are spread over no more tasks than they
-        keep busy, and evenly, whatever the input's layout. MLlib subsamples rows and pairs them with
+        keep busy, and evenly, on any input and cluster. MLlib subsamples rows and pairs them with
         their residuals by position. Sorting makes those positions repeatable between runs, and the
         checkpoint keeps them when an executor is lost in the middle of a fit.
         """
         n_rows = self.counts.n_rows
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks_per_core = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
-        n_tasks = max(1, min(n_rows // min_rows_per_task, cores * tasks_per_core))
+        n_groups = math.ceil(n_rows / (_TASK_GROUP * MAX_ROWS_PER_TASK))
+        n_tasks = self.spec.n_tasks or max(1, min(n_rows // min_rows_per_task, _TASK_GROUP * n_groups))
 
         def lay_out() -> DataFrame:
             key = [column(self.spec.key)] if self.spec.key else []
@@ -116,7 +124,8 @@ class TrainingSet:
 
     def _count_labels(self) -> LabelCounts:
         label = quoted(self.spec.label)
-        is_whole = is_complete(self.rows.schema, [self.spec.label, *self.spec.features], sentinels=())
+        required = [name for name in (self.spec.label, *self.spec.features) if name not in self.spec.optional]
+        is_whole = is_complete(self.rows.schema, required, sentinels=())
         kinds = ["true", f"{label} = 0", f"{label} = 1", f"{label} < 0", f"NOT {is_whole}"]
         [[*counts, n_incomplete]] = self.rows.selectExpr(*(f"count_if({kind})" for kind in kinds)).collect()
         if n_incomplete:

@@ -27,6 +27,8 @@ class TwoPartModel(Model):
     row in one projection, so they need no join.
     """
 
+    outputs = ("probability", "gate", "size", "prediction")
+
     gate: Classifier
     size: LinearModel
 
@@ -34,10 +36,6 @@ class TwoPartModel(Model):
     def inputs(self) -> list[str]:
         return list(dict.fromkeys([*self.gate.inputs, *self.size.inputs]))
 
-    @property
-    def outputs(self) -> list[str]:
-        return ["probability", "gate", "size", "prediction"]
-
     def transform(self, df: DataFrame) -> DataFrame:
         return (
             self.gate.transform(df)
@@ -64,6 +62,8 @@ class TwoPartModel(Model):
 class TwoPart(Learner[TwoPartModel]):
     """Fits, side by side, a ``gate`` on whether the amount is nonzero and a ``size`` model on the amount."""
 
+    outputs = TwoPartModel.outputs
+
     gate: Learner[Classifier] = Boosting()
     size: Gamma = Gamma()
 

@@ -3,30 +3,39 @@
 A category's levels are its values as verbatim text, numbered from 0 by falling count with ties in
 code point order. With k levels, any other value gets the number k and sets no indicator.
 
-An ``Encoder`` belongs to a model and holds its levels, up to a checked bound. ``index_categories``
-and ``one_hot_categories`` encode tables and take any number of levels. Both use plain expressions
-rather than MLlib stages, so they stay in generated code and accept empty text as a level.
+An ``Encoder`` belongs to a model and holds its levels, up to a checked bound. ``index_categories``,
+``one_hot_categories`` and ``sparse_features`` encode tables and take any number of levels. Levels are
+looked up by plain expressions, which stay in generated code and accept empty text as a level.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tablelearn.execution import checkpointed
 from tablelearn.functions.sql import Sql, all_of, array, literal, quoted
 from tablelearn.operators.ordering import running_totals
 from tablelearn.operators.reshaping import COLUMN_NAME, LEVEL_NAME, stack_levels
 
-# The most levels that an encoder holds over all its categories. MLlib's exact linear solvers take
-# 4,096 inputs, and its trees need a histogram bin for each level.
-MAX_LEVELS = 4_000
+# A model's levels travel with every task. A column that passes this bound is an identifier, not a category.
+MAX_LEVELS = 200_000
+
+# Levels that take no more room than this are ranked by one task per category, and broadcast.
+SMALL_INDEX_BYTES = 32 * 2**20
+
+# Spark searches a map from end to end, so a long list of levels is dealt into maps of about this size.
+_LEVELS_PER_MAP = 32
 
 Unseen = Literal["keep", "error"]
 
@@ -40,11 +49,22 @@ def level_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def level_index(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``level_counts`` with each ``level_index`` and its column's ``n_levels``, for any number of levels."""
-    counts = level_counts(df, names).withColumn("levels", F.lit(1))
-    ranked = running_totals(counts, ["levels"], [F.desc("n_rows"), F.col(LEVEL_NAME)], by=[COLUMN_NAME])
-    return ranked.selectExpr(
-        COLUMN_NAME, LEVEL_NAME, "n_rows", "int(levels_so_far - 1) AS level_index", f"int(levels_total) AS {_N_LEVELS}"
-    )
+    return _sized_index(df, names)[0]
+
+
+def _sized_index(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, bool]:
+    """``level_index``, and whether it was measured to be small."""
+    counts = checkpointed(level_counts(df, names))
+    [is_small] = counts.selectExpr(f"zeroifnull(sum(octet_length({LEVEL_NAME}) + 64)) <= {SMALL_INDEX_BYTES}").first()
+    order = [F.desc("n_rows"), F.col(LEVEL_NAME)]
+    if is_small:
+        category = Window.partitionBy(COLUMN_NAME)
+        numbers = F.row_number().over(category.orderBy(*order))
+        ranked = counts.withColumns({"levels_so_far": numbers, "levels_total": F.count("*").over(category)})
+    else:
+        ranked = checkpointed(running_totals(counts.withColumn("levels", F.lit(1)), ["levels"], order, [COLUMN_NAME]))
+    numbered = "int(levels_so_far - 1) AS level_index", f"int(levels_total) AS {_N_LEVELS}"
+    return ranked.selectExpr(COLUMN_NAME, LEVEL_NAME, "n_rows", *numbered), is_small
 
 
 def learn_levels(train: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
@@ -88,10 +108,29 @@ class Encoder:
             unseen = literal(len(self.levels[name]))
         return f"coalesce({_position(name, self.levels[name])}, {unseen})"
 
-    def linear_inputs(self) -> Sql:
-        """An array of every category's indicators, then the numbers."""
-        indicators = (_indicators(self.index(name), len(levels)) for name, levels in self.levels.items())
-        return f"concat({', '.join([*indicators, array(self._numbers(), 'double')])})"
+    @property
+    def n_inputs(self) -> int:
+        """The length of a linear input: an indicator for every level, then the numbers."""
+        return sum(map(len, self.levels.values())) + len(self.numeric)
+
+    def with_linear_inputs(self, df: DataFrame, output: str) -> DataFrame:
+        """Add the linear input as an MLlib vector, which is sparse wherever that is smaller."""
+        indices, indicators = ([f"_{kind}_{n}" for n in range(len(self.levels))] for kind in ("index", "indicators"))
+        numbers = {f"_number_{n}": F.expr(number) for n, number in enumerate(self._numbers())}
+        # Each index declares its size, so the one-hot stage needs no pass. It drops the last value, the unseen one.
+        declared = (
+            F.expr(self.index(name)).alias(index, metadata={"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}})
+            for index, (name, known) in zip(indices, self.levels.items(), strict=True)
+        )
+        encoded = df.select("*", *declared).withColumns(numbers)
+        if indices:
+            encoded = OneHotEncoder(inputCols=indices, outputCols=indicators).fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=[*indicators, *numbers], outputCol=output, handleInvalid="keep")
+        return assembler.transform(encoded).drop(*indices, *indicators, *numbers)
+
+    def linear_slots(self) -> list[tuple[Sql, Sql]]:
+        """The slot and value that each category and number has in the linear input."""
+        return _slots({self.index(name): len(known) for name, known in self.levels.items()}, self._numbers())
 
     def tree_inputs(self) -> Sql:
         """An array of every category's level number, then the numbers."""
@@ -105,9 +144,11 @@ def index_categories(df: DataFrame, train: DataFrame, names: Sequence[str], inli
     """Add ``<name>_index`` for categories of any width, numbered by their levels in ``train``.
 
     The ``inline`` most frequent levels of a category are looked up in place, which settles narrow
-    categories, and the hot keys of wide ones, without a shuffle. The remaining levels are joined.
+    categories, and the hot keys of wide ones, without a shuffle. The remaining levels are broadcast if
+    they are measured to be small. Otherwise they are joined as a stored table, which lets Spark split the
+    rows of a level that is rare in ``train`` but frequent in ``df``.
     """
-    index = level_index(train, names)
+    index, is_small = _sized_index(train, names)
     is_inline = F.col("level_index") < inline
     frequent = sorted(index.where(is_inline).collect(), key=lambda row: row.level_index)
     scatter = f"string(xxhash64({', '.join(map(quoted, df.columns))}))"
@@ -122,9 +163,9 @@ def index_categories(df: DataFrame, train: DataFrame, names: Sequence[str], inli
             rare = index.where((F.col(COLUMN_NAME) == name) & ~is_inline)
             # Rows that need no match get scattered keys that cannot have one.
             key = f"coalesce(if({position} IS NULL, concat('=', string({quoted(name)})), NULL), {scatter})"
-            joined = joined.withColumn("_key", F.expr(key)).join(
-                rare.selectExpr(f"concat('=', {LEVEL_NAME}) AS _key", f"level_index AS {found}"), "_key", "left"
-            )
+            rare = rare.selectExpr(f"concat('=', {LEVEL_NAME}) AS _key", f"level_index AS {found}")
+            keyed = joined.withColumn("_key", F.expr(key))
+            joined = keyed.join(F.broadcast(rare) if is_small else rare, "_key", "left")
             position = f"{position}, {found}"
         number = F.expr(f"coalesce({position}, {n_levels})")
         indices.append(number.alias(f"{name}_index", metadata={_N_LEVELS: n_levels}))
@@ -143,6 +184,21 @@ def one_hot_categories(indexed: DataFrame, names: Sequence[str], drop_last: bool
     return indexed.select("*", *(F.expr(indicators(f"{name}_index")).alias(f"{name}_ohe") for name in names))
 
 
+def sparse_features(indexed: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """Add the nonzero entries of each row's linear input to the result of ``index_categories``.
+
+    They are ``n_slots``, the ascending ``slots`` and their ``slot_values``: the three parts of a sparse vector.
+    """
+    indices = [f"{name}_index" for name in categorical]
+    sizes = {quoted(index): indexed.schema[index].metadata[_N_LEVELS] for index in indices}
+    slots = _slots(sizes, [f"double({quoted(name)})" for name in numeric])
+    entries = ", ".join(f"({slot} AS slot, {value} AS value)" for slot, value in slots)
+    nonzero = indexed.withColumn("_entries", F.expr(f"filter(array({entries}), entry -> entry.value != 0)"))
+    n_slots = sum(sizes.values()) + len(numeric)
+    parts = f"{n_slots} AS n_slots", "_entries.slot AS slots", "_entries.value AS slot_values"
+    return nonzero.selectExpr("*", *parts).drop("_entries")
+
+
 def assemble_features(df: DataFrame, names: Sequence[str], output: str = "features") -> DataFrame:
     """Add one array of doubles that strings together numbers and arrays in order. A null fails the job."""
     parts = []
@@ -154,6 +210,16 @@ def assemble_features(df: DataFrame, names: Sequence[str], output: str = "featur
     return df.withColumn(output, F.expr(f"if({is_whole}, {features}, raise_error('A feature is null'))"))
 
 
+def _slots(sizes: Mapping[Sql, int], numbers: Sequence[Sql]) -> list[tuple[Sql, Sql]]:
+    """A slot and value for each level index, given with its number of levels, and each number. Unseen gives 0."""
+    *starts, end = accumulate(sizes.values(), initial=0)
+    indicators = (
+        (f"{start} + {index}", f"double({index} < {size})")
+        for start, (index, size) in zip(starts, sizes.items(), strict=True)
+    )
+    return [*indicators, *((literal(slot), number) for slot, number in enumerate(numbers, start=end))]
+
+
 def _indicators(index: Sql, width: int) -> Sql:
     """An array of ``width`` zeros, with a one at ``index`` if that lies within it."""
     # Each such array is a stretch of this constant, so the work is one lookup and one copy.
@@ -163,5 +229,10 @@ def _indicators(index: Sql, width: int) -> Sql:
 
 def _position(name: str, levels: Sequence[str]) -> Sql:
     """Where the cell's text stands among ``levels``, or null."""
-    entries = ", ".join(f"{literal(level)}, {position}" for position, level in enumerate(levels))
-    return f"try_element_at(CAST(map({entries}) AS map<string, int>), string({quoted(name)}))"
+    text, n_maps = f"string({quoted(name)})", max(1, math.ceil(len(levels) / _LEVELS_PER_MAP))
+    entries: list[list[Sql]] = [[] for _ in range(n_maps)]
+    for position, level in enumerate(levels):
+        entries[zlib.crc32(level.encode()) % n_maps].append(f"{literal(level)}, {position}")
+    maps = [f"CAST(map({', '.join(own)}) AS map<string, int>)" for own in entries]
+    chosen = maps[0] if n_maps == 1 else f"get(array({', '.join(maps)}), int(crc32(binary({text})) % {n_maps}))"
+    return f"try_element_at({chosen}, {text})"

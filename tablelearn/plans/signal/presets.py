@@ -2,7 +2,7 @@
 
 from tablelearn.models import Boosting, Forest, Network
 
-FOREST = Forest(max_depth=10, max_bins=20, n_trees=100, feature_subset="all", subsample=0.9)
+FOREST = Forest(max_depth=10, max_bins=20, n_trees=100, feature_subset="all", subsample=0.9, group_rows=True)
 BOOSTING = Boosting(max_depth=5, max_bins=32, n_trees=30, subsample=0.9, step_size=0.1)
 NETWORK = Network(hidden_layers=(20, 10), max_iterations=100)
 

@@ -1,9 +1,10 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.models import Gamma, LinearModel, ModelSpec, Ridge, TrainingError
+from tablelearn.models import Gamma, LinearModel, ModelSpec, Ridge, TrainingError, linear
 from tests import brute_force
 from tests.support import values
 
@@ -32,10 +33,11 @@ def test_a_constant_amount_leaves_only_the_intercept(train):
     [
         "if(id % 100 = 0, -5, amount)",
         "if(id = 1, 1e9, amount)",
+        "if(id = 1, 1e15, amount)",
         "if(id % 50 = 0, 1e-9, amount)",
         "if(id < 3, id + 1, 0)",
     ],
-    ids=["negative amounts", "one huge amount", "tiny amounts", "fewer rows than inputs"],
+    ids=["negative amounts", "one huge amount", "one absurd amount", "tiny amounts", "fewer rows than inputs"],
 )
 def test_gamma_finds_the_minimum_over_positive_amounts(train, amount):
     rows = train.withColumn("amount", F.expr(amount).cast("double"))
@@ -58,3 +60,32 @@ def test_an_unseen_level_adds_nothing_and_a_size_stays_positive(table, folder):
     known, unseen, extreme = values(scored, "prediction")
     assert (known, unseen) == pytest.approx((math.exp(3.5), math.exp(3)))
     assert extreme > 0
+
+
+@pytest.mark.parametrize("learner, solve", [(Ridge(), brute_force.ridge), (Gamma(), brute_force.gamma)], ids=str)
+def test_the_solvers_for_wide_inputs_reach_the_same_minimum(train, monkeypatch, learner, solve):
+    monkeypatch.setattr(linear, "MAX_NORMAL_INPUTS", 0)
+    monkeypatch.setattr(linear, "DENSE_INPUTS", 6)
+    rows = train.where("amount > 0").withColumn("only", F.expr("if(id % 3 = 0, NULL, only)"))
+    spec = ModelSpec(SPEC.label, SPEC.numeric, SPEC.categorical, optional=["only"])
+    expected = solve(brute_force.design(rows.toPandas(), SPEC.numeric, SPEC.categorical), rows.toPandas().amount, 0.01)
+    assert learner.fit(rows, spec).terms() == pytest.approx(expected.to_dict(), rel=1e-5, abs=1e-6)
+
+
+def test_five_thousand_levels_each_get_the_coefficient_at_which_their_gradient_vanishes(spark):
+    rows = spark.range(12_000).selectExpr("string(id % 5000) AS z", "sin(id) AS x", "exp(sin(id) + cos(id * id)) AS y")
+    for learner in (Ridge(), Gamma()):
+        model = learner.fit(rows, ModelSpec("y", ["x"], ["z"]))
+        scored = model.transform(rows).toPandas()
+        weights, shares = scored.groupby("z").z.first().map(model.levels["z"]), scored.groupby("z").size() / len(scored)
+        if isinstance(learner, Ridge):
+            slopes, penalties = scored.prediction - scored.y, 0.01 / scored.y.std(ddof=0) * shares * (1 - shares)
+        else:
+            slopes, penalties = 1 - scored.y / scored.prediction, 0.01
+        assert len(weights) == 5_000 and abs(slopes.mean()) < 1e-7
+        assert np.abs(slopes.groupby(scored.z).sum() / len(scored) + penalties * weights).max() < 1e-9
+
+
+def test_a_gamma_fit_that_does_not_converge_is_an_error(train):
+    with pytest.raises(TrainingError, match="did not converge"):
+        Gamma(max_iterations=1).fit(train, SPEC)

@@ -1,12 +1,15 @@
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.functions.draws import SeededDraws
-from tablelearn.models import SQUARED_ERROR, Boosting, ModelSpec, Ridge, TrainingError, grid_search
+from tablelearn.models import Boosting, Forest, Gamma, ModelSpec, Network, Ridge, TrainingError
 from tablelearn.models.comparison import hard_quality
-from tablelearn.models.tuning import Search, expand_grid, stored_search
+from tablelearn.models.tuning import SQUARED_ERROR, Search, expand_grid, grid_search
 from tablelearn.operators.sampling import assign_folds
 from tablelearn.plans.claims.dataset import GATE_SPEC
-from tablelearn.plans.claims.presets import GATE, GATE_GRID
+from tablelearn.plans.claims.presets import GATE, GATE_GRID, LINEAR, SIZE
 from tablelearn.plans.signal.dataset import SPEC as SIGNAL_SPEC
 from tablelearn.plans.signal.presets import GRIDS, LEARNERS
 
@@ -17,7 +20,7 @@ DRAWS = SeededDraws("id")
 @pytest.mark.parametrize(
     "base, grid, spec, n_candidates, n_fits",
     [
-        (LEARNERS["forest"], GRIDS["forest"], SIGNAL_SPEC, 243, 81),
+        (LEARNERS["forest"], GRIDS["forest"], SIGNAL_SPEC, 243, 243),
         (LEARNERS["boosting"], GRIDS["boosting"], SIGNAL_SPEC, 81, 27),
         (LEARNERS["network"], GRIDS["network"], SIGNAL_SPEC, 16, 16),
         (GATE, GATE_GRID, GATE_SPEC, 81, 18),
@@ -46,8 +49,24 @@ def test_a_bad_grid_is_refused_before_the_rows_are_touched(grid):
         grid_search(None, SPEC, Boosting(), grid, DRAWS)
 
 
-def test_a_search_scores_like_separate_fits_on_each_fold(train):
-    search = grid_search(train, SPEC, Boosting(), {"max_depth": [0, 2], "n_trees": [1, 3]}, DRAWS, n_folds=2)
+def test_the_standard_models_and_grids_keep_their_settings():
+    assert (LINEAR, SIZE, GATE) == (Ridge(0.01), Gamma(0.01, 100), Boosting(5, None, 20, "all", 1.0, step_size=0.1))
+    assert LEARNERS == {
+        "forest": Forest(10, 20, 100, "all", 0.9, group_rows=True),
+        "boosting": Boosting(5, 32, 30, "all", 0.9, step_size=0.1),
+        "network": Network((20, 10), "l-bfgs", max_iterations=100),
+    }
+    depths, bins, subsets, shares = (1, 5, 10), (10, 20, 32), ("all", "sqrt", "log2"), (0.1, 0.5, 0.9)
+    layers = (20, 10), (50, 20, 10), (50, 20), (80, 40, 20)
+    assert list(GRIDS["forest"].values()) == [depths, bins, (20, 50, 100), subsets, shares]
+    assert list(GRIDS["boosting"].values()) == [depths, bins, (10, 20, 30), shares]
+    assert list(GRIDS["network"].values()) == [layers, ("l-bfgs", "gd"), (0.03, 0.05, 0.1)]
+    assert list(GATE_GRID.values()) == [depths, (10, 20, 30), subsets, (0.4, 0.7, 1.0)]
+
+
+@pytest.mark.parametrize("base", [Boosting(subsample=0.8), Forest(subsample=0.8, group_rows=True)], ids=type)
+def test_a_search_scores_like_separate_fits_on_each_fold(train, base):
+    search = grid_search(train, SPEC, base, {"max_depth": [0, 2], "n_trees": [1, 3]}, DRAWS, n_folds=2)
     folded = assign_folds(train, 2, DRAWS)
     for candidate, scores in zip(search.candidates, search.fold_scores, strict=True):
         model = candidate.fit(folded.where("fold = 0"), SPEC)
@@ -67,11 +86,34 @@ def test_an_empty_fold_gives_a_clear_error(train):
         grid_search(train.where("id < 2"), SPEC, Ridge(), {"penalty": [1]}, DRAWS, SQUARED_ERROR)
 
 
-def test_a_stored_search_is_reused_for_the_same_candidates_only(train, folder):
-    def search(rows, penalties):
-        return stored_search(folder, rows, SPEC, Ridge(), {"penalty": penalties}, DRAWS, SQUARED_ERROR)
+def test_a_stored_search_repeats_only_the_fits_that_are_unfinished_or_outdated(train, folder, monkeypatch):
+    fits, fit_on = [], Ridge.fit_on
+
+    def n_fits(rows=train, penalties=(0.1, 50), draws=DRAWS, spec=SPEC, stop_after=None):
+        def counted(learner, data):
+            if len(fits) == stop_after:
+                raise InterruptedError
+            fits.append(learner)
+            return fit_on(learner, data)
+
+        fits.clear()
+        monkeypatch.setattr(Ridge, "fit_on", counted)
+        search = grid_search(rows, spec, Ridge(), {"penalty": penalties}, draws, SQUARED_ERROR, 2, 1, folder)
+        return len(fits), search
+
+    with pytest.raises(InterruptedError):
+        n_fits(stop_after=3)
+    n_resumed, search = n_fits()
+    assert n_resumed == 1 and n_fits(train.repartition(3)) == (0, search)
+    assert n_fits(penalties=(0.1, 60))[0] == 2
+    assert n_fits(train.withColumn("noise", F.expr("if(id = 7, 0, noise)")), penalties=[0.1])[0] == 2
+    assert n_fits(draws=SeededDraws("id", seed=1), penalties=[0.1])[0] == 2
+    assert n_fits(spec=replace(SPEC, numeric=["strong"]), penalties=[0.1])[0] == 2
+
+
+def test_a_feature_may_be_named_fold(train):
+    def scores(rows, name):
+        spec = replace(SPEC, numeric=[name])
+        return grid_search(rows, spec, Ridge(), {"penalty": [1]}, DRAWS, SQUARED_ERROR, n_folds=2).mean_scores
 
-    first = search(train, [0.1, 50])
-    assert search(train.where("false"), [0.1, 50]) == first
-    with pytest.raises(TrainingError):
-        search(train.where("false"), [0.1, 60])
+    assert scores(train.withColumnRenamed("strong", "fold"), "fold") == scores(train, "strong")

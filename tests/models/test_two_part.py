@@ -32,3 +32,9 @@ def test_half_a_model_does_not_load(model, folder):
     model.size.save(folder / "size")
     with pytest.raises(FileNotFoundError):
         TwoPartModel.load(folder)
+
+
+@pytest.mark.parametrize("name", ["probability", "Prediction", "gate", "size"])
+def test_an_input_that_scoring_would_overwrite_is_refused(train, name):
+    with pytest.raises(ValueError, match=f"own columns named \\['{name}'\\]"):
+        TwoPart().fit(train.withColumnRenamed("strong", name), ModelSpec("amount", numeric=[name]))

@@ -5,7 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from tablelearn.operators import encoding
 from tablelearn.operators.encoding import Encoder, assemble_features, index_categories, learn_levels, one_hot_categories
 from tests.support import assert_rows, rows_by, values
 
@@ -32,7 +34,8 @@ def test_indicators_without_the_last_level_match_mllib(train):
 
 def test_an_unseen_level_gets_the_next_number_and_no_indicator(table, train):
     encoder = Encoder.fit(train, ["z"], ["one"])
-    rows = table("z string, one int", [("c", 5), ("q", 6)]).selectExpr(encoder.tree_inputs(), encoder.linear_inputs())
+    encoded = encoder.with_linear_inputs(table("z string, one int", [("c", 5), ("q", 6)]), "vector")
+    rows = encoded.select(F.expr(encoder.tree_inputs()), vector_to_array("vector"))
     assert rows.collect() == [([2, 5], [0, 0, 1, 5]), ([3, 6], [0, 0, 0, 6])]
 
 
@@ -46,7 +49,15 @@ def test_a_model_refuses_more_levels_than_it_can_hold(spark):
         learn_levels(spark.range(100).selectExpr("id", "id % 2 AS narrow"), ["narrow", "id"], max_levels=20)
 
 
-def test_wide_categories_with_a_hot_level_are_indexed_exactly(spark):
+def test_the_inputs_of_a_wide_category_are_sparse(spark):
+    rows = spark.range(5_000).selectExpr("lpad(id, 4, '0') AS z", "id + 1 AS x")
+    for row in Encoder.fit(rows, ["z"], ["x"]).with_linear_inputs(rows, "vector").collect():
+        assert (row.vector.size, list(row.vector.indices)) == (5_001, [int(row.z), 5_000])
+
+
+@pytest.mark.parametrize("small_index_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_wide_categories_with_a_hot_level_are_indexed_exactly(spark, monkeypatch, small_index_bytes):
+    monkeypatch.setattr(encoding, "SMALL_INDEX_BYTES", small_index_bytes)
     df = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 5000)) AS a", "nullif(id % 40, 0) AS b")
     indexed = rows_by(index_categories(df, df.where("id < 4000"), ["a", "b"], inline=4), "id")
     assert len(indexed) == 9_000
