@@ -5,12 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tablelearn.plans.claims import costs as claim_costs
 from tablelearn.plans.claims import features as claim_features
 from tablelearn.plans.claims import ingest as claim_ingest
+from tablelearn.plans.claims import portfolio as claim_portfolio
 from tablelearn.plans.claims import prepare as claim_prepare
 from tablelearn.plans.claims import profile as claim_profile
 from tablelearn.plans.claims import study as claim_study
@@ -34,6 +36,7 @@ _JOB_MODULES = (
     claim_prepare,
     claim_features,
     claim_costs,
+    claim_portfolio,
     signal_study,
     signal_prepare,
     signal_classify,
@@ -51,17 +54,20 @@ _INPUTS = {"data_dir": "folder that holds the Parquet tables", "input_dir": "fol
 _OPTIONS = {
     "output_dir": (str, "where the job keeps tables, models and reports; name it again to resume"),
     "seed": (int, "seed of the random draws"),
+    "tokenizer_dir": (str, "folder of tokenizer files; by default the environment's TOKENIZER_DIR"),
     "n_rows": (int, "rows per split"),
+    "weights": (json.loads, 'each split\'s weight as JSON, such as {"train": 4, "test": 1}'),
+    "fits_at_once": (int, "how many fits of a search run side by side, each with its own cached rows"),
     "grid": (json.loads, 'values to try as JSON, such as {"max_depth": [3, 5]}'),
     "grids": (json.loads, 'a grid per family to tune as JSON, such as {"forest": {"max_depth": [3, 5]}}'),
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by name: the public functions that take a session and an input folder."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -70,10 +76,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablelearn", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -86,13 +92,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, save_to = arguments.pop("job"), arguments.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablelearn").setLevel(logging.INFO)
 
-    result = jobs()[name](build_session(name), **arguments)
+    result = jobs(modules)[name](build_session(name), **arguments)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.cells import is_binary, is_finite
-from tablelearn.functions.sql import Sql, column, quoted
-from tablelearn.operators.ordering import rank_report
+from tablelearn.functions.sql import Sql, array, column, quoted
+from tablelearn.operators.ordering import rank_report, running_totals
 from tablelearn.operators.reshaping import aggregate_each
 
 # Mean scores that agree to this many decimals tie, so summation order cannot pick a winner.
@@ -107,3 +107,33 @@ def regression_errors(
 ) -> DataFrame:
     """Each model's totals and its mean squared and mean absolute error."""
     return with_mean_errors(error_sums(scored, actual, predictions, by))
+
+
+def gini_index(scored: DataFrame, actual: str, predictions: Mapping[str, Sql]) -> DataFrame:
+    """How well each ``model`` orders the rows from cheap to costly, with equal predictions sharing their rank.
+
+    ``normalized_gini`` divides ``gini`` by that of a perfect order. Both are null unless the amounts add up to
+    more than 0. Ties collapse before the shuffle, and the ranks are running totals over range slices.
+    """
+    values = array([*predictions.values(), quoted(actual)], "double")
+    ties = (
+        scored.selectExpr(f"double({quoted(actual)}) AS amount", f"posexplode({values}) AS (ordering, value)")
+        .groupBy("ordering", "value")
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    )
+
+    def total(value: Sql, ordering: int) -> Sql:
+        return f"sum(if(ordering = {ordering}, {value}, NULL))"
+
+    # Twice the mean rank of a run of ties, less the number of all rows and 1.
+    lead, perfect = "amount * (2 * n_so_far - n - n_total)", len(predictions)
+    n_rows, cost = total("n", perfect), total("amount", perfect)
+    figures = {
+        model: {
+            "n_rows": f"coalesce({n_rows}, 0)",
+            "gini": f"if({cost} > 0, {total(lead, number)} / ({n_rows} * {cost}), NULL)",
+            "normalized_gini": f"if({cost} > 0, try_divide({total(lead, number)}, {total(lead, perfect)}), NULL)",
+        }
+        for number, model in enumerate(predictions)
+    }
+    return aggregate_each(running_totals(ties, ["n"], [F.col("value")], by=["ordering"]), figures, name="model")

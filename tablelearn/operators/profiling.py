@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tablelearn.execution import in_fewer_tasks
-from tablelearn.functions.cells import SENTINELS, holds_floats, holds_text, is_missing, is_usable
+from tablelearn.functions.cells import SENTINELS, holds_floats, holds_text, is_binary, is_missing, is_usable
 from tablelearn.functions.sql import Sql, array, column, is_in, literal, quoted
 from tablelearn.operators.cleaning import require_columns, select_numeric
 from tablelearn.operators.reshaping import COLUMN_NAME, aggregate_each, aggregate_stacked, stack_numbers
@@ -15,6 +15,14 @@ from tablelearn.operators.reshaping import COLUMN_NAME, aggregate_each, aggregat
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_SUMMARY = {
+    "n_values": "count(value)",
+    "mean_value": "avg(value)",
+    "stddev_value": "stddev_samp(value)",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+}
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column: its position, name and type, and the table's row and column counts."""
@@ -75,16 +83,17 @@ def describe_columns(df: DataFrame, names: Sequence[str] | None = None, by: Sequ
     """Count, mean, sample standard deviation and extremes of each numeric column's finite values."""
     if names is None:
         names = [name for name in select_numeric(df).columns if name not in by]
-    return aggregate_stacked(
-        stack_numbers(df, names, by),
-        names,
-        by,
-        n_values="count(value)",
-        mean_value="avg(value)",
-        stddev_value="stddev_samp(value)",
-        min_value="min(value)",
-        max_value="max(value)",
-    )
+    return aggregate_stacked(stack_numbers(df, names, by), names, by, **_SUMMARY)
+
+
+def describe_by_class(df: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """``describe_columns`` for each class of a 0/1 label, even an absent one, with the class's ``n_rows``."""
+    classes = df.where(is_binary(quoted(label))).withColumn(label, (column(label) == 1).cast("double"))
+    stand_ins = df.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").cast("double").alias(label))
+    rows = classes.withColumn("_is_row", F.lit(True)).unionByName(stand_ins, allowMissingColumns=True)
+    stacked = stack_numbers(rows, names, [label], _is_row="_is_row")
+    report = aggregate_stacked(stacked, names, [label], n_rows="count(_is_row)", **_SUMMARY)
+    return report.select(COLUMN_NAME, column(label), "n_rows", *_SUMMARY)
 
 
 def approx_level_counts(df: DataFrame) -> DataFrame:

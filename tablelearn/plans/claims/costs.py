@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelearn.execution import in_parallel
 from tablelearn.models import SQUARED_ERROR, LinearModel, ModelSpec, TrainingSet, TwoPartModel, grid_search, score
 from tablelearn.models.comparison import feature_importance, tune_then_refit
-from tablelearn.models.tuning import Grid, expand_grid
+from tablelearn.models.tuning import FITS_AT_ONCE, Grid, expand_grid
 from tablelearn.operators.cleaning import rename_columns
 from tablelearn.operators.metrics import confusion_report, regression_errors
 from tablelearn.operators.sampling import Splits
@@ -117,12 +117,17 @@ def claims_gate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_tune_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = GATE_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = GATE_GRID,
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> DataFrame:
     """Choose the claim classifier's settings by three-fold cross-validation, and test the winner."""
     expand_grid(GATE, grid)
     folder = job_folder(spark, output_dir, "claims_tune_gate")
-    tuned = tune_then_refit(folder, claim_splits(spark, data_dir), GATE_SPEC, GATE, grid, DRAWS)
+    splits = claim_splits(spark, data_dir)
+    tuned = tune_then_refit(folder, splits, GATE_SPEC, GATE, grid, DRAWS, fits_at_once=fits_at_once)
     return small_table(
         spark,
         tuned.rows(),
@@ -197,7 +202,8 @@ def claims_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
     feed = claim_feed(spark, data_dir).select(KEY, *FEED_VERSION, *model.inputs)
     table = KeyedTable(folder / "predictions", predict(feed).schema, [KEY], FEED_VERSION)
-    table.upsert(predict(current_versions(feed, [KEY], FEED_VERSION).join(table.read(), [KEY, "delivery_id"], "anti")))
+    unscored = current_versions(feed, [KEY], FEED_VERSION).join(table.versions(), [KEY, "delivery_id"], "anti")
+    table.upsert(predict(unscored))
     return table.read().drop("changed_at")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 from tablelearn.execution import checkpointed
 from tablelearn.functions.draws import PortableDraws
 from tablelearn.models import ModelSpec
+from tablelearn.operators.cleaning import nullify_sentinels
 from tablelearn.operators.preparation import Preparation
 from tablelearn.operators.sampling import SPLIT, TRAIN, Splits
 from tablelearn.sources.csv_files import CsvLayout
@@ -36,12 +37,14 @@ KEY = "row_id"
 IDENTIFIERS = (KEY, "household_id", "vehicle")
 AMOUNT = "claim_amount"
 LABEL = "claim"
+YEAR = "calendar_year"
 
 # A feed holds many versions of a record; the greatest of these is its current one.
 FEED_VERSION = ("changed_at", "delivery_id")
 
 # The 17 features. The other categories are too sparse or too wide, and var8 is studied but not modelled.
 CATEGORIES = ("model_year", "calendar_year", "cat3", "cat8", "cat9", "cat10")
+VEHICLE_CODES = ("blind_make", "blind_model", "blind_submodel")
 MEASURES = (*_numbered("var", 7), *_numbered("nvvar", 4))
 ALL_MEASURES = (*_numbered("var", 8), *_numbered("nvvar", 4))
 
@@ -51,6 +54,7 @@ DRAWS = PortableDraws(KEY)
 
 COST_SPEC = ModelSpec(AMOUNT, MEASURES, CATEGORIES, KEY)
 GATE_SPEC = ModelSpec(LABEL, MEASURES, CATEGORIES, KEY)
+WIDE_COST_SPEC = ModelSpec(AMOUNT, MEASURES, (*CATEGORIES, *VEHICLE_CODES), KEY, optional=VEHICLE_CODES)
 
 
 def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +70,11 @@ def clean_claims(spark: SparkSession, data_dir: str, *also_keep: str) -> DataFra
     return PREPARATION.clean(raw_claims(spark, data_dir), keep=[KEY, *also_keep])
 
 
+def coded_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean records with their vehicle codes too, of which missing ones are null."""
+    return nullify_sentinels(clean_claims(spark, data_dir, *VEHICLE_CODES))
+
+
 def prepared_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records with the zero amounts undersampled, each with its ``split``."""
     return PREPARATION.rebalance_and_split(clean_claims(spark, data_dir), DRAWS)

@@ -66,16 +66,16 @@ _IS_GAP = {
 }
 
 
-def _levels(rows: str) -> str:
+def _levels(rows: str, names: Iterable[str] = CATEGORIES) -> str:
     """Definitions of the numbered ``levels`` of ``rows``, and of one row that lists them per category."""
-    counts = f"SELECT '$' AS column_name, $ AS level_name, count(*) AS n_rows FROM {rows} GROUP BY $"
+    counts = f"SELECT '$' AS column_name, $ AS level_name, count(*) AS n_rows FROM {rows} WHERE $ <> '?' GROUP BY $"
     in_order = "coalesce(list(level_name ORDER BY level_index) FILTER (column_name = '$'), []) AS $_levels"
     return f"""
     levels AS (
         SELECT *, (rank() OVER (PARTITION BY column_name ORDER BY n_rows DESC, level_name) - 1)::INT AS level_index
-        FROM ({union(counts, CATEGORIES)})
+        FROM ({union(counts, names)})
     ),
-    known AS (SELECT {each(in_order, CATEGORIES)} FROM levels)
+    known AS (SELECT {each(in_order, names)} FROM levels)
     """
 
 
@@ -272,3 +272,42 @@ counts AS (
 )
 SELECT * FROM counts ANTI JOIN known USING (model, column_name, level_name)
 """
+
+_CODED = [*CATEGORIES, "blind_make", "blind_model", "blind_submodel"]
+SPARSE_FEATURES = f"""
+WITH {_STAGES}, {_levels("(SELECT * FROM clean WHERE is_training)", _CODED)},
+slots AS (
+    SELECT *, (rank() OVER (ORDER BY list_position({_CODED + MEASURES}, column_name), level_index) - 1)::INT AS slot
+    FROM (FROM levels UNION ALL BY NAME SELECT unnest({MEASURES}) AS column_name, '' AS level_name)
+),
+cells(row_id, column_name, level_name, value) AS (
+    {union("SELECT row_id, '$', $, 1 FROM clean", _CODED)}
+    UNION ALL {union("SELECT row_id, '$', '', $ FROM clean WHERE $ <> 0", MEASURES)}
+),
+vectors AS (
+    SELECT row_id, list(slot ORDER BY slot) AS slots, list(value ORDER BY slot) AS slot_values
+    FROM cells JOIN slots USING (column_name, level_name) GROUP BY row_id
+)
+SELECT row_id, is_training, (SELECT count(*)::INT FROM slots) AS n_slots, coalesce(vectors.slots, []) AS slots,
+    coalesce(slot_values, []) AS slot_values
+FROM clean LEFT JOIN vectors USING (row_id)
+"""
+
+FILE_AUDIT = f"""
+WITH {CSV_FIELDS},
+lines AS (
+    SELECT file_name, line_id, CASE WHEN trim(raw_line, ' ') <> '' THEN texts END AS texts
+    FROM claim_lines JOIN fields USING (line_id)
+),
+headers AS (
+    SELECT file_name, coalesce([coalesce(name, '') FOR name IN arg_min(texts, line_id)], []) AS column_names,
+        min(line_id) FILTER (texts IS NOT NULL) AS header_id
+    FROM lines GROUP BY file_name
+)
+SELECT file_name, column_names, count(*) OVER (PARTITION BY column_names) AS n_same_header, count(*) AS n_lines,
+    count(*) FILTER (texts IS NULL) AS n_blank,
+    count(*) FILTER (len(texts) = len(column_names) AND line_id > header_id) AS n_fitting,
+    count(*) FILTER (len(texts) < len(column_names)) AS n_short,
+    count(*) FILTER (len(texts) > len(column_names)) AS n_long
+FROM lines JOIN headers USING (file_name) GROUP BY file_name, column_names
+"""

@@ -4,9 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.cleaning import nullify_sentinels
-from tablelearn.operators.encoding import assemble_features, index_categories, level_index, one_hot_categories
+from tablelearn.operators.encoding import (
+    assemble_features,
+    index_categories,
+    level_index,
+    one_hot_categories,
+    sparse_features,
+)
 from tablelearn.operators.reshaping import COLUMN_NAME, LEVEL_NAME, stack_levels
-from tablelearn.plans.claims.dataset import AMOUNT, CATEGORIES, KEY, MEASURES, claim_feed, clean_claims, mark_training
+from tablelearn.plans.claims.dataset import (
+    AMOUNT,
+    CATEGORIES,
+    KEY,
+    MEASURES,
+    WIDE_COST_SPEC,
+    claim_feed,
+    clean_claims,
+    coded_claims,
+    mark_training,
+)
 
 
 def claims_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +42,17 @@ def claims_linear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(one_hot_categories(_indexed_by_training(spark, data_dir), CATEGORIES), "ohe")
 
 
+def claims_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build sparse linear-model inputs for all clean records, including vehicle codes with thousands of levels.
+
+    These are the inputs that ``Ridge`` and ``Gamma`` are fitted on under ``WIDE_COST_SPEC``. A missing or
+    unseen code sets no slot.
+    """
+    coded, categories = mark_training(coded_claims(spark, data_dir)), WIDE_COST_SPEC.categorical
+    indexed = index_categories(coded, coded.where("is_training"), categories)
+    return sparse_features(indexed, categories, MEASURES).select(KEY, "is_training", "n_slots", "slots", "slot_values")
+
+
 def claims_tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build tree-model inputs for all clean records: each training level's number, then the measures."""
     return _features(_indexed_by_training(spark, data_dir), "index")

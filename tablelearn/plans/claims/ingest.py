@@ -7,7 +7,7 @@ from tablelearn.execution import cached
 from tablelearn.operators.versions import current_versions, merge_records
 from tablelearn.plans.claims.dataset import FEED_VERSION, KEY, RECORD_CSV, RECORD_SCHEMA, claim_feed, raw_claims
 from tablelearn.sources.csv_files import good_records, ingest_csv
-from tablelearn.sources.csv_schema import column_names, infer_columns, read_csv
+from tablelearn.sources.csv_schema import audit_files, column_names, infer_columns, read_csv
 from tablelearn.sources.folders import job_folder
 from tablelearn.sources.quarantine import REASON
 from tablelearn.sources.tables import read_table
@@ -19,6 +19,11 @@ def claims_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_columns(lines, column_names(lines, RECORD_CSV, order_by="line_id"), RECORD_CSV)
 
 
+def claims_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each delivered file in ``claim_lines`` against its own header, to find damaged or differing files."""
+    return audit_files(read_table(spark, data_dir, "claim_lines"), order_by="line_id")
+
+
 def claims_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of claim CSV files, each with a header, into a typed Parquet table.
 

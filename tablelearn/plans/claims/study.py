@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.draws import SeededDraws
 from tablelearn.models.comparison import hard_quality, tune_then_refit
-from tablelearn.models.tuning import Grid, expand_grid
+from tablelearn.models.tuning import FITS_AT_ONCE, Grid, expand_grid
 from tablelearn.operators.correlation import rank_correlations
 from tablelearn.operators.profiling import class_balance, missing_profile
-from tablelearn.operators.sampling import ROW_KEY, SPLIT, TRAIN, with_row_key
+from tablelearn.operators.sampling import ROW_KEY, SPLIT, TRAIN
 from tablelearn.plans.claims.costs import compare_cost_models, fit_cost_models
 from tablelearn.plans.claims.dataset import ALL_MEASURES, AMOUNT, COST_SPEC, GATE_SPEC, LABEL, PREPARATION
 from tablelearn.plans.claims.ingest import claims_ingest
 from tablelearn.plans.claims.presets import GATE, GATE_GRID
+from tablelearn.sources.csv_files import keyed_records
 from tablelearn.sources.folders import Folder, job_folder
 from tablelearn.sources.splits import stored_splits
 
-# Ids in raw files can be absent or repeated, so rows are drawn by a key of their own.
+# Ids in raw files can be absent or repeated, so rows are drawn by their file and line.
 DRAWS = SeededDraws(ROW_KEY)
 
 
 def claims_study(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, grid: Grid = GATE_GRID
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = GATE_GRID,
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> DataFrame:
     """Load, profile, clean, rebalance and split claim CSV files, then fit and test the cost models.
 
@@ -38,7 +43,7 @@ def claims_study(
 
     linear, two_part = fit_cost_models(splits.train, replace(COST_SPEC, key=ROW_KEY))
     folder.report("gamma_fit", {"n_negative_left_out": two_part.size.n_negative_left_out})
-    tune_then_refit(folder, splits, replace(GATE_SPEC, key=ROW_KEY), GATE, grid, DRAWS)
+    tune_then_refit(folder, splits, replace(GATE_SPEC, key=ROW_KEY), GATE, grid, DRAWS, fits_at_once=fits_at_once)
 
     gate_accuracy = F.lit(hard_quality(two_part.gate, splits.test, LABEL)["accuracy"]).cast("double")
     model = F.col("model")
@@ -64,7 +69,8 @@ def _profile_and_prepare(input_dir: str, folder: Folder) -> DataFrame:
 
     clean = PREPARATION.clean(records, keep=["var8"])
     folder.report("correlations", rank_correlations(clean, AMOUNT, [*ALL_MEASURES, AMOUNT]))
-    return PREPARATION.rebalance_and_split(with_row_key(clean.drop("var8")), DRAWS).hint("rebalance")
+    keyed = PREPARATION.clean(keyed_records(folder / "records"), keep=[ROW_KEY])
+    return PREPARATION.rebalance_and_split(keyed, DRAWS).hint("rebalance")
 
 
 def _reported_counts(folder: Folder) -> dict[str, int]:

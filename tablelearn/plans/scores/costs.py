@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.functions.amounts import gate_prediction
 from tablelearn.functions.cells import is_binary
 from tablelearn.operators.cleaning import drop_incomplete
-from tablelearn.operators.metrics import regression_errors
+from tablelearn.operators.metrics import gini_index, regression_errors
 from tablelearn.sources.tables import read_table
 
 ACTUAL = "claim_amount"
@@ -39,3 +39,8 @@ def cost_errors_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the errors and totals down by vehicle make, to find where the models over- or underprice."""
     log = read_table(spark, data_dir, "claim_scores").fillna({"blind_make": UNKNOWN_MAKE})
     return regression_errors(comparable_scores(log), ACTUAL, PREDICTIONS, by=["blind_make"])
+
+
+def cost_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each logged model orders records from cheap to costly, which mean errors do not show."""
+    return gini_index(comparable_scores(read_table(spark, data_dir, "claim_scores")), ACTUAL, PREDICTIONS)

@@ -108,3 +108,19 @@ SELECT coalesce(blind_make, '?') AS blind_make, model, count(*) AS n_rows,
     sum(claim_amount) AS actual_total, sum(predicted) AS predicted_total, {MEAN_ERRORS}
 FROM {cost_predictions("claim_scores")} GROUP BY ALL
 """
+
+GINI_INDICES = f"""
+WITH ranked AS (
+    SELECT model, claim_amount, count(*) OVER (PARTITION BY model) AS n,
+        rank() OVER (PARTITION BY model ORDER BY predicted)
+            + (count(*) OVER (PARTITION BY model, predicted) - 1) / 2 AS own_rank,
+        rank() OVER (PARTITION BY model ORDER BY claim_amount)
+            + (count(*) OVER (PARTITION BY model, claim_amount) - 1) / 2 AS best_rank
+    FROM {cost_predictions("claim_scores")}
+)
+SELECT model, count(n) AS n_rows,
+    if(sum(claim_amount) > 0, sum(claim_amount * (2 * own_rank - n - 1)) / (n_rows * sum(claim_amount)), NULL) AS gini,
+    gini / nullif(sum(claim_amount * (2 * best_rank - n - 1)) / (n_rows * sum(claim_amount)), 0) AS normalized_gini
+FROM (VALUES ('linear'), ('gamma'), ('two_part')) AS models(model) LEFT JOIN ranked USING (model)
+GROUP BY model
+"""

@@ -58,3 +58,14 @@ FEATURE_AUC = rank_sum_auc(
     )""",
     "feature",
 )
+
+CLASS_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, classes.label, count(event_no) AS n_rows, count(x) AS n_values, avg(x) AS mean_value,
+        stddev_samp(x) AS stddev_value, min(x) AS min_value, max(x) AS max_value
+    FROM (VALUES (0::DOUBLE), (1::DOUBLE)) AS classes(label)
+    LEFT JOIN (SELECT event_no, label, if(isfinite({name}), {name}, NULL) AS x FROM signal_events) USING (label)
+    GROUP BY classes.label
+    """
+    for name in FEATURES
+)

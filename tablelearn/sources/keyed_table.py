@@ -54,18 +54,18 @@ class KeyedTable:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; or those of the given ``keys`` only, or as they were ``before`` an upsert."""
-        key = list(self.key)
-        parts = [self._read_part(number) for number in _parts_after(self._n_upserts() if before is None else before)]
-        if not parts:
-            return small_table(self.folder.spark, [], self.schema)
-        rows, *newer = parts if keys is None else (part.join(keys, key, "semi") for part in parts)
-        if newer:
-            # Only the keys that changed are compared; the rest of the oldest part passes straight through.
-            changes = _union(newer)
-            contested = rows.join(changes, key, "semi").unionByName(changes)
-            rows = rows.join(changes, key, "anti").unionByName(current_versions(contested, key, self.version))
+        n_upserts = self._n_upserts() if before is None else before
+        rows = self._all_versions(n_upserts)
+        if keys is not None:
+            rows = rows.join(keys, list(self.key), "semi")
+        if len(_parts_after(n_upserts)) > 1:
+            rows = current_versions(rows, self.key, self.version)
         return rows.where(~F.col(_REMOVED)).selectExpr(*map(quoted, self.schema.names))
 
+    def versions(self) -> DataFrame:
+        """The key and version of every stored row, some outdated ones included. This needs no shuffle."""
+        return self._all_versions(self._n_upserts()).selectExpr(*map(quoted, [*self.key, *self.version]))
+
     def superseded(self) -> list[str]:
         """Paths that only readers of earlier states need, for a retention policy to expire.
 
@@ -82,6 +82,11 @@ class KeyedTable:
     def _n_upserts(self) -> int:
         return self._parts.latest() + 1
 
+    def _all_versions(self, n_upserts: int) -> DataFrame:
+        """The rows of the parts that hold the first upserts, from one scan of each."""
+        parts = list(map(self._read_part, _parts_after(n_upserts)))
+        return _union(parts or [self._as_changes(small_table(self.folder.spark, [], self.schema), "false")])
+
     def _read_part(self, number: int) -> DataFrame:
         return self._parts[number].read_table()
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.execution import cached
 from tablelearn.functions.amounts import nonzero_label
 from tablelearn.functions.cells import finite_or_null, first_unusable, is_complete, is_missing
-from tablelearn.functions.sql import array
 from tablelearn.models import score
 from tablelearn.operators.cleaning import rename_columns
 from tablelearn.operators.correlation import target_correlations
@@ -14,7 +12,6 @@ from tablelearn.operators.profiling import class_balance
 from tablelearn.operators.reshaping import COLUMN_NAME, aggregate_each
 from tablelearn.operators.sampling import SPLIT
 from tablelearn.operators.screening import MAX_MISSING_SHARE
-from tablelearn.operators.versions import current_versions
 from tablelearn.plans.claims.costs import stored_cost_model
 from tablelearn.plans.claims.dataset import (
     ALL_MEASURES,
@@ -25,6 +22,7 @@ from tablelearn.plans.claims.dataset import (
     LABEL,
     PREPARATION,
     RECORD_SCHEMA,
+    YEAR,
 )
 from tablelearn.plans.claims.presets import COST_COLUMNS
 from tablelearn.sources.folders import job_folder
@@ -32,10 +30,9 @@ from tablelearn.sources.keyed_table import KeyedTable
 from tablelearn.sources.quarantine import REASON, accepted
 from tablelearn.sources.tables import stream_table
 from tablelearn.streaming.batches import first_deliveries, for_each_batch
+from tablelearn.streaming.moves import CHANGE, record_moves
 from tablelearn.streaming.sinks import AppendedTable, SummaryTable, running_sums
 
-YEAR = "calendar_year"
-
 
 def stream_claims_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the cleaned, rebalanced training and test rows current as the feed delivers records.
@@ -54,32 +51,15 @@ def stream_claims_prepare(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running counts and shares of zero and nonzero claims per insured year.
 
-    A narrow table remembers where each record is counted. A batch looks up only its own records there,
-    takes each out of its old count and adds it to its new one.
+    Spark's state store remembers where each record is counted. A batch looks up only its own records
+    there, takes each out of its old count and adds it to its new one.
     """
     folder = job_folder(spark, output_dir, "stream_class_balance")
     cell = [YEAR, LABEL]
     label = F.expr(nonzero_label(finite_or_null(AMOUNT))).cast("int")
-    versions = stream_table(spark, data_dir, "claim_feed").select(KEY, *FEED_VERSION, YEAR, label.alias(LABEL))
-
-    def weighted(rows: DataFrame, weight: int) -> DataFrame:
-        return rows.select(*cell, F.lit(weight).cast("bigint").alias("n_records"))
-
-    records = KeyedTable(folder / "records", versions.schema, [KEY], FEED_VERSION)
-    counts = SummaryTable(folder / "counts", weighted(versions, 1).schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # Both tables are read as they were before this batch, so repeating it gives the same counts.
-        with (
-            cached(current_versions(batch, [KEY], FEED_VERSION)) as arrived,
-            cached(records.read(before=batch_id, keys=arrived.select(KEY))) as old,
-        ):
-            new = current_versions(old.unionByName(arrived), [KEY], FEED_VERSION)
-            counts.add(weighted(old, -1).unionByName(weighted(new, 1)), cell, batch_id)
-            records.upsert(arrived, batch_id)
-
-    for_each_batch(versions, folder, store)
-    balance = class_balance(counts.read().dropna(), LABEL, by=[YEAR], weight="n_records")
+    versions = stream_table(spark, data_dir, "claim_feed").withColumn(LABEL, label)
+    counts = running_sums(record_moves(versions, KEY, *FEED_VERSION, cell), lambda moves: moves, cell, folder)
+    balance = class_balance(counts.dropna(), LABEL, by=[YEAR], weight=CHANGE)
     return rename_columns(balance, {"n_rows": "n_records"})
 
 
@@ -90,12 +70,13 @@ def stream_missing_profile(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, output_dir, "stream_missing_profile")
     date = "change_date"
-    gaps = array(map(is_missing, RECORD_SCHEMA), "boolean")
+    # One bit per column keeps the state of each delivery small.
+    gaps = " | ".join(f"if({is_missing(field)}, {2**bit}L, 0L)" for bit, field in enumerate(RECORD_SCHEMA))
     dated = stream_table(spark, data_dir, "claim_feed").where("changed_at IS NOT NULL")
     deliveries = first_deliveries(dated.selectExpr("delivery_id", f"to_date(changed_at) AS {date}", f"{gaps} AS gaps"))
     counts = {
-        name: {"n_rows": "count(*)", "n_missing": f"count_if(gaps[{position}])"}
-        for position, name in enumerate(RECORD_SCHEMA.names)
+        name: {"n_rows": "count(*)", "n_missing": f"count_if(bit_get(gaps, {bit}) = 1)"}
+        for bit, name in enumerate(RECORD_SCHEMA.names)
     }
     return (
         running_sums(deliveries, lambda new: aggregate_each(new, counts, by=[date]), [date, COLUMN_NAME], folder)

@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql
 
 SQL = {
     ingest.claims_infer_schema: claims_sql.INFERRED_SCHEMA,
+    ingest.claims_file_audit: claims_sql.FILE_AUDIT,
     ingest.claims_merge_feed: claims_sql.MERGED_RECORDS,
     profile.claims_table_shape: claims_sql.TABLE_SHAPE,
     profile.claims_missing_profile: claims_sql.MISSING_PROFILE,
@@ -36,11 +37,13 @@ SQL = {
     features.claims_category_index: claims_sql.CATEGORY_INDEX,
     features.claims_one_hot: claims_sql.ONE_HOT_CATEGORIES,
     features.claims_linear_features: claims_sql.LINEAR_FEATURES,
+    features.claims_sparse_features: claims_sql.SPARSE_FEATURES,
     features.claims_tree_features: claims_sql.TREE_FEATURES,
     features.claims_unseen_levels: claims_sql.UNSEEN_LEVELS,
     signal.signal_infer_schema: signal_sql.INFERRED_SCHEMA,
     signal.signal_freeze_splits: signal_sql.FROZEN_SPLITS,
     signal.signal_feature_vectors: signal_sql.FEATURE_VECTORS,
+    signal.signal_profile_by_class: signal_sql.CLASS_PROFILES,
     signal.signal_feature_auc: signal_sql.FEATURE_AUC,
     classifiers.classifier_accuracy: scores_sql.CONFUSION_COUNTS,
     classifiers.classifier_auc: scores_sql.ROC_AREAS,
@@ -50,6 +53,7 @@ SQL = {
     costs.gate_predictions: scores_sql.GATED_AMOUNTS,
     costs.cost_errors: scores_sql.COST_ERRORS,
     costs.cost_errors_by_make: scores_sql.COST_ERRORS_BY_MAKE,
+    costs.cost_gini: scores_sql.GINI_INDICES,
     claim_streams.stream_claims_prepare: streams_sql.PREPARED_VERSIONS,
     claim_streams.stream_class_balance: streams_sql.YEARLY_CLASS_BALANCE,
     claim_streams.stream_missing_profile: streams_sql.DAILY_MISSING_PROFILE,

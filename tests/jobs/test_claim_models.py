@@ -1,15 +1,20 @@
 """The linear claim models equal brute-force fits, and the gate does well on held-out records."""
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablelearn.plans.claims import costs
-from tablelearn.plans.claims.duckdb_sql import CATEGORIES, CURRENT_VERSIONS, MEASURES, draw, stages
+from tablelearn.plans.claims import costs, portfolio
+from tablelearn.plans.claims.duckdb_sql import CATEGORIES, CURRENT_VERSIONS, MEASURES, MERGED_RECORDS, draw, stages
 from tablelearn.streaming.claims import stream_score_claims
-from tests import brute_force
+from tests import brute_force, datasets
 from tests.support import run_side_by_side, run_sql
 
 JOBS = [
+    portfolio.claims_backtest,
+    portfolio.claims_expected_costs,
     costs.claims_score_feed,
     stream_score_claims,
     costs.claims_compare_cost_models,
@@ -98,7 +103,7 @@ def test_the_gate_beats_always_saying_no(result, held_out):
     scores = result(costs.claims_gate_scores).set_index("row_id")
     assert scores.claim.to_dict() == held_out.claim.to_dict()
     assert scores.probability.between(0, 1).all() and (scores.claim_pred == (scores.probability > 0.5)).all()
-    assert (scores.claim_pred == scores.claim).mean() > (scores.claim == 0).mean()
+    assert (scores.claim_pred == scores.claim).mean() > max((scores.claim == 0).mean(), 0.58)
 
 
 def test_the_natural_test_set_adds_only_zero_amounts_to_the_gate_counts(result, clean):
@@ -169,4 +174,75 @@ def test_gate_tuning_tests_and_reports_its_winner(spark, data_dir, folder):
     [winner] = report[report.is_best].itertuples()
     assert winner.candidate == report.mean_accuracy.idxmax() and winner.max_depth == 2
     assert (report.test_accuracy.notna() == report.is_best).all()
-    assert folder.read_report("boosting_winner")["parameters"]["n_trees"] == winner.n_trees
+    resolved = {"n_trees": winner.n_trees, "max_bins": 32, "loss": "logistic", "impurity": "variance"}
+    assert resolved.items() <= folder.read_report("boosting_winner")["parameters"].items()
+
+
+def plain_errors(train, test, categories=CATEGORIES):
+    """The mean squared and absolute errors of brute-force ridge and Gamma fits."""
+    inputs, sized = brute_force.design(train, MEASURES, categories), train[train.claim_amount > 0]
+    ridge = brute_force.ridge(inputs, train.claim_amount, 0.01)
+    gamma = brute_force.gamma(brute_force.design(sized, MEASURES, categories), sized.claim_amount, 0.01)
+    linear, log_size = (brute_force.linear_value(model, design(test)) for model in (ridge, gamma))
+    misses = {"linear": linear - test.claim_amount, "gamma": np.exp(log_size) - test.claim_amount}
+    return {name: pytest.approx((len(train), len(test), (m**2).mean(), m.abs().mean())) for name, m in misses.items()}
+
+
+def test_expected_costs_total_every_clean_record_by_year(result, predicted):
+    report = result(portfolio.claims_expected_costs).set_index("calendar_year")
+    expected = predicted.assign(one=1).groupby(predicted.calendar_year.astype(int)).sum(numeric_only=True)
+    names = {"n_rows": "one", "n_claims": "claim", "actual_total": "claim_amount", "size_total": "gamma"}
+    for name, source in names.items():
+        assert report[name].to_dict() == close_to(expected[source])
+    assert report.expected_total.between(0.011 * report.uncorrected_total, report.uncorrected_total).all()
+    assert report.actual_to_expected.to_dict() == close_to(report.actual_total / report.expected_total)
+
+
+def test_the_backtest_predicts_each_year_from_the_earlier_ones(result, clean):
+    report, years = result(portfolio.claims_backtest).set_index(["test_year", "model"]), clean.calendar_year.astype(int)
+    assert len(report) == 3 * (years.nunique() - 1)
+    assert set(report.gate_auc.dropna().index.get_level_values("model")) == {"two_part"}
+    for year in sorted(set(years))[1:]:
+        categories = [name for name in CATEGORIES if name != "calendar_year"]
+        train, test = clean[clean.is_kept & (years < year)], clean[years == year]
+        for name, expected in plain_errors(train, test, categories).items():
+            assert tuple(report.loc[(year, name), ["n_train", "n_test", "mse", "mae"]]) == expected
+
+
+def test_a_year_that_follows_no_claim_has_no_figures(spark, tiny_dir, tmp_path):
+    datasets.add_file(tmp_path, "vehicle_claims", run_sql("FROM vehicle_claims WHERE claim_amount = 0", tiny_dir))
+    report = portfolio.claims_backtest(spark, str(tmp_path)).toPandas()
+    assert len(report) == 6 and report[["mse", "mae", "gate_auc"]].isna().all(axis=None) and report.n_test.all()
+
+
+def test_retraining_judges_both_versions_on_the_merged_test_rows_and_keeps_the_better(spark, data_dir, clean, folder):
+    report = portfolio.claims_retrain(spark, data_dir, folder.path).toPandas().set_index(["model", "version"])
+    merged = run_sql(f"WITH {stages(f'({MERGED_RECORDS})')} FROM kept", data_dir).to_pandas()
+    for version, rows in {"old": clean, "new": merged}.items():
+        for name, expected in plain_errors(rows[rows.is_training], merged[~merged.is_training]).items():
+            assert tuple(report.loc[(name, version), ["n_train", "n_test", "mse", "mae"]]) == expected
+
+    assert sorted(report[report.is_current].index) == sorted(report.groupby("model").mse.idxmin())
+    test = (folder / "splits").read_table().where("split = 'test'")
+    for name in portfolio.MODELS:
+        scored = portfolio.current_cost_model(folder, name).transform(test).toPandas()
+        assert ((scored.prediction - scored.claim_amount) ** 2).mean() == pytest.approx(report.mse[name].min())
+
+
+def test_the_models_reach_their_full_quality_on_the_large_tables(spark, large_dir):
+    jobs = [costs.claims_gate_scores, costs.claims_gate_importance, portfolio.claims_expected_costs]
+    scores, importance, priced = map(run_side_by_side(spark, large_dir, jobs), jobs)
+    assert len(scores) >= 1_000 and (scores.claim_pred == scores.claim).mean() > 0.72
+    assert importance.set_index("feature").importance_rank["var1"] <= 3
+    assert (priced.expected_claims / priced.n_claims).between(0.6, 1.5).all()
+    assert (1 / priced.actual_to_expected).between(0.6, 1.5).all()
+
+
+def test_the_gate_takes_five_thousand_levels(spark, data_dir, tmp_path, monkeypatch):
+    rows = datasets.read(data_dir, "vehicle_claims").to_pandas()
+    level = np.arange(len(rows)) % 5_400
+    rows = rows.assign(cat3=level.astype(str), claim_amount=np.where(level < 200, 0.0, 100.0))
+    datasets.add_file(tmp_path, "vehicle_claims", pa.Table.from_pandas(rows))
+    monkeypatch.setattr(costs, "GATE", replace(costs.GATE, n_trees=2, max_depth=2))
+    scores = costs.claims_gate_scores(spark, str(tmp_path)).toPandas()
+    assert scores.probability.between(0, 1).all() and (scores.claim_pred == scores.claim).mean() > 0.99

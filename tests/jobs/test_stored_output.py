@@ -1,18 +1,24 @@
 """What jobs read from files and leave in their output folder, beyond the rows that they return."""
 
+import csv
 import math
 
 import pytest
 
 from tablelearn.models import Boosting
 from tablelearn.plans.claims import duckdb_sql as claims_sql
-from tablelearn.plans.claims.ingest import claims_merge_feed, claims_read_inferred
+from tablelearn.plans.claims.ingest import claims_ingest, claims_merge_feed, claims_read_inferred
 from tablelearn.plans.claims.prepare import claims_prepare, claims_screen_then_clean
 from tablelearn.plans.signal import classify
 from tablelearn.plans.signal import duckdb_sql as signal_sql
-from tablelearn.plans.signal.prepare import signal_feature_vectors, signal_freeze_splits, signal_read_inferred
+from tablelearn.plans.signal.prepare import (
+    signal_feature_vectors,
+    signal_freeze_splits,
+    signal_read_inferred,
+    signal_split_keyless,
+)
 from tests import datasets
-from tests.support import assert_matches_sql, run_sql, values
+from tests.support import assert_binomial, assert_matches_sql, assert_rows, run_sql, values
 
 
 @pytest.mark.parametrize(
@@ -30,6 +36,35 @@ def test_an_inferred_read_keeps_every_line_of_the_right_width(spark, hostile_dir
     assert [kind for _, kind in records.dtypes] == columns["type_name"]
     assert len(records.toArrow()) == columns["n_rows"][0]
 
+    kinds = [{"double": float, "string": str}.get(kind, int) for kind in columns["type_name"]]
+    rows = (next(csv.reader([line or ""]), []) for line in datasets.read(hostile_dir, lines)["raw_line"].to_pylist())
+    data = [row for row in rows if len(row) == len(names) and row[0].lower() != "row_id"]
+    assert_rows(records, [[kind(text) if text else None for kind, text in zip(kinds, row)] for row in data])
+
+
+def test_claim_records_survive_a_round_trip_through_csv(spark, tiny_dir, tmp_path):
+    stored = datasets.read(tiny_dir, "vehicle_claims")
+    rows = [[None if cell == "" else cell for cell in row.values()] for row in stored.to_pylist()]
+    with open(tmp_path / "claims.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([stored.column_names, *rows])
+    finite = [row for row in rows if all(math.isfinite(cell) for cell in row if isinstance(cell, float))]
+    assert_rows(claims_ingest(spark, str(tmp_path)), finite)
+
+
+def test_keyless_events_are_split_by_weight_repeatably_and_replace_earlier_splits(spark, data_dir, tmp_path, folder):
+    files = datasets.write_raw_files(data_dir, "signal_lines", tmp_path / "files", compress=True)
+    first = signal_split_keyless(spark, files, folder.path).collect()
+    events = run_sql(f"WITH {signal_sql.CHECKED_LINES} FROM checked WHERE is_accepted", data_dir)["numbers"].to_pylist()
+    for split, share in {"train": 0.7, "validation": 0.15, "test": 0.15}.items():
+        assert folder.read_report("split_sizes")[split] == sum(row.split == split for row in first)
+        assert_binomial(sum(row.split == split for row in first), len(events), share)
+    assert_binomial(sum(row.in_sample for row in first), len(events), 0.01)
+    assert_rows(signal_split_keyless(spark, files, folder.path), first)
+
+    halves = signal_split_keyless(spark, files, folder.path, weights={"a": 0.1, "b": 0.1}, seed=1)
+    assert_rows(halves.drop("split", "in_sample"), events)
+    assert [name for name in (folder / "weighted_splits").names() if "=" in name] == ["split=a", "split=b"]
+
 
 def test_preparing_replaces_earlier_splits_and_reports_the_shape(spark, tiny_dir, hostile_dir, folder):
     claims_prepare(spark, tiny_dir, folder.path)

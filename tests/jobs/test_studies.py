@@ -42,6 +42,13 @@ def test_claims_study(spark, data_dir, tmp_path, folder):
     assert_rows(restarted.drop("fit_seconds"), report.values())
 
 
+def test_the_claims_study_reaches_its_full_quality_on_the_large_files(spark, large_dir, tmp_path):
+    files = datasets.write_raw_files(large_dir, "claim_lines", tmp_path / "files")
+    report = without_times(claims_study(spark, files, grid={"n_trees": [1]}))
+    assert report["two_part"].n_test >= 500 and report["two_part"].gate_accuracy > 0.68
+    assert report["two_part"].mae < report["gamma"].mae
+
+
 def test_signal_study(spark, data_dir, tmp_path, folder, monkeypatch):
     # The standard models have tests of their own. Small ones are enough to follow the steps around them.
     small = {"forest": Forest(n_trees=30), "boosting": Boosting(n_trees=3), "network": Network([4], max_iterations=20)}
@@ -54,7 +61,7 @@ def test_signal_study(spark, data_dir, tmp_path, folder, monkeypatch):
     lines = run_sql(f"WITH {CHECKED_LINES} FROM checked", data_dir).to_pylist()
     numbers = [line["numbers"] for line in lines if line["is_accepted"]]
     events = (folder / "events").read_table()
-    assert_rows(accepted(events).drop("file_name", "raw_line"), numbers)
+    assert_rows(accepted(events).drop("file_name", "raw_line", "line_origin"), numbers)
     assert quarantined(events).count() == len(lines) - len(numbers)
 
     n_usable = sum(None not in event and event[0] in (0, 1) for event in numbers)

@@ -73,6 +73,7 @@ def test_upserts_match_a_dictionary_through_removals_and_merges(table, folder):
     assert_rows(stored.read(keys=table("key int", range(6))), [row for row in expected(7) if row[0] < 6])
     assert [int(Path(path).name) for path in stored.superseded()] == [0, 1, 2, 4]
     assert {int(Path(file).parent.name) for file in stored.read().inputFiles()} == {3, 5, 6}
+    assert plan_of(stored.read()).count("FileScan") == 3 and "Exchange" not in plan_of(stored.versions())
 
 
 def test_a_failed_upsert_is_invisible_and_a_finished_one_is_not_repeated(spark, table, folder):
