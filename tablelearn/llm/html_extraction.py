@@ -31,7 +31,7 @@ _PRIORS = {"inside": 0.99, "outside": 0.01, "anywhere": 0.5}
 _LINK_PRIOR = 0.1
 _PRIOR_WEIGHT = 2
 
-_BREAKS = frozenset(f"<{end}{name}>" for name in BLOCKS for end in ("", "/"))
+_BREAKS = frozenset(form.format(name) for name in BLOCKS for form in ("<{}>", "</{}>", "<{} furniture>"))
 _COUNTS = pa.schema([("place", pa.string()), ("kind", pa.string()), ("n_content", pa.int64()), ("n", pa.int64())])
 
 

@@ -36,6 +36,7 @@ _MAX_EVIDENCE = 8.0
 _SLICE_BYTES = 2**22
 
 _LETTERS = byte_class(string.ascii_lowercase.encode() + NON_ASCII)
+_OUTPUTS = ("lang_pred", "score", "languages")
 _RESULT_TYPE = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -47,7 +48,7 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def identify(self, docs: DataFrame, max_mixed: int = 4, min_gain: float = 0.1, iterations: int = 8) -> DataFrame:
-        """Add the ``languages`` of each whole ``text`` with their shares, the largest as ``lang_pred``, and a ``score``.
+        """Add each whole ``text``'s ``languages`` with their shares, the largest as ``lang_pred``, and a ``score``.
 
         One more language, up to ``max_mixed``, must raise the log-likelihood of n words by ``min_gain`` * n
         plus log(n + 1). The score is the main language's share, times its probability against the languages
@@ -65,7 +66,7 @@ class LanguageModel:
             spark, lambda texts: model.value._infer(texts, max_mixed, min_gain, iterations), _RESULT_TYPE, slice_bytes
         )
         result = spare_name(docs, "result")
-        outputs = {name: F.col(result)[name] for name in ("lang_pred", "score", "languages")}
+        outputs = {name: F.col(result)[name] for name in _OUTPUTS}
         return docs.withColumn(result, infer(text_or_empty())).withColumns(outputs).drop(result)
 
     def _infer(self, texts: pa.Array, max_mixed: int, min_gain: float, iterations: int) -> pa.Array:
@@ -74,7 +75,8 @@ class LanguageModel:
         readable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
         if self.languages and len(readable):
             words, grams = _words_and_grams(texts.take(readable))
-            by_word = np.stack([Ragged(row[grams.values], grams.bounds).sums(np.float32) for row in self.log_probabilities])
+            by_gram = (Ragged(row[grams.values], grams.bounds) for row in self.log_probabilities)
+            by_word = np.stack([language.sums(np.float32) for language in by_gram])
             # Each byte lies in several n-grams, which would count its evidence as many times.
             by_word = np.maximum((by_word - by_word.max(axis=0)) / len(_GRAM_SIZES), -_MAX_EVIDENCE)
             evidence = Ragged(by_word.take(words.values, axis=1), words.bounds)
@@ -84,7 +86,7 @@ class LanguageModel:
         ordered = np.take_along_axis(shares.T, order, axis=1)
         entries = pa.StructArray.from_arrays([names.take(order[ordered > 0]), ordered[ordered > 0]], ["lang", "share"])
         mixtures = pa.ListArray.from_arrays(bounds_of((ordered > 0).sum(axis=1)).astype(np.int32), entries)
-        return pa.StructArray.from_arrays([names.take(order[:, 0]), scores, mixtures], ["lang_pred", "score", "languages"])
+        return pa.StructArray.from_arrays([names.take(order[:, 0]), scores, mixtures], _OUTPUTS)
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:

@@ -44,7 +44,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{8,};?|&#0{99,}\d*;?")
 
 
 class Token(NamedTuple):
-    """A tag such as ``<p>`` or ``</p>``, or a run of ``text`` whose ``kind`` is its link or block element.
+    """A tag such as ``<p>``, ``</p>`` or ``<nav furniture>``, or ``text`` whose ``kind`` is its link or block.
 
     ``article`` and ``main`` number the outermost enclosing elements of those names, and are 0 outside any.
     """
@@ -65,7 +65,7 @@ class _Element(NamedTuple):
 
 
 def tokenize(page: str) -> list[Token]:
-    """The page's tokens, in linear time. Code and comments are left out, and of furniture only its own tags stay."""
+    """The page's tokens, in linear time. Code and comments are left out, and a piece of furniture is a single tag."""
     tokens, stack, n_open, position = [], [_Element()], Counter(), 0
 
     def close(name: str) -> None:
@@ -77,8 +77,8 @@ def tokenize(page: str) -> list[Token]:
 
     for match in _MARKUP.finditer(page):
         parent = stack[-1]
-        block = stack[parent.block_depth].name
-        if match.start() > position and not parent.is_furniture:
+        block, was_furniture = stack[parent.block_depth].name, parent.is_furniture
+        if match.start() > position and not was_furniture:
             text = _decode(page[position : match.start()])
             tokens.append(Token("a" if parent.in_link else block, text, parent.article, parent.main))
         position = match.end()
@@ -90,12 +90,13 @@ def tokenize(page: str) -> list[Token]:
             close(name)
         elif (block == "p" and name in BLOCKS and name != "br") or (block in _SELF_ENDING and name in _SELF_ENDING):
             close(block)
-        parent = stack[-1]
-        if not parent.is_furniture:
-            tokens.append(Token(f"<{match['end']}{name}>", None, parent.article, parent.main))
+        parent, kind = stack[-1], f"<{match['end']}{name}>"
         if not (match["end"] or name in _VOID or match["attributes"][-2:] in _SELF_CLOSED):
             stack.append(_element(name, match["attributes"], parent, len(stack), position))
             n_open[name] += 1
+            kind = f"<{name} furniture>" if stack[-1].is_furniture else kind
+        if not (parent.is_furniture or (match["end"] and was_furniture)):
+            tokens.append(Token(kind, None, parent.article, parent.main))
     return tokens
 
 

@@ -2,10 +2,12 @@
 
 A sequence has three capacities: tokens, documents and attention cost, which is the sum of its pieces' squared
 lengths. From the longest piece down, each goes to the sequence that it fits in every respect and leaves with
-the smallest weighted norm of spare capacity.
+the smallest weighted norm of spare capacity. Where two capacities are scarce at once, that fills one and wastes
+the other, so the sequence with the greatest weighted dot product of spare capacity and demand is tried too.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelearn.execution import ship_library
 from tablelearn.llm.columns import spare_name, text_or_empty
 from tablelearn.llm.spans import bounds_of, positions
 from tablelearn.llm.tables import stored
-from tablelearn.llm.tasks import ship_library, text_function
+from tablelearn.llm.tasks import text_function
 from tablelearn.llm.tokenization import broadcast_tokenizer, worker_tokenizer
 
 _ID_BYTES = 4
@@ -107,21 +110,31 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, shard_size: int = 8192) -
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in the order given. Returns the piece that opened each one's sequence, and its offset."""
-    limits = np.array(capacity.limits, np.int64)[:, None]
-    demands = np.stack([lengths, np.ones_like(lengths), lengths**2])
+    limits, demands = np.array(capacity.limits, np.int64), np.stack([lengths, np.ones_like(lengths), lengths**2])
     # A capacity weighs by how many sequences it alone calls for, so the scarcest one mostly decides.
-    weights = (demands.sum(axis=1) / limits[:, 0]) ** 4 / limits[:, 0].astype(float) ** 2
-
-    spare, opened_by = np.repeat(limits, len(lengths), axis=1), []
-    openers, offsets = np.zeros((2, len(lengths)), np.int64)
-    for piece in range(len(lengths)):
-        demand = demands[:, piece, None]
-        roomy = np.flatnonzero((spare[:, : len(opened_by)] >= demand).all(axis=0))
-        if len(roomy):
-            chosen = roomy[np.argmin(weights @ np.square(spare[:, roomy] - demand, dtype=float))]
-        else:
-            chosen = len(opened_by)
-            opened_by.append(piece)
-        openers[piece], offsets[piece] = opened_by[chosen], capacity.tokens - spare[0, chosen]
-        spare[:, chosen] -= demands[:, piece]
+    needed = demands.sum(axis=1) / limits
+    weights = needed**4 / limits.astype(float) ** 2
+
+    def residual_norm(spare: np.ndarray, demand: np.ndarray) -> np.ndarray:
+        return weights @ np.square(spare - demand[:, None], dtype=float)
+
+    packings = [_place(demands, limits, residual_norm, n_open=0)]
+    if np.sort(needed)[-2] > 0.75 * needed.max():
+        packings.append(_place(demands, limits, lambda spare, demand: -(weights * demand) @ spare, int(needed.max())))
+    return min(packings, key=lambda packing: len(np.unique(packing[0])))
+
+
+def _place(
+    demands: np.ndarray, limits: np.ndarray, cost: Callable[[np.ndarray, np.ndarray], np.ndarray], n_open: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start with ``n_open`` empty sequences, and open another only for a piece that fits in none."""
+    n_pieces = demands.shape[1]
+    spare, opened_by = np.repeat(limits[:, None], n_pieces, axis=1), {}
+    openers, offsets = np.zeros((2, n_pieces), np.int64)
+    for piece, demand in enumerate(demands.T):
+        roomy = np.flatnonzero((spare[:, :n_open] >= demand[:, None]).all(axis=0))
+        chosen = roomy[np.argmin(cost(spare[:, roomy], demand))] if len(roomy) else n_open
+        n_open = max(n_open, chosen + 1)
+        openers[piece], offsets[piece] = opened_by.setdefault(chosen, piece), limits[0] - spare[0, chosen]
+        spare[:, chosen] -= demand
     return openers, offsets

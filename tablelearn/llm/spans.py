@@ -53,6 +53,10 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def take(self, texts: np.ndarray) -> Ragged:
+        sizes = self.sizes[texts]
+        return Ragged(self.values[np.repeat(self.bounds[texts], sizes) + positions(sizes)], bounds_of(sizes))
+
     def sums(self, dtype: type = np.float64) -> np.ndarray:
         """Each text's total along the last axis; 0 for a text without values."""
         totals = np.zeros((*self.values.shape[:-1], len(self.bounds) - 1), dtype)

@@ -104,21 +104,23 @@ def fit_toxicity(
     mean of their changes.
 
     Rows without an id or a label of 0 or 1 teach nothing, and repeated rows count each time. Without any
-    example, every text scores 0.
+    toxic example, every text scores 0.
     """
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     counts = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     rates = [min(1.0, examples_per_class / max(count, 1)) for count in counts]
-    drawn = stored(known.where(uniform(F.lit(seed), F.col("doc_id")) < F.lit(rates)[F.col("label")]), "toxicity-labels")
+    is_drawn = uniform(F.lit(seed), F.col("doc_id")) < F.get(F.lit(rates), "label")
+    drawn = stored(known.where(is_drawn), "toxicity-labels")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(broadcast_if_small(drawn), "doc_id")
     examples = stored(texts.select(F.xxhash64("doc_id").alias("order"), "text", "label"), "toxicity-examples")
-    n_shards = math.ceil(examples.count() / _EXAMPLES_PER_SHARD)
-    if n_shards == 0:
+    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("label")).first()
+    if not n_toxic:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -math.inf)
 
     features = _admitted(examples.where("label = 1"), max_features, min_count)
     table = docs.sparkSession.sparkContext.broadcast(HashTable.of(features, np.arange(len(features), dtype=np.int32)))
     slots = text_function(docs.sparkSession, lambda batch: _slots(batch, table.value).to_arrow(), "array<int>")
+    n_shards = math.ceil(n_examples / _EXAMPLES_PER_SHARD)
     shard = F.pmod("order", F.lit(n_shards)).alias("shard")
     state = np.zeros((2, len(features) + 1))
     encoded = examples.select(shard, "order", "label", slots("text").alias("slots"))
@@ -133,9 +135,8 @@ def fit_toxicity(
 
 def _admitted(toxic: DataFrame, max_features: int, min_count: int) -> np.ndarray:
     features = text_function(toxic.sparkSession, lambda batch: _union(_features(batch)).to_arrow(), "array<long>")
-    counts = toxic.select(F.explode_outer(features("text")).alias("feature")).groupBy("feature").agg(
-        F.count("feature").alias("n")
-    )
+    found = toxic.select(F.explode_outer(features("text")).alias("feature"))
+    counts = found.groupBy("feature").agg(F.count("feature").alias("n"))
     commonest = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "feature").limit(max_features)
     return commonest.toArrow()["feature"].to_numpy().view(np.uint64)
 
