@@ -3,22 +3,25 @@
 1. Each text is sketched once. Texts with the very same set of shingles go on as one.
 2. Inverted lists hold each sketch under its rarest values, enough of them to meet every partner.
 3. Each member of a list is compared with the list's hubs, which links a group of n copies in about n steps.
-4. Members of a list that are still in different components are then compared block by block, so no list
-   is capped and no link is lost.
+4. Members of a list that are still in different components are then compared too, so no list is capped and
+   no link is lost. A text visits whole bundles of its likely partners, so that no pair is ever a row.
 
 Every comparison passes the union-sketch estimate first, and becomes a link only by exact Jaccard similarity.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.columns import row_key, text_or_empty
 from tablelearn.llm.components import connected_components
 from tablelearn.llm.sketches import SKETCH_TYPE, Similarity
+from tablelearn.llm.spans import Ragged
 from tablelearn.llm.tables import broadcast_if_small, keep_rows, stored
 from tablelearn.llm.tasks import text_function
 
-# A longer list gets a second hub, and is split into blocks of about this many members.
+# A task compares at most about this many texts with as many others at a time.
 BLOCK_SIZE = 256
 
 _DEFAULT = Similarity()
@@ -47,8 +50,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = _DEFAULT, blo
     distinct = filled.join(broadcast_if_small(copies.select("row")), "row", "anti")
     members = _inverted_lists(distinct, similarity)
 
-    early = connected_components(_links(_hub_pairs(members, similarity, block_size), rows, texts, similarity))
-    late = _links(_unsettled_pairs(members, early, similarity, block_size), rows, texts, similarity)
+    def links(meetings: DataFrame) -> DataFrame:
+        return _links(_in_tiles(meetings, block_size), rows, texts, similarity)
+
+    early = connected_components(links(_hub_meetings(members, similarity, block_size)))
+    late = links(_bundle_meetings(_unsettled(members, early, block_size), similarity))
     components = connected_components(late.union(early))
 
     leader = F.coalesce("component", "original")
@@ -102,8 +108,8 @@ def _inverted_lists(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(listed.select("value", member.alias("member"), "commonness", earlier.alias("earlier")), "lists")
 
 
-def _hub_pairs(members: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Pair each member with its list's most typical member, which in a group of copies is the least edited.
+def _hub_meetings(members: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Each member visits its list's most typical member, which in a group of copies is the least edited.
 
     That one may be a stranger to a large group. So a long list also has a random hub, which is likely to
     belong to its largest group.
@@ -113,22 +119,30 @@ def _hub_pairs(members: DataFrame, similarity: Similarity, block_size: int) -> D
     hubs = F.array_compact(F.array(F.max_by("member", _typicality()), random_hub))
     lists = stored(members.groupBy("value").agg(size.alias("size"), hubs.alias("hubs")).where("size > 1"), "hubs")
     member, hub = F.col("member"), F.col("hub")
-    return (
+    visits = (
         members.join(lists, "value")
         .withColumn("hub", F.explode("hubs"))
         .where((member["row"] != hub["row"]) & similarity.may_match(member, hub))
-        .select(member["row"].alias("a"), hub["row"].alias("b"))
     )
+    both = (_attendee(hub["row"], side["row"], side["row"], is_host=side is hub) for side in (member, hub))
+    return visits.select(F.inline(F.array(*both)))
+
+
+def _attendee(bundle: Column, row: Column, component: Column, is_host: bool) -> Column:
+    """A text that hosts or visits a bundle. Each visitor is compared with the hosts of other components."""
+    fields = {"bundle": bundle, "row": row, "component": component, "hosts": F.lit(is_host)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _typicality() -> Column:
     return F.struct("commonness", "member.row")
 
 
-def _unsettled_pairs(members: DataFrame, components: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """The pairs of each list that are not connected yet.
+def _unsettled(members: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """The members of the lists that still span several components, each as a ``side`` in its ``bundle``.
 
-    Such a pair has a member outside the list's largest component, so only those members visit every block.
+    Of two unconnected members, one lies outside the list's largest component, so only those need to visit. A
+    text's bundle is its block in its longest list, which it shares with the texts most like it.
     """
     known = components.select(F.col("node.row").alias("row"), F.col("component.row").alias("component"))
     placed = (
@@ -147,52 +161,82 @@ def _unsettled_pairs(members: DataFrame, components: DataFrame, similarity: Simi
     waiting = placed.join(unsettled, "value").where(F.col("row") != F.col("hub"))
     side = F.struct("member.*", "component", "earlier", (F.col("component") != F.col("largest")).alias("visits"))
     n_blocks = F.ceil(F.col("size") / block_size).alias("n_blocks")
-    waiting = stored(waiting.select("value", n_blocks, side.alias("side")), "unsettled-members")
-
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    visitors = waiting.where("side.visits").select("value", every_block.alias("block"), F.col("side").alias("a"))
-    hosts = waiting.select("value", F.pmod(F.xxhash64("side.row"), "n_blocks").alias("block"), F.col("side").alias("b"))
-    a, b = F.col("a"), F.col("b")
-    meets_earlier = F.coalesce(F.arrays_overlap(a["earlier"], b["earlier"]), F.lit(False))
-    is_first_meeting = (~b["visits"] | (a["row"] < b["row"])) & ~meets_earlier
-    return (
-        visitors.join(hosts, ["value", "block"])
-        .where((a["component"] != b["component"]) & similarity.may_match(a, b) & is_first_meeting)
-        .select(b["row"].alias("a"), a["row"].alias("b"))
+    own_block = F.xxhash64("value", F.pmod(F.xxhash64("row"), n_blocks))
+    bundle = F.max_by(own_block, F.struct("size", "value")).over(Window.partitionBy("row")).alias("bundle")
+    return stored(waiting.select("value", n_blocks, bundle, side.alias("side")), "unsettled-members")
+
+
+def _bundle_meetings(waiting: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each visitor goes to every bundle with which it shares a list and in which some text may be like it."""
+    listed = waiting.groupBy("value", "n_blocks", "bundle").agg(F.collect_list("side").alias("sides"))
+    hosting = listed.select("value", F.pmod("bundle", "n_blocks").alias("block"), "bundle", "sides")
+    visiting = (
+        waiting.where("side.visits")
+        .groupBy("value", "n_blocks", F.col("bundle").alias("home"))
+        .agg(F.collect_list("side").alias("visitors"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     )
 
+    def has_prospect(visitor: Column) -> Column:
+        def is_worth_meeting(host: Column) -> Column:
+            meets_earlier = F.coalesce(F.arrays_overlap(visitor["earlier"], host["earlier"]), F.lit(False))
+            is_due = (visitor["component"] != host["component"]) & (~host["visits"] | (visitor["row"] < host["row"]))
+            return is_due & ~meets_earlier & similarity.may_match(visitor, host)
 
-def _links(pairs: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of those pairs of rows that pass the estimate and then the exact test.
+        return F.exists("sides", is_worth_meeting)
 
-    Whole sets are made again, and only for the texts that get as far as the exact test.
-    """
-    a, b = F.col("a"), F.col("b")
-    pairs = stored(pairs.distinct(), "overlaps")
-    sketches = _rows_in(pairs, rows).select("row", "n_shingles", "sketch")
-    estimated = _with_both(pairs, sketches).where(similarity.sketches_match(a, b))
-    candidates = stored(estimated.select(a["row"].alias("a"), b["row"].alias("b")), "candidates")
+    def attending(side: Column, is_host: bool) -> Column:
+        return _attendee(F.col("bundle"), side["row"], side["component"], is_host)
 
-    wanted = stored(_rows_in(candidates, rows).select("row_key", "row", "node"), "wanted")
-    shingles = text_function(rows.sparkSession, lambda batch: similarity.shingle_sets(batch).to_arrow(), "array<long>")
-    fetched = texts.join(broadcast_if_small(wanted), "row_key").dropDuplicates(["row"])
-    sets = stored(fetched.select("row", "node", shingles("text").alias("shingles")), "sets")
-    verified = _with_both(candidates, sets).where(similarity.sets_match(a["shingles"], b["shingles"]))
-    return verified.select(a["node"].alias("a"), b["node"].alias("b"))
+    coming = F.transform(F.filter("visitors", has_prospect), lambda visitor: attending(visitor, is_host=False))
+    visits = (
+        visiting.join(hosting, ["value", "block"])
+        .where(F.exists("visitors", has_prospect))
+        .groupBy("bundle", "home")
+        .agg(F.array_distinct(F.flatten(F.collect_list(coming))).alias("attendees"))
+    )
+    hosts = waiting.select(F.array(attending(F.col("side"), is_host=True)))
+    return visits.select("attendees").union(hosts).select(F.inline("attendees"))
 
 
-def _rows_in(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "paired-rows")
-    return rows.join(broadcast_if_small(named), "row", "semi")
+def _in_tiles(meetings: DataFrame, block_size: int) -> DataFrame:
+    """Deal each bundle's visitors into tiles, with its hosts in every one. A bundle without visitors has none."""
+    meetings = stored(meetings.distinct(), "meetings")
+    visited = meetings.where("NOT hosts").groupBy("bundle").agg(F.ceil(F.count("*") / block_size).alias("n_tiles"))
+    all_tiles, own_tile = F.sequence(F.lit(0), F.col("n_tiles") - 1), F.array(F.pmod(F.xxhash64("row"), "n_tiles"))
+    tile = F.explode(F.when(F.col("hosts"), all_tiles).otherwise(own_tile))
+    return stored(meetings.join(stored(visited, "bundles"), "bundle").withColumn("tile", tile), "tiles")
 
 
-def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Replace the row numbers ``a`` and ``b`` by their details.
+def _links(tiles: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of enough alike pairs to connect all those of each tile.
 
-    The busy side of the pairs is ``b``. It is joined last, when its partitions are large enough in bytes for
-    Spark to see the skew and split them.
+    Whole sets are made again, and only for the texts that get this far.
     """
-    for side in ("a", "b"):
-        keyed = details.select(F.col("row").alias(side), F.struct("*").alias("details"))
-        pairs = pairs.join(keyed, side).withColumn(side, F.col("details")).drop("details")
-    return pairs
+    wanted = stored(rows.join(tiles, "row", "semi").select("row_key", "row", "node"), "wanted")
+    shingles = text_function(rows.sparkSession, lambda batch: similarity.shingle_sets(batch).to_arrow(), "array<long>")
+    fetched = texts.join(broadcast_if_small(wanted), "row_key").dropDuplicates(["row"])
+    sets = fetched.select("row", "node", shingles("text").alias("shingles"))
+
+    def link(tile: pa.Table) -> pa.Table:
+        whole = Ragged.from_arrow(tile["shingles"].combine_chunks())
+        ends = spanning_links(whole, tile["hosts"].to_numpy(), tile["component"].to_numpy(), similarity)
+        return pa.table({"a": tile["node"].take(ends[:, 0]), "b": tile["node"].take(ends[:, 1])})
+
+    node = rows.schema["node"].dataType.simpleString()
+    return tiles.join(sets, "row").groupBy("bundle", "tile").applyInArrow(link, f"a {node}, b {node}")
+
+
+def spanning_links(sets: Ragged, is_host: np.ndarray, components: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """A link from each visitor to one alike host of every component that it is not yet connected with."""
+    hosts, components, links = np.flatnonzero(is_host), components.copy(), []
+    sketches, sizes = similarity.sketch_rows(sets), sets.sizes
+    for visitor in np.flatnonzero(~is_host):
+        own = sets.values[sets.bounds[visitor] : sets.bounds[visitor + 1]]
+        others = hosts[components[hosts] != components[visitor]]
+        likely = others[similarity.sketches_match(own, sketches[others], sizes[others])]
+        for host in likely[similarity.sets_match(own, sets.take(likely))]:
+            if components[host] != components[visitor]:
+                components[components == components[host]] = components[visitor]
+                links.append((visitor, host))
+    return np.array(links, np.int64).reshape(-1, 2)

@@ -16,6 +16,7 @@ from tablelearn.llm.spans import Ragged, bounds_of, mix, positions, word_hashes
 SKETCH_TYPE = "n_shingles long, fingerprint struct<low: long, high: long>, sketch array<long>, bitmap array<long>"
 
 _BITMAP_WORDS = 4
+_PADDING = -1
 # From this many times the sketch's size, a union is as good as infinite.
 _LARGE_UNION = 8
 
@@ -77,28 +78,39 @@ class Similarity:
         flipped = sum(F.bit_count(a["bitmap"][n].bitwiseXOR(b["bitmap"][n])) for n in range(_BITMAP_WORDS))
         sizes = a["n_shingles"], b["n_shingles"]
         is_sized_alike = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)
-        return is_sized_alike & (flipped <= 2 * self._pair_tolerance(a, b))
+        return is_sized_alike & (flipped <= 2 * self._tolerance(100 * sum(sizes) / (100 + self.percent)))
 
-    def sketches_match(self, a: Column, b: Column) -> Column:
-        """Estimate from the union's sketch, which is a uniform sample of the union, whether the sets can be alike."""
-        union = F.slice(F.sort_array(F.array_union(a["sketch"], b["sketch"])), 1, self.sketch_size)
-        unshared = F.array_except(union, F.array_intersect(a["sketch"], b["sketch"]))
-        return F.size(unshared) <= self._pair_tolerance(a, b)
+    def sketch_rows(self, sets: Ragged) -> np.ndarray:
+        """The sketch of each set as a row, padded with a value that no hash has."""
+        places = sets.bounds[:-1, None] + np.arange(self.sketch_size)
+        return np.where(places < sets.bounds[1:, None], sets.values.take(places, mode="clip"), _PADDING)
 
-    def sets_match(self, a: Column, b: Column) -> Column:
-        """The exact test on two whole sets, with the union's size written as the sizes less the intersection's."""
-        n_shared = F.size(F.array_intersect(a, b)).cast("long")
-        return (100 + self.percent) * n_shared >= self.percent * (F.size(a).cast("long") + F.size(b))
+    def sketches_match(self, own: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the set ``own`` can be like each of the sets that have these sketch rows and sizes.
 
-    def _pair_tolerance(self, a: Column, b: Column) -> Column:
-        return self._tolerance(100 * (a["n_shingles"] + b["n_shingles"]) / (100 + self.percent))
+        The smallest values of two sketches are the sketch of the union, and so a uniform sample of it. The
+        share of them that both sketches hold estimates the similarity.
+        """
+        k, sketch = self.sketch_size, own[: self.sketch_size]
+        n_smaller = np.searchsorted(sketch, sketches)
+        shared = sketch.take(n_smaller, mode="clip") == sketches
+        in_sample = np.arange(1, k + 1) + n_smaller - shared.cumsum(axis=1) < k
+        n_sampled = np.minimum(k, len(sketch) + np.minimum(sizes, k) - shared.sum(axis=1))
+        tolerances = self._tolerances.take(100 * (len(own) + sizes) // (100 + self.percent), mode="clip")
+        return n_sampled - (shared & in_sample).sum(axis=1) <= tolerances
+
+    def sets_match(self, own: np.ndarray, others: Ragged) -> np.ndarray:
+        """The exact test on whole sets, with the union's size written as the sizes less the intersection's."""
+        is_shared = own.take(np.searchsorted(own, others.values), mode="clip") == others.values
+        n_shared = Ragged(is_shared, others.bounds).sums(np.int64)
+        return (100 + self.percent) * n_shared >= self.percent * (len(own) + others.sizes)
 
     def _tolerance(self, largest_union: Column) -> Column:
         table = F.expr(f"array({', '.join(map(str, self._tolerances))})")
         return table[F.least(largest_union, F.lit(len(self._tolerances) - 1)).cast("int")]
 
     @cached_property
-    def _tolerances(self) -> list[int]:
+    def _tolerances(self) -> np.ndarray:
         """By the size of a union, the most unshared values that the sketch of two alike sets plausibly holds.
 
         Their number is hypergeometric, and binomial for the last entry, which stands for all larger unions.
@@ -114,4 +126,4 @@ class Similarity:
 
         k = self.sketch_size
         unlimited = [math.comb(k, n) * (100 - self.percent) ** n * self.percent ** (k - n) for n in range(k + 1)]
-        return list(accumulate(map(most_plausible, [*map(drawn_from, range(_LARGE_UNION * k)), unlimited]), max))
+        return np.maximum.accumulate([*map(most_plausible, [*map(drawn_from, range(_LARGE_UNION * k)), unlimited])])
