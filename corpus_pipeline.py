@@ -12,15 +12,14 @@ from tablelearn.llm.columns import spare_name
 from tablelearn.llm.exact_dedup import drop_exact_duplicates
 from tablelearn.llm.mixing import mix_sources
 from tablelearn.llm.near_dedup import drop_near_duplicates
-from tablelearn.llm.quality_classifier import fit_quality
 from tablelearn.llm.sketches import Similarity
 from tablelearn.sources.folders import job_folder
 from tablelearn.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's quality labels rejects."""
-    model, score = fit_quality(docs, jobs.training_labels(spark, sf_dir, "quality")), spare_name(docs, "score")
+    """Drop the documents that a classifier trained on the folder's labelled documents rejects."""
+    model, score = jobs.quality_model(spark, sf_dir), spare_name(docs, "score")
     return model.score(docs, score).where(F.col(score) >= jobs.QUALITY_THRESHOLD).drop(score)
 
 

@@ -4,8 +4,8 @@ Labelled pages tell how likely each kind of token is to lie within the content.
 probability, which is positive, and a tag its logarithm, which is negative. So paragraphs add up, the tags
 between them cost next to nothing, and the tags around them are walls. One linear scan finds the best run.
 
-Where a page marks its article, being inside or outside that mark is part of a token's kind. Pages without
-one are scored by what the same tokens were worth on all labelled pages.
+Where a page marks its article, by name or as the element around its headline, being inside or outside that
+mark is part of a token's kind. Other pages are scored by what the same tokens were worth on all labelled pages.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,7 +73,7 @@ def fit_extractor(pages: DataFrame, label: str | None = None, sample_size: int =
     """Learn the weights from about ``sample_size`` random pages.
 
     ``label`` names a column with each page's true main text, a block per line. Without it, pages label
-    themselves by their ``article`` or ``main`` element. Pages with neither label nor mark teach nothing.
+    themselves by their marked article. Pages with neither label nor mark teach nothing.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,9 +135,30 @@ def _places(tokens: list[Token]) -> list[str]:
         return ["inside" if token.article == own else "outside" for token in tokens]
     if any(token.main for token in tokens):
         return ["inside" if token.main else "outside" for token in tokens]
+    section = _headline_section(tokens)
+    if section:
+        return ["inside" if number in section else "outside" for number in range(len(tokens))]
     return ["anywhere"] * len(tokens)
 
 
+def _headline_section(tokens: list[Token]) -> range | None:
+    """The smallest element around the headline with a fifth of the other text, unless it looks like a whole page."""
+    start = end = next((number for number, token in enumerate(tokens) if token.kind == "<h1>"), None)
+    if start is None:
+        return None
+    sizes = [len(token.text.strip()) if token.text and token.kind != "h1" else 0 for token in tokens]
+    before = list(accumulate(sizes, initial=0))
+    for depth in range(tokens[start].depth, 1, -1):
+        while start > 0 and tokens[start - 1].depth >= depth:
+            start -= 1
+        while end < len(tokens) and tokens[end].depth >= depth:
+            end += 1
+        if (size := before[end] - before[start]) > before[-1] / 5:
+            in_links = sum(sizes[number] for number in range(start, end) if tokens[number].kind == "a")
+            return range(start, end) if size < before[-1] and in_links < size / 5 else None
+    return None
+
+
 def _examples(tokens: list[Token], truth: str | None) -> Iterator[tuple[tuple[str, str], bool]]:
     """Each token's place and kind, with whether it lies within the content."""
     places = _places(tokens)
@@ -155,7 +177,7 @@ def _examples(tokens: list[Token], truth: str | None) -> Iterator[tuple[tuple[st
 def _blocks(tokens: list[Token]) -> Iterator[tuple[str, list[int]]]:
     """The text of each block that has any, with the numbers of its tokens."""
     numbers: list[int] = []
-    for number, token in enumerate([*tokens, Token("</body>", None, 0, 0)]):
+    for number, token in enumerate([*tokens, Token("</body>", None)]):
         if token.text is not None:
             numbers.append(number)
         elif numbers and token.kind in _BREAKS:

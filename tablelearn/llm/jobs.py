@@ -10,7 +10,7 @@ from tablelearn.llm.language_id import fit_languages
 from tablelearn.llm.mixing import Mix, plan_mix
 from tablelearn.llm.near_dedup import find_near_duplicates
 from tablelearn.llm.packing import Capacity, pack_pieces, token_pieces
-from tablelearn.llm.quality_classifier import fit_quality
+from tablelearn.llm.quality_classifier import QualityModel, fit_quality
 from tablelearn.llm.quality_rules import apply_rules
 from tablelearn.llm.sketches import Similarity
 from tablelearn.llm.token_counts import count_tokens
@@ -35,9 +35,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def training_labels(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One column of the ``labels`` table as ``label``, for the documents that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+    return read_table(spark, tables, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def quality_model(spark: SparkSession, tables: str) -> QualityModel:
+    """The quality classifier that the labelled documents in the folder ``tables`` teach."""
+    return fit_quality(read_table(spark, tables, "documents"), training_labels(spark, tables, "quality"))
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -54,8 +59,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labelled documents and give every document its probability of being good."""
-    docs = read_table(spark, data_dir, "documents")
-    return _verdicts(fit_quality(docs, training_labels(spark, data_dir, "quality")).score(docs), QUALITY_THRESHOLD)
+    return _verdicts(quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents")), QUALITY_THRESHOLD)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,12 +47,14 @@ class Token(NamedTuple):
     """A tag such as ``<p>``, ``</p>`` or ``<nav furniture>``, or ``text`` whose ``kind`` is its link or block.
 
     ``article`` and ``main`` number the outermost enclosing elements of those names, and are 0 outside any.
+    ``depth`` counts all enclosing elements.
     """
 
     kind: str
     text: str | None
-    article: int
-    main: int
+    article: int = 0
+    main: int = 0
+    depth: int = 0
 
 
 class _Element(NamedTuple):
@@ -80,7 +82,7 @@ def tokenize(page: str) -> list[Token]:
         block, was_furniture = stack[parent.block_depth].name, parent.is_furniture
         if match.start() > position and not was_furniture:
             text = _decode(page[position : match.start()])
-            tokens.append(Token("a" if parent.in_link else block, text, parent.article, parent.main))
+            tokens.append(Token("a" if parent.in_link else block, text, parent.article, parent.main, len(stack)))
         position = match.end()
         if not match["name"]:
             continue
@@ -90,13 +92,13 @@ def tokenize(page: str) -> list[Token]:
             close(name)
         elif (block == "p" and name in BLOCKS and name != "br") or (block in _SELF_ENDING and name in _SELF_ENDING):
             close(block)
-        parent, kind = stack[-1], f"<{match['end']}{name}>"
+        parent, depth, kind = stack[-1], len(stack), f"<{match['end']}{name}>"
         if not (match["end"] or name in _VOID or match["attributes"][-2:] in _SELF_CLOSED):
-            stack.append(_element(name, match["attributes"], parent, len(stack), position))
+            stack.append(_element(name, match["attributes"], parent, depth, position))
             n_open[name] += 1
             kind = f"<{name} furniture>" if stack[-1].is_furniture else kind
         if not (parent.is_furniture or (match["end"] and was_furniture)):
-            tokens.append(Token(kind, None, parent.article, parent.main))
+            tokens.append(Token(kind, None, parent.article, parent.main, depth))
     return tokens
 
 

@@ -1,4 +1,7 @@
-"""Running array code on texts inside Spark tasks, with bounded memory."""
+"""Running array code on texts inside Spark tasks, with bounded memory.
+
+Bytes that are not valid UTF-8 reach that code as replacement characters.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -23,7 +26,7 @@ def text_function(
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
 
-    return F.arrow_udf(by_slice, returns)
+    return lambda text: F.arrow_udf(by_slice, returns)(F.make_valid_utf8(text))
 
 
 def map_texts(
@@ -38,7 +41,7 @@ def map_texts(
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
 
-    return df.mapInArrow(by_slice, schema)
+    return df.withColumn("text", F.make_valid_utf8("text")).mapInArrow(by_slice, schema)
 
 
 def slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:

@@ -26,7 +26,8 @@ def page(seed, layout):
         f"<aside><p>{aside}</p></aside><footer>© Site</footer>",
         "named": f"<div id=top-menu>{MENU}</div><div class='cookie-notice'><p>{aside}</p></div>"
         f"<div class='post has-sidebar'>{body}</div><div id=comments><p>{comment}</p><form>Reply</form></div>",
-        "bare": f"<table><tr><td>Welcome back{MENU}<td>{body}<tr><td><a href=/>Home</a> All rights reserved</table>",
+        "opaque": f"<div class=q>{MENU}<div class=x1><div>{body}</div></div><div class=x2><p>{comment}</p></div></div>",
+        "bare": f"<table><tr><td>Welcome back{MENU}<td>{body.replace('h1', 'p')}<tr><td>All rights reserved</table>",
     }
     head = "<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>x = '</p><p>no'</script></head>"
     return f"{head}<body>{layouts[layout]}", f"{title}\n{first}\n{last}"
@@ -48,7 +49,7 @@ def test_the_first_of_equal_runs_wins():
     assert best_run([2, -9, 2]) == slice(0, 1)
 
 
-@pytest.mark.parametrize("layout", ["marked", "named"])
+@pytest.mark.parametrize("layout", ["marked", "named", "opaque"])
 def test_weights_from_marked_pages_serve_other_layouts(extractor, layout):
     for html, text in (page(seed, layout) for seed in range(100, 110)):
         assert extractor.main_text(html) == text

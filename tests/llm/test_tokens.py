@@ -64,3 +64,9 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs, tokenizer_file):
     assert_rows(counted.select("doc_id", "n_tokens"), [(row[0], len(ids)) for row, ids in zip(ODD_ROWS, expected)])
     assert_passes_through(counted, odd_docs, ["n_tokens"])
     assert count_tokens(no_docs, tokenizer_file).isEmpty()
+
+
+def test_broken_bytes_count_as_replacement_characters(spark, tokenizer_file):
+    # A deliberately corrupted text, made up for the test.
+    counted = count_tokens(spark.sql("SELECT string(X'61FF62') AS text"), tokenizer_file)
+    assert values(counted, "n_tokens") == list(map(len, plain_ids(Tokenizer.from_file(tokenizer_file), ["a\ufffdb"])))
