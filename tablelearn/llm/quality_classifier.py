@@ -38,7 +38,9 @@ _BYTE_CLASSES = [
 ]
 
 _N_FOLDS = 4
+# Every task sends a full set of equations, so there should not be too many.
 _ROWS_PER_TASK = 20_000
+_MAX_TASKS = 2_000
 # Ridge scores are calibrated in steps of this size, between -1 and 2.
 _SCORE_STEP = 0.002
 
@@ -138,7 +140,7 @@ def fit_quality(
     widths = bandwidth * math.sqrt(len(centre)) * np.maximum(spread.toArray(), 0.05)
     features = FourierFeatures.draw(centre.toArray(), widths, n_features, seed)
 
-    examples = examples.repartition(math.ceil(n_examples / _ROWS_PER_TASK))
+    examples = examples.repartition(min(math.ceil(n_examples / _ROWS_PER_TASK), _MAX_TASKS))
     by_fold = _normal_equations(examples, features)
     overall = by_fold.sum(axis=0)
     out_of_fold = np.stack([_solve(overall - own, penalty) for own in by_fold])
