@@ -1,13 +1,17 @@
 """First rows, ranks and running totals."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.execution import checkpointed
 from tablelearn.functions.sql import column
 
+SLICE = "_slice"
+
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column] = (), by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows in ``order``, of the table or of each ``by`` group.
@@ -28,6 +32,14 @@ def rank_report(report: DataFrame, order: Sequence[Column], name: str, by: Seque
     return report.withColumn(name, F.row_number().over(Window.partitionBy(*map(column, by)).orderBy(*order)))
 
 
+def with_slices(stored: DataFrame, name: str) -> DataFrame:
+    """Number similarly filled ranges of a column of finite numbers, from the lowest up, without moving a row."""
+    n_slices = 4 * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = stored.approxQuantile(name, [n / n_slices for n in range(1, n_slices)], 0.25 / n_slices)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    return Bucketizer(splits=splits, inputCol=name, outputCol=SLICE).transform(stored)
+
+
 def running_totals(df: DataFrame, values: Sequence[str], order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<value>_so_far`` and ``<value>_total`` within each ``by`` group, however large it is.
 
@@ -37,16 +49,16 @@ def running_totals(df: DataFrame, values: Sequence[str], order: Sequence[Column]
     their bounds come from a sample and the opening rows only fit one particular cut.
     """
     group = [column(key) for key in by]
-    sliced = checkpointed(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpointed(df.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
 
     whole = Window.partitionBy(*group)
-    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        sliced.groupBy(*group, "_slice")
+        sliced.groupBy(*group, SLICE)
         .agg(*(F.sum(column(value)).alias(value) for value in values))
         .select(
             *group,
-            "_slice",
+            SLICE,
             F.lit(True).alias("_opening"),
             *(F.sum(column(value)).over(earlier).alias(value) for value in values),
             *(F.sum(column(value)).over(whole).alias(f"{value}_total") for value in values),
@@ -54,7 +66,7 @@ def running_totals(df: DataFrame, values: Sequence[str], order: Sequence[Column]
     )
 
     so_far = (
-        Window.partitionBy(*group, "_slice")
+        Window.partitionBy(*group, SLICE)
         .orderBy(F.col("_opening").desc_nulls_last(), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.execution import in_fewer_tasks
+from tablelearn.execution import checkpointed, in_fewer_tasks
 from tablelearn.functions.sql import array, column, literal
 from tablelearn.operators.metrics import prediction_pairs
-from tablelearn.operators.ordering import running_totals
+from tablelearn.operators.ordering import SLICE, running_totals, with_slices
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -38,14 +38,24 @@ def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
     """``n_pos``, ``n_neg`` and the exact ``auc_score``, which is null if a class is absent.
 
     The area is the chance that a random label-1 row outscores a random label-0 row, ties counting half.
+    Each slice of the scores counts the pairs within itself, and pairs across slices follow from their totals.
     """
+    group = [column(key) for key in by]
+    in_slice = Window.partitionBy(*group, SLICE).orderBy(F.desc("score"))
+    slices = (
+        with_slices(checkpointed(_score_counts(scored, label, score, by)), "score")
+        .withColumn("pos_so_far", F.sum("pos").over(in_slice))
+        .groupBy(*group, SLICE)
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), _pairs_won().alias("won"))
+    )
+    above = F.sum("pos").over(Window.partitionBy(*group).orderBy(F.desc(SLICE))) - F.col("pos")
     return (
-        _tallies(scored, label, score, by)
-        .groupBy(*map(column, by))
+        slices.withColumn("won", F.col("won") + above.cast("double") * F.col("neg"))
+        .groupBy(*group)
         .agg(
             F.zeroifnull(F.sum("pos")).alias("n_pos"),
             F.zeroifnull(F.sum("neg")).alias("n_neg"),
-            _area().alias("auc_score"),
+            _share_of_pairs(F.sum("won")).alias("auc_score"),
         )
     )
 
@@ -104,22 +114,28 @@ def approx_roc_auc(
         .agg(
             F.zeroifnull(F.max("n_pos")).alias("n_pos"),
             F.zeroifnull(F.max("n_neg")).alias("n_neg"),
-            _area().alias("auc_score"),
+            _share_of_pairs(_pairs_won()).alias("auc_score"),
         )
     )
 
 
 def _tallies(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     """Rows of each class per distinct score, with their running totals from the highest score down."""
-    counts = prediction_pairs(scored, label, score, by).groupBy(*map(column, by), "score").agg(*_class_counts())
-    return running_totals(counts, ["pos", "neg"], [F.desc("score")], by)
+    return running_totals(_score_counts(scored, label, score, by), ["pos", "neg"], [F.desc("score")], by)
+
+
+def _score_counts(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    return prediction_pairs(scored, label, score, by).groupBy(*map(column, by), "score").agg(*_class_counts())
 
 
 def _class_counts() -> list[Column]:
     return [F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")]
 
 
-def _area() -> Column:
-    """The area from tallies. Pairs are counted in doubles, as their number can pass 64 bits."""
-    pairs_won = F.sum(F.col("neg") * (F.col("pos_so_far") - F.col("pos") / 2))
-    return F.try_divide(pairs_won, F.sum("pos").cast("double") * F.sum("neg"))
+def _pairs_won() -> Column:
+    """The pairs of tallied rows that label 1 wins. They are counted in doubles, as they can pass 64 bits."""
+    return F.sum(F.col("neg") * (F.col("pos_so_far") - F.col("pos") / 2))
+
+
+def _share_of_pairs(won: Column) -> Column:
+    return F.try_divide(won, F.sum("pos").cast("double") * F.sum("neg"))

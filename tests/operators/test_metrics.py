@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from tablelearn.functions.amounts import gate_prediction
-from tablelearn.operators.metrics import confusion_report, cross_validation_report, regression_errors
+from tablelearn.operators.metrics import confusion_report, cross_validation_report, gini_index, regression_errors
 from tablelearn.operators.roc import approx_roc_auc, best_threshold, roc_auc, roc_curve
 from tests import brute_force
 from tests.support import assert_rows, rows_by
@@ -95,3 +95,12 @@ def test_a_stopped_run_cannot_win_and_folds_weigh_alike(table):
             ("nets", "stopped", 1, 1, 1.0, False),
         ],
     )
+
+
+def test_the_gini_index_of_a_case_worked_by_hand(table):
+    rows = table("y double, p double", [(0.0, -0.0), (0.0, 5.0), (1.0, 0.0), (3.0, 9.0)])
+    # The amounts 1 and 3 get the ranks 1.5 and 4, where 3 and 4 would be best.
+    expected = [("model", 4, 7 / 16, 7 / 10), ("flat", 4, 0.0, 0.0), ("reversed", 4, -10 / 16, -1.0)]
+    assert_rows(gini_index(rows, "y", {"model": "p", "flat": "1", "reversed": "-y"}), expected)
+    assert_rows(gini_index(rows.selectExpr("2 AS y", "p"), "y", {"model": "p"}), [("model", 4, 0.0, None)])
+    assert_rows(gini_index(rows.selectExpr("-y AS y", "p"), "y", {"model": "p"}), [("model", 4, None, None)])

@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from tablelearn.functions.amounts import gate_prediction, nonzero_label
+from tablelearn.functions.amounts import gate_prediction, nonzero_label, undersampling_corrected
 from tablelearn.functions.cells import first_unusable, is_missing, is_usable
 from tablelearn.functions.draws import PortableDraws, SeededDraws
 from tablelearn.functions.numbers import TYPE_NAMES, narrowest_type
@@ -89,3 +89,10 @@ def test_purposes_and_seeds_are_independent(spark):
 def test_a_share_outside_the_unit_interval_is_refused():
     with pytest.raises(ValueError, match="between 0 and 1"):
         SeededDraws("id").below("sample", 70)
+
+
+def test_a_probability_is_corrected_for_the_zeros_that_were_left_out(table):
+    # Keeping a tenth of the zeros turns 1 claim in 11 into 1 in 2, and 9 in 19 into 9 in 10.
+    learned = table("p double", [0.0, 0.5, 0.9, 1.0])
+    corrected = learned.selectExpr(f"{undersampling_corrected('p', 0.1)} AS q")
+    assert values(corrected, "q") == pytest.approx([0, 1 / 11, 9 / 19, 1])
