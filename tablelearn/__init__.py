@@ -5,4 +5,4 @@ fits and tunes learners and ``sources`` reads and stores tables. ``plans`` and `
 them into ready-made jobs. The caller owns the Spark session.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
