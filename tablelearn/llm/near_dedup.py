@@ -85,27 +85,29 @@ def _same_sets(rows: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each ``value`` and each ``member`` that is listed under it.
+    """A row for each ``member`` that is listed under a ``value``, with the ``count`` of sketches that hold it.
 
     Rare values come first, so the common phrases that would make huge lists are seldom listed. A value that
     only one sketch has uses up a place but needs no list.
     """
     retained = rows.select("row", F.explode("sketch").alias("value"))
     shared = stored(retained.groupBy("value").count().where(F.col("count") > 1), "shared-values")
+    # A text's values come from all over, so there is nothing to merge before the shuffle.
     ranked = (
         retained.join(shared, "value")
+        .repartition("row")
         .groupBy("row")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("values"),
+            F.sort_array(F.collect_list(F.struct("count", "value"))).alias("entries"),
             F.sum(F.log("count")).alias("commonness"),
         )
     )
-    n_unique = F.least("n_shingles", F.lit(similarity.sketch_size)) - F.size("values")
+    n_unique = F.least("n_shingles", F.lit(similarity.sketch_size)) - F.size("entries")
     n_listed = F.greatest(similarity.n_indexed(F.col("n_shingles")) - n_unique, F.lit(0)).cast("int")
-    listed = rows.join(ranked, "row").select("*", F.posexplode(F.slice("values", 1, n_listed)).alias("place", "value"))
-    earlier = F.array(*(F.get("values", F.col("place") - back) for back in (1, 2)))
+    listed = rows.join(ranked, "row").select("*", F.posexplode(F.slice("entries", 1, n_listed)).alias("place", "entry"))
+    earlier = F.array(*(F.get("entries", F.col("place") - back)["value"] for back in (1, 2)))
     member = F.struct("row", "n_shingles", "bitmap")
-    return stored(listed.select("value", member.alias("member"), "commonness", earlier.alias("earlier")), "lists")
+    return stored(listed.select("entry.*", member.alias("member"), "commonness", earlier.alias("earlier")), "lists")
 
 
 def _hub_meetings(members: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -114,13 +116,12 @@ def _hub_meetings(members: DataFrame, similarity: Similarity, block_size: int) -
     That one may be a stranger to a large group. So a long list also has a random hub, which is likely to
     belong to its largest group.
     """
-    size = F.count("*")
-    random_hub = F.when(size > block_size, F.min_by("member", F.xxhash64("member.row")))
+    random_hub = F.min_by("member", F.when(F.col("count") > block_size, F.xxhash64("member.row")))
     hubs = F.array_compact(F.array(F.max_by("member", _typicality()), random_hub))
-    lists = stored(members.groupBy("value").agg(size.alias("size"), hubs.alias("hubs")).where("size > 1"), "hubs")
+    lists = stored(members.groupBy("value").agg(F.count("*").alias("n"), hubs.alias("hubs")).where("n > 1"), "hubs")
     member, hub = F.col("member"), F.col("hub")
     visits = (
-        members.join(lists, "value")
+        members.join(broadcast_if_small(lists), "value")
         .withColumn("hub", F.explode("hubs"))
         .where((member["row"] != hub["row"]) & similarity.may_match(member, hub))
     )
@@ -147,7 +148,7 @@ def _unsettled(members: DataFrame, components: DataFrame, block_size: int) -> Da
     known = components.select(F.col("node.row").alias("row"), F.col("component.row").alias("component"))
     placed = (
         members.withColumn("row", F.col("member.row"))
-        .join(known, "row", "left")
+        .join(broadcast_if_small(known), "row", "left")
         .withColumn("component", F.coalesce("component", "row"))
     )
     parts = placed.groupBy("value", "component").agg(F.count("*").alias("size"), F.max(_typicality()).alias("hub"))
@@ -158,7 +159,7 @@ def _unsettled(members: DataFrame, components: DataFrame, block_size: int) -> Da
         F.max("hub")["row"].alias("hub"),
     )
     unsettled = stored(lists.where((F.col("n_components") > 1) & (F.col("size") > 2)), "unsettled-lists")
-    waiting = placed.join(unsettled, "value").where(F.col("row") != F.col("hub"))
+    waiting = placed.join(broadcast_if_small(unsettled), "value").where(F.col("row") != F.col("hub"))
     side = F.struct("member.*", "component", "earlier", (F.col("component") != F.col("largest")).alias("visits"))
     n_blocks = F.ceil(F.col("size") / block_size).alias("n_blocks")
     own_block = F.xxhash64("value", F.pmod(F.xxhash64("row"), n_blocks))

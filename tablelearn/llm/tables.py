@@ -9,8 +9,8 @@ from tablelearn.execution import shared_dir
 from tablelearn.functions.draws import SEED
 from tablelearn.llm.columns import row_key, spare_name
 
-# The most narrow rows that are sent to every executor: about 50 MB as a hash table.
-MAX_BROADCAST_ROWS = 500_000
+# The most narrow rows that are sent to every executor: some 20 to 80 MB as a hash table.
+MAX_BROADCAST_ROWS = 300_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
