@@ -29,14 +29,14 @@ _FURNITURE_WORDS = frozenset(
 )
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(iframe|noscript|script|style|template|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
-      | <[!?][^>]*+>?
-      | \Z""",
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (iframe|noscript|script|style|template|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
+           | [!?][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\s(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 # Class names such as "has-sidebar" describe a wrapper, not the thing itself.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,7 +68,7 @@ class _Element(NamedTuple):
 
 def tokenize(page: str) -> list[Token]:
     """The page's tokens, in linear time. Code and comments are left out, and a piece of furniture is a single tag."""
-    tokens, stack, n_open, position = [], [_Element()], Counter(), 0
+    tokens, stack, n_open, position, has_headline = [], [_Element()], Counter(), 0, False
 
     def close(name: str) -> None:
         while n_open[name]:
@@ -77,7 +77,8 @@ def tokenize(page: str) -> list[Token]:
             if closed == name:
                 break
 
-    for match in _MARKUP.finditer(page):
+    # The empty comment ends any last text.
+    for match in _MARKUP.finditer(page + "<!>"):
         parent = stack[-1]
         block, was_furniture = stack[parent.block_depth].name, parent.is_furniture
         if match.start() > position and not was_furniture:
@@ -92,6 +93,9 @@ def tokenize(page: str) -> list[Token]:
             close(name)
         elif (block == "p" and name in BLOCKS and name != "br") or (block in _SELF_ENDING and name in _SELF_ENDING):
             close(block)
+        if name == "h1" and not has_headline and _is_story(n_open):
+            # What encloses the headline is a wrapper, even if it is a form or named after a sidebar.
+            stack, has_headline = [element._replace(is_furniture=False) for element in stack], True
         parent, depth, kind = stack[-1], len(stack), f"<{match['end']}{name}>"
         if not (match["end"] or name in _VOID or match["attributes"][-2:] in _SELF_CLOSED):
             stack.append(_element(name, match["attributes"], parent, depth, position))
@@ -102,13 +106,19 @@ def tokenize(page: str) -> list[Token]:
     return tokens
 
 
+def _is_story(n_open: Counter) -> bool:
+    is_wrapped = n_open["article"] or (n_open["form"] and not n_open["header"])
+    return bool(is_wrapped) and not (n_open["aside"] or n_open["footer"] or n_open["nav"])
+
+
 def _decode(text: str) -> str:
     # Python refuses to convert numbers of thousands of digits, which stand for no character anyway.
     return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _element(name: str, attributes: str, parent: _Element, depth: int, number: int) -> _Element:
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    found = _ATTRIBUTE.findall(attributes) if attributes and _TELLING_ATTRIBUTE.search(attributes) else ()
+    values = {key.lower(): "".join(value) for key, *value in found}
     is_main = name == "main" or values.get("role") == "main"
     is_furniture = parent.is_furniture or _is_furniture(name, values, in_article=bool(parent.article or parent.main))
     return _Element(

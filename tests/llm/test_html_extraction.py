@@ -27,6 +27,7 @@ def page(seed, layout):
         "named": f"<div id=top-menu>{MENU}</div><div class='cookie-notice'><p>{aside}</p></div>"
         f"<div class='post has-sidebar'>{body}</div><div id=comments><p>{comment}</p><form>Reply</form></div>",
         "opaque": f"<div class=q>{MENU}<div class=x1><div>{body}</div></div><div class=x2><p>{comment}</p></div></div>",
+        "wrapped": f"<form><div class='sidebar-left'><nav>{MENU}</nav><article>{body}</article><aside>{aside}</aside>",
         "bare": f"<table><tr><td>Welcome back{MENU}<td>{body.replace('h1', 'p')}<tr><td>All rights reserved</table>",
     }
     head = "<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>x = '</p><p>no'</script></head>"
@@ -49,7 +50,7 @@ def test_the_first_of_equal_runs_wins():
     assert best_run([2, -9, 2]) == slice(0, 1)
 
 
-@pytest.mark.parametrize("layout", ["marked", "named", "opaque"])
+@pytest.mark.parametrize("layout", ["marked", "named", "opaque", "wrapped"])
 def test_weights_from_marked_pages_serve_other_layouts(extractor, layout):
     for html, text in (page(seed, layout) for seed in range(100, 110)):
         assert extractor.main_text(html) == text
