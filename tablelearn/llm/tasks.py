@@ -16,15 +16,21 @@ from tablelearn.execution import ship_library
 # The working arrays of a slice are some twenty times its size, and are fastest while they fit the CPU's caches.
 SLICE_BYTES = 2**19
 
+# A batch is held several times over outside the heap, by both the JVM and Python. Spark's default is 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that calls ``function`` on slices of whole texts, for one result per text."""
-    ship_library(spark)
+    _prepare(spark)
 
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
+        _release_memory()
 
     return lambda text: F.arrow_udf(by_slice, returns)(F.make_valid_utf8(text))
 
@@ -36,10 +42,11 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` with batches that hold about ``slice_bytes`` in their ``text`` column."""
-    ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
+        _release_memory()
 
     return df.withColumn("text", F.make_valid_utf8("text")).mapInArrow(by_slice, schema)
 
@@ -53,3 +60,16 @@ def slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
         last = max(first + 1, int(np.searchsorted(ends, limit, side="right")))
         yield slice(first, last)
         first = last
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and make batches small unless the session has a size of its own."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

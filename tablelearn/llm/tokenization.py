@@ -23,9 +23,9 @@ from tablelearn.llm.columns import WHITE_SPACE
 from tablelearn.llm.hash_table import ABSENT, HashTable
 from tablelearn.llm.spans import Ragged, Spans, bounds_of, byte_class, is_in_class, text_bytes
 
-# A worker forgets its pieces once it holds this many of them or of their ids, about 100 MB in all.
-CACHED_PIECES = 2**21
-CACHED_IDS = 2**23
+# A worker forgets its pieces once it holds this many of them or of their ids, about 60 MB in all.
+CACHED_PIECES = 2**20
+CACHED_IDS = 5_000_000
 
 _PIECES_PER_CALL = 2**12
 
