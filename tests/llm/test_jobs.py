@@ -11,12 +11,15 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tablelearn.llm import duckdb_sql, jobs
+from tablelearn.llm import duckdb_sql, jobs, tables
 from tablelearn.llm.__main__ import main
+from tablelearn.llm.near_dedup import drop_near_duplicates
+from tablelearn.llm.sketches import Similarity
 from tablelearn.llm.tokenization import tokenizer_path
+from tablelearn.sources.tables import read_table
 from tests import datasets
 from tests.llm.corpus import held_out_rows, words
-from tests.support import assert_matches_sql, assert_rows, values
+from tests.support import assert_matches_sql, assert_rows, plan_of, run_sql, values
 
 
 @pytest.mark.parametrize(
@@ -111,3 +114,15 @@ def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, tiny_dir, tmp_path,
     assert Counter(values((folder / "near_dedup").read_table(), "doc_id")) == Counter(survivors)
     assert (folder / "mixing").read_table().columns == docs.columns
     assert set(values(packed, "doc_id")) == set(values((folder / "mixing").read_table(), "doc_id"))
+
+
+def test_tables_too_large_to_broadcast_give_the_same_documents(spark, tiny_dir, monkeypatch):
+    docs = read_table(spark, tiny_dir, "documents")
+    expected = run_sql(f"SELECT doc_id FROM ({duckdb_sql.NEAR_DUPLICATES}) WHERE kept", tiny_dir)["doc_id"].to_pylist()
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = drop_near_duplicates(docs.union(docs), Similarity(shingle_words=2))
+        assert "Broadcast" not in plan_of(kept) and sorted(values(kept, "doc_id")) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
