@@ -74,6 +74,13 @@ class Ragged(NamedTuple):
         is_new[self.bounds] = True
         return Ragged(values, self.bounds).where(is_new[:-1])
 
+    def is_repeat(self) -> np.ndarray:
+        """Marks all but one occurrence of each hash within each text."""
+        keys = mix(self.values) + np.repeat(np.arange(len(self.sizes), dtype=np.uint64), self.sizes)
+        order, repeats = np.argsort(keys), np.zeros(len(keys), np.bool_)
+        repeats[order[1:]] = np.diff(keys[order]) == 0
+        return repeats
+
     def grams(self, offsets: tuple[int, ...]) -> Ragged:
         """Hash the hashes that stand at ``offsets`` from each position: (0, 1) for pairs, (0, 2) to skip one."""
         n = max(len(self.values) - offsets[-1], 0)

@@ -26,7 +26,7 @@ _LETTERS = byte_class((string.ascii_lowercase + string.digits).encode() + NON_AS
 # Pairs of words, and pairs that skip a word.
 _GRAMS = ((0, 1), (0, 2))
 # A word also counts by its first bytes, which its inflections share.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 9)
 
 _EXAMPLES_PER_SHARD = 4_000
 
@@ -37,7 +37,7 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 5.0
     l2: float = 0.1
     passes: int = 4
 
@@ -159,14 +159,20 @@ def _summed_changes(shards: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndar
 
 
 def _features(texts: pa.Array) -> list[Ragged]:
-    """The hashes of each kind of feature: words, their pairs and their stems."""
+    """The hashes of each kind of feature: words, their pairs, their stems, and stems that several words share.
+
+    One harmless word may begin like an insult by chance, but two different ones in a text seldom do.
+    """
     found = find_words(pc.utf8_lower(texts), _LETTERS)
     words = Ragged(found.hashes(), found.bounds)
     kinds = [words, *map(words.grams, _GRAMS)]
+    is_new = ~words.is_repeat()
     for length in _STEM_BYTES:
-        starts = Ragged(found.starts, found.bounds).where(found.lengths > length)
-        stems = found._replace(starts=starts.values, lengths=np.full(len(starts.values), length))
-        kinds.append(Ragged(mix(stems.hashes()), starts.bounds))
+        starts = Ragged(found.starts, found.bounds).where(is_new & (found.lengths > length))
+        cut = found._replace(starts=starts.values, lengths=np.full(len(starts.values), length))
+        stems = Ragged(mix(cut.hashes()), starts.bounds)
+        shared = stems.where(stems.is_repeat())
+        kinds += [stems, Ragged(mix(shared.values), shared.bounds)]
     return kinds
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tablelearn.llm.hash_table import ABSENT, HashTable
 from tablelearn.llm.sketches import Similarity
-from tablelearn.llm.spans import find_words
+from tablelearn.llm.spans import Ragged, find_words, word_hashes
 from tablelearn.llm.tasks import slices
 from tests.llm.corpus import shingles, words
 
@@ -44,3 +44,10 @@ def test_a_hash_table_keeps_keys_that_all_want_one_slot():
     assert table.get(keys).tolist() == [*range(64), *[ABSENT] * 36]
     with pytest.raises(OverflowError):
         table.add(keys[64:65], np.array([0]))
+
+
+def test_repeats_are_found_within_each_text_only():
+    words = word_hashes(pa.array(["a b a a", None, "a b", "", "b b"]))
+    assert Ragged(words.is_repeat(), words.bounds).sums().tolist() == [2, 0, 0, 0, 1]
+    assert words.where(~words.is_repeat()).distinct().to_arrow() == words.distinct().to_arrow()
+    assert len(word_hashes(pa.array([""])).is_repeat()) == 0
