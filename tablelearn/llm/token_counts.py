@@ -29,9 +29,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 2**16, sampl
     The table holds the ``table_size`` commonest pre-tokens of about ``sample_size`` random texts. Both numbers
     affect only the speed: every pre-token of every text is counted.
 
-    Null and empty texts have 0 tokens, and a special token's string counts as that token. Each row is counted
-    on its own, so repeated rows stay and an empty table stays empty. A column named ``n_tokens`` is replaced;
-    all others pass through, nulls included.
+    Null and empty texts have 0 tokens, and a special token's string counts as that token under a JSON file
+    and as plain text under a SentencePiece model. Each row is counted on its own, so repeated rows stay and an
+    empty table stays empty. A column named ``n_tokens`` is replaced; all others pass through, nulls included.
     """
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
@@ -50,7 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 2**16, sampl
     return docs.withColumn("n_tokens", text_function(spark, count, "long")(text_or_empty()))
 
 
-def frequent_lengths(sample: DataFrame, definition: Broadcast[str], size: int) -> HashTable:
+def frequent_lengths(sample: DataFrame, definition: Broadcast[str | bytes], size: int) -> HashTable:
     """The token counts of the sample's ``size`` commonest pre-tokens, merged from a few tasks' own lists."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 import os
 import string
+from abc import ABC, abstractmethod
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +56,12 @@ _SPLITTABLE = [
     ),
 ]
 
+# How SentencePiece writes a space, and the last byte of a space in either form.
+_SPACE_MARK = "▁"
+_SPACE_ENDS = byte_class(space.encode()[-1] for space in (" ", _SPACE_MARK))
+# Every built-in SentencePiece normalization, other than none, changes this text.
+_UNNORMALIZED = " A  \N{LATIN SMALL LIGATURE FI}\t\n "
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
@@ -63,54 +71,32 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a ``tokenizers`` JSON file to the executors, which therefore need no copy of it."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str | bytes]:
+    """Send a ``tokenizers`` JSON file or a SentencePiece ``.model`` to the executors, which need no copy of it."""
+    file = Path(path)
+    return spark.sparkContext.broadcast(file.read_bytes() if file.suffix == ".model" else file.read_text("utf-8"))
 
 
 @lru_cache(maxsize=1)
-def worker_tokenizer(definition: str) -> CachingTokenizer:
+def worker_tokenizer(definition: str | bytes) -> PieceCache:
     """This process's tokenizer, whose cache lasts from task to task."""
-    return CachingTokenizer(definition)
+    return CachingSentencePiece(definition) if isinstance(definition, bytes) else CachingTokenizer(definition)
 
 
-class CachingTokenizer:
+class PieceCache(ABC):
     """Encodes without added special tokens, truncation or padding. Pieces are recognised by a 64-bit hash."""
 
-    def __init__(self, definition: str, capacity: int = CACHED_PIECES) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        added = settings["added_tokens"]
-        is_known = (settings["normalizer"], settings["pre_tokenizer"]) in _SPLITTABLE
-        self._is_splittable = is_known and not any(token["normalized"] for token in added)
-        self._special_strings = [token["content"] for token in added]
+    def __init__(self, capacity: int) -> None:
         self._capacity = capacity
         self._forget(0)
 
+    @abstractmethod
     def split(self, texts: pa.Array) -> Spans:
-        """Cut the texts into pieces of one or a few whole pre-tokens.
+        """Cut the texts into pieces whose ids, strung together, are those of the whole texts."""
 
-        A cut goes before the last white space ahead of a word, also after it unless it is a space, and
-        between a letter or digit and punctuation. A text that holds a special token's string stays whole, as
-        does every text under a tokenizer of an unknown kind.
-        """
-        data, offsets = text_bytes(texts)
-        cuts = np.zeros(len(data) + 1, np.bool_)
-        if self._is_splittable and len(data) > 1:
-            leads_word = is_in_class(data, _WHITE)[:-1] & is_in_class(data, _SOLID)[1:]
-            leads_word[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
-            cuts[:-2] = leads_word
-            cuts[1:-1] |= leads_word & (np.frombuffer(data, np.uint8)[:-1] != ord(" "))
-            cuts[1:-1] |= is_in_class(data, _ALPHANUMERIC)[:-1] & is_in_class(data, _PUNCTUATION)[1:]
-            for special in self._special_strings:
-                if special.encode() in data:
-                    holds_it = pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)
-                    cuts[:-1] &= np.repeat(~holds_it, np.diff(offsets))
-        cuts[offsets] = True
-        edges = np.flatnonzero(cuts)
-        return Spans(data, offsets, edges[:-1], np.diff(edges), np.searchsorted(edges, offsets))
+    @abstractmethod
+    def _encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of all pieces, and how many each has."""
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's token ids."""
@@ -134,12 +120,11 @@ class CachingTokenizer:
         return places >> 32, places & (2**32 - 1)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
+        ids, lengths = self._encode_pieces(pieces)
         bounds = self._n_ids + bounds_of(lengths)
         if bounds[-1] > len(self._ids):
             self._ids = np.resize(self._ids, bounds[-1] * 3 // 2)
-        self._ids[bounds[0] : bounds[-1]] = encoded.ids
+        self._ids[bounds[0] : bounds[-1]] = ids
         self._n_ids = bounds[-1]
         self._places.add(hashes, bounds[:-1] << 32 | lengths)
 
@@ -147,3 +132,81 @@ class CachingTokenizer:
         self._places = HashTable(max(self._capacity, room))
         self._ids = np.zeros(0, "<u4")
         self._n_ids = 0
+
+
+class CachingTokenizer(PieceCache):
+    """For the JSON files of the ``tokenizers`` library."""
+
+    def __init__(self, definition: str, capacity: int = CACHED_PIECES) -> None:
+        super().__init__(capacity)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        settings = json.loads(definition)
+        added = settings["added_tokens"]
+        is_known = (settings["normalizer"], settings["pre_tokenizer"]) in _SPLITTABLE
+        self._is_splittable = is_known and not any(token["normalized"] for token in added)
+        self._special_strings = [token["content"] for token in added]
+
+    def split(self, texts: pa.Array) -> Spans:
+        """Cut the texts into pieces of one or a few whole pre-tokens.
+
+        A cut goes before the last white space ahead of a word, also after it unless it is a space, and
+        between a letter or digit and punctuation. A text that holds a special token's string stays whole, as
+        does every text under a tokenizer of an unknown kind.
+        """
+        data, offsets = text_bytes(texts)
+        cuts = np.zeros(len(data) + 1, np.bool_)
+        if self._is_splittable and len(data) > 1:
+            leads_word = is_in_class(data, _WHITE)[:-1] & is_in_class(data, _SOLID)[1:]
+            leads_word[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+            cuts[:-2] = leads_word
+            cuts[1:-1] |= leads_word & (np.frombuffer(data, np.uint8)[:-1] != ord(" "))
+            cuts[1:-1] |= is_in_class(data, _ALPHANUMERIC)[:-1] & is_in_class(data, _PUNCTUATION)[1:]
+            for special in self._special_strings:
+                if special.encode() in data:
+                    holds_it = pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)
+                    cuts[:-1] &= np.repeat(~holds_it, np.diff(offsets))
+        cuts[offsets] = True
+        edges = np.flatnonzero(cuts)
+        return Spans(data, offsets, edges[:-1], np.diff(edges), np.searchsorted(edges, offsets))
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
+
+
+class CachingSentencePiece(PieceCache):
+    """For SentencePiece models, which alone need the ``sentencepiece`` library."""
+
+    def __init__(self, definition: bytes, capacity: int = CACHED_PIECES) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        super().__init__(capacity)
+        self._model = model = SentencePieceProcessor(model_proto=definition)
+        ids = list(range(model.vocab_size()))
+        # A BPE model scores its tokens by rank. Another kind could break ties differently in a shorter text.
+        is_bpe = all(score.is_integer() for score in model.get_score(ids))
+        joins_words = any(_SPACE_MARK in token.lstrip(_SPACE_MARK) for token in model.id_to_piece(ids))
+        only_marks_spaces = model.normalize(_UNNORMALIZED) == f" {_UNNORMALIZED}".replace(" ", _SPACE_MARK)
+        self._is_splittable = is_bpe and only_marks_spaces and not joins_words
+
+    def split(self, texts: pa.Array) -> Spans:
+        """Cut at the first space after each word, and leave it out, since the model puts one before every piece.
+
+        Texts stay whole under a model that rewrites them or has tokens of several words.
+        """
+        data, offsets = text_bytes(texts)
+        gaps = np.zeros(len(data) + 1, np.bool_)
+        if self._is_splittable and len(data) > 1:
+            gaps[1:-1] = (np.frombuffer(data, np.uint8)[1:] == ord(" ")) & ~is_in_class(data, _SPACE_ENDS)[:-1]
+            gaps[offsets] = gaps[offsets - 1] = False
+        cuts = gaps.copy()
+        cuts[offsets] = True
+        edges = np.flatnonzero(cuts)
+        starts = (edges + gaps[edges])[:-1]
+        return Spans(data, offsets, starts, edges[1:] - starts, np.searchsorted(edges, offsets))
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = self._model.encode(pieces, num_threads=1)
+        return list(chain.from_iterable(encoded)), np.fromiter(map(len, encoded), np.int64)

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tablelearn.llm.token_counts import count_tokens, frequent_lengths
-from tablelearn.llm.tokenization import CachingTokenizer, broadcast_tokenizer
+from tablelearn.llm.tokenization import CachingSentencePiece, CachingTokenizer, broadcast_tokenizer, tokenizer_path
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, prose
 from tests.support import assert_rows, plan_of, values
 
@@ -44,6 +45,25 @@ def test_a_tokenizer_of_an_unknown_kind_gets_whole_texts(tokenizer_file):
     assert found == plain_ids(Tokenizer.from_str(definition), corpus)
 
 
+def test_cutting_and_caching_never_change_the_ids_of_a_sentencepiece_model():
+    path, chance = tokenizer_path("piece_bpe_32k.model"), random.Random(0)
+    spaced = ["".join(chance.choices([" ", " ", "▁", "Á", "a", "<s>"], k=seed % 9)) for seed in range(4_000)]
+    corpus = [*tricky_texts(10_000), *spaced]
+    cached = CachingSentencePiece(Path(path).read_bytes(), capacity=2_000)
+    batches = (pa.array(corpus[start : start + 200]) for start in range(0, len(corpus), 200))
+    found = [ids for batch in batches for ids in cached.encode(batch).to_arrow().tolist()]
+    assert found == SentencePieceProcessor(model_file=path).encode(corpus)
+    assert cached.split(pa.array(["One,  two three "])).strings(slice(None)) == ["One,", " two", "three "]
+
+
+def test_a_sentencepiece_model_counts_odd_rows(odd_docs, no_docs):
+    path = tokenizer_path("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    expected = [(key, len(model.encode(text or ""))) for key, text, *_ in ODD_ROWS]
+    assert_rows(count_tokens(odd_docs, path).select("doc_id", "n_tokens"), expected)
+    assert count_tokens(no_docs, path).isEmpty()
+
+
 @pytest.mark.parametrize("table_size", [0, 50])
 def test_counts_are_exact_whatever_the_table_holds(texts, tokenizer_file, table_size):
     corpus = [*tricky_texts(500), *(prose(seed, 300) for seed in range(20))]
