@@ -44,13 +44,25 @@ def running_totals(df: DataFrame, values: Sequence[str], order: Sequence[Column]
     """Add ``<value>_so_far`` and ``<value>_total`` within each ``by`` group, however large it is.
 
     ``order`` must be unique within a group. A window over the group would run in one task. Instead
-    the rows are cut into ordered slices of similar size, and each slice is summed on its own after an
-    opening row that carries the total of the slices before it. The slices are checkpointed, because
-    their bounds come from a sample and the opening rows only fit one particular cut.
+    the rows are cut into ordered slices of similar size. The slices are checkpointed, because their
+    bounds come from a sample and their totals only fit one particular cut.
     """
-    group = [column(key) for key in by]
-    sliced = checkpointed(df.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranged = df.repartitionByRange(*map(column, by), *order)
+    return _sum_slices(checkpointed(ranged.withColumn(SLICE, F.spark_partition_id())), values, order, by)
+
 
+def descending_totals(df: DataFrame, values: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """``running_totals`` from the highest finite number in the column ``name`` down, with one shuffle less.
+
+    Numbers can be sliced at their quantiles where they lie, so the rows move only once.
+    """
+    sliced = with_slices(checkpointed(df), name).withColumn(SLICE, -F.col(SLICE).cast("int"))
+    return _sum_slices(sliced, values, [column(name).desc()], by)
+
+
+def _sum_slices(sliced: DataFrame, values: Sequence[str], order: Sequence[Column], by: Sequence[str]) -> DataFrame:
+    """Sum each slice on its own, after an opening row that carries the total of the slices before it."""
+    group = [column(key) for key in by]
     whole = Window.partitionBy(*group)
     earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
@@ -74,7 +86,7 @@ def running_totals(df: DataFrame, values: Sequence[str], order: Sequence[Column]
     totals = (F.first(column(f"{value}_total")).over(so_far).alias(f"{value}_total") for value in values)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .select(*map(column, df.columns), *sums, *totals, "_opening")
+        .select(*map(column, sliced.drop(SLICE).columns), *sums, *totals, "_opening")
         .where(F.col("_opening").isNull())
         .drop("_opening")
     )

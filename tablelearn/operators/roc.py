@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelearn.execution import checkpointed, in_fewer_tasks
 from tablelearn.functions.sql import array, column, literal
 from tablelearn.operators.metrics import prediction_pairs
-from tablelearn.operators.ordering import SLICE, running_totals, with_slices
+from tablelearn.operators.ordering import SLICE, descending_totals, with_slices
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -121,7 +121,7 @@ def approx_roc_auc(
 
 def _tallies(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     """Rows of each class per distinct score, with their running totals from the highest score down."""
-    return running_totals(_score_counts(scored, label, score, by), ["pos", "neg"], [F.desc("score")], by)
+    return descending_totals(_score_counts(scored, label, score, by), ["pos", "neg"], "score", by)
 
 
 def _score_counts(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

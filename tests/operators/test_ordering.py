@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablelearn.operators.ordering import first_rows, running_totals
+from tablelearn.operators.ordering import descending_totals, first_rows, running_totals
 from tests.support import assert_rows, plan_of, values
 
 
@@ -28,3 +28,14 @@ def test_a_single_group_is_totalled_by_many_tasks(spark):
     per_task = totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("v_so_far") == F.col("id") + 1).alias("n"))
     counts = values(per_task, "n")
     assert sum(counts) == 8_000 and max(counts) < 4_500
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_descending_totals_match_a_window_and_spread_a_large_group(spark):
+    df = spark.range(6_000).selectExpr("if(id % 9 > 0, 0, nullif(id % 7, 1)) AS g", "id / 8 - 99 AS k", "id % 11 AS v")
+    group = Window.partitionBy("g")
+    expected = df.select("*", F.sum("v").over(group.orderBy(F.desc("k"))), F.sum("v").over(group))
+    totals = descending_totals(df, ["v"], "k", by=["g"])
+    assert_rows(totals, expected.collect())
+    assert max(values(totals.groupBy(F.spark_partition_id()).agg(F.count("v_so_far").alias("n")), "n")) < 3_000
+    assert descending_totals(df.where("v < 0"), ["v"], "k", by=["g"]).isEmpty()
