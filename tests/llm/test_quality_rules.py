@@ -46,6 +46,12 @@ def test_each_kind_of_junk_breaks_its_own_rule(texts):
     assert_rows(judged.select("text", "failed_rules", "kept"), [(text, why, not why) for text, why in expected.items()])
 
 
+def test_stop_words_match_in_any_case_and_ellipses_only_at_the_end_of_a_line(texts):
+    docs = texts(["FÜR Für für fürs THE then", "a...\nb… \r\nc... d\ne.."])
+    assert_rows(apply_rules(docs).select("n_stop_words", "n_ellipsis_lines"), [(4, 0), (0, 2)])
+    assert values(apply_rules(docs, stop_words=()), "n_stop_words") == [0, 0]
+
+
 def test_a_table_of_your_own_is_compiled_into_projections(spark):
     docs = spark.range(4).selectExpr("repeat('ja nee ', int(id)) AS text")
     judged = apply_rules(docs, [Rule("n_words", 2, 4), Rule("stop_word_share", at_least=0.5)], stop_words={"ja"})
