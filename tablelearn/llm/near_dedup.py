@@ -18,7 +18,7 @@ from tablelearn.llm.columns import row_key, text_or_empty
 from tablelearn.llm.components import connected_components
 from tablelearn.llm.sketches import SKETCH_TYPE, Similarity
 from tablelearn.llm.spans import Ragged
-from tablelearn.llm.tables import broadcast_if_small, keep_rows, stored
+from tablelearn.llm.tables import broadcast_if_small, join_texts, keep_rows, stored
 from tablelearn.llm.tasks import text_function
 
 # A task compares at most about this many texts with as many others at a time.
@@ -216,7 +216,7 @@ def _links(tiles: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Simi
     """
     wanted = stored(rows.join(tiles, "row", "semi").select("row_key", "row", "node"), "wanted")
     shingles = text_function(rows.sparkSession, lambda batch: similarity.shingle_sets(batch).to_arrow(), "array<long>")
-    fetched = texts.join(broadcast_if_small(wanted), "row_key").dropDuplicates(["row"])
+    fetched = join_texts(texts, wanted, "row_key", "inner").dropDuplicates(["row"])
     sets = fetched.select("row", "node", shingles("text").alias("shingles"))
 
     def link(tile: pa.Table) -> pa.Table:

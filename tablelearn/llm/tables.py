@@ -1,8 +1,10 @@
 """Intermediate tables, bounded samples, and applying verdicts to documents."""
 
 import uuid
+from functools import reduce
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.execution import shared_dir
@@ -12,6 +14,11 @@ from tablelearn.llm.columns import row_key, spare_name
 # The most narrow rows that are sent to every executor: some 20 to 80 MB as a hash table.
 MAX_BROADCAST_ROWS = 300_000
 
+# A Bloom filter has at most this many 64-bit words, some 40 MB as a hash table. When each word holds its most
+# keys, the filter lets one other key in six through.
+FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 16
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet table in the shared folder, where it outlives any executor.
@@ -28,6 +35,35 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def join_texts(texts: DataFrame, narrow: DataFrame, key: str, how: Literal["inner", "semi", "anti"]) -> DataFrame:
+    """Join rows that are costly to move with a stored narrow table, by the cheapest plan that its count allows.
+
+    A small table is broadcast. Of one up to about fifty times as large, a Bloom filter is broadcast, and only the
+    rows that pass it are shuffled. Beyond that all rows are. The result is the same in each case.
+    """
+    n_keys = narrow.count()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return texts.join(F.broadcast(narrow), key, how)
+    if n_keys > _KEYS_PER_WORD * FILTER_WORDS:
+        return texts.join(narrow, key, how)
+    possible, absent = _split_by_filter(texts, narrow, key)
+    joined = possible.join(narrow, key, how)
+    return joined.unionByName(absent) if how == "anti" else joined
+
+
+def _split_by_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and the others. Each key sets three bits of one word."""
+    hashed, number, bits = F.xxhash64(key), spare_name(rows, "word"), spare_name(rows, "bits")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = stored(keys.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits)), "filter")
+
+    probed = rows.join(F.broadcast(words), word == F.col(number), "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(number, bits), probed.where(~passes).drop(number, bits)
+
+
 def sample_of(df: DataFrame, n_rows: int) -> DataFrame:
     """About ``n_rows`` random rows from all over ``df``, or all rows if it has no more."""
     return df.sample(min(1.0, n_rows / max(df.count(), 1)), SEED)
@@ -37,15 +73,15 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict is ``kept``, with all their columns and a repeated row only once.
 
     ``verdicts`` has a row with the ``row_key`` of each row of ``docs``. Only the exceptions are joined, so
-    the texts do not move unless there are many.
+    most texts do not move unless those run into many millions.
     """
     key = spare_name(docs, "row_key")
     counted = verdicts.groupBy(F.col("row_key").alias(key)).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = stored(counted.where(~F.col("kept") | (F.col("n") > 1)), "exceptions")
 
     keyed = docs.withColumn(key, row_key())
-    kept = keyed.join(broadcast_if_small(exceptions.select(key)), key, "anti")
+    kept = join_texts(keyed, exceptions.select(key), key, "anti")
     repeated = exceptions.where("kept").select(key)
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(broadcast_if_small(repeated), key, "semi").dropDuplicates([key]))
+        kept = kept.unionByName(join_texts(keyed, repeated, key, "semi").dropDuplicates([key]))
     return kept.drop(key)
