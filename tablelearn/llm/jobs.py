@@ -9,7 +9,7 @@ from tablelearn.llm.html_extraction import fit_extractor
 from tablelearn.llm.language_id import fit_languages
 from tablelearn.llm.mixing import Mix, plan_mix
 from tablelearn.llm.near_dedup import find_near_duplicates
-from tablelearn.llm.packing import Capacity, pack_pieces, token_pieces
+from tablelearn.llm.packing import Capacity, pack_pieces, pack_sequences, token_pieces
 from tablelearn.llm.quality_classifier import QualityModel, fit_quality
 from tablelearn.llm.quality_rules import apply_rules
 from tablelearn.llm.sketches import Similarity
@@ -47,8 +47,7 @@ def quality_model(spark: SparkSession, tables: str) -> QualityModel:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+    return pack_pieces(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +104,11 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack all documents, and return each sequence's token ids and document boundaries."""
+    return pack_sequences(_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir), SEQUENCE)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page, with weights learned from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
@@ -123,6 +127,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE)
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ from tablelearn.llm.tables import stored
 from tablelearn.llm.tasks import text_function
 from tablelearn.llm.tokenization import broadcast_tokenizer, worker_tokenizer
 
+SHARD_SIZE = 8192
+
 _ID_BYTES = 4
 
 
@@ -78,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: Capacit
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity, shard_size: int = 8192) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: Capacity, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Add the ``sequence_id`` of each piece of ``length`` tokens, and its ``offset`` there, gapless from 0.
 
     The pieces are dealt at random into shards of about ``shard_size``, whatever their ids or sources. Each
@@ -88,8 +91,45 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, shard_size: int = 8192) -
     below 1 or too great for any sequence is refused. Columns named like an output are replaced, all others
     pass through, and an empty table stays empty.
     """
-    ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
+    schema = pieces.schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    return _pack_shards(pieces, capacity, shard_size, lambda placed: placed, schema)
+
+
+def pack_sequences(pieces: DataFrame, capacity: Capacity, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Pack ``token_pieces`` as ``pack_pieces`` does, and return a row per sequence for a trainer to read.
+
+    ``ids`` are the sequence's tokens as little-endian unsigned 32-bit numbers, without padding. ``doc_ids`` and
+    ``lengths`` list its pieces in order, which is what an attention mask needs. Each sequence is put together
+    in the task that packed it, so the tokens are still shuffled only once.
+
+    A null id is listed as null, and repeated rows are each placed. Other columns are ignored, and an empty
+    table gives an empty result.
+    """
+
+    def assemble(placed: pa.Table) -> pa.Table:
+        placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        firsts = np.flatnonzero(placed["offset"].to_numpy() == 0)
+        bounds = np.append(firsts, len(placed)).astype(np.int32)
+        ids, doc_ids, lengths = (pa.ListArray.from_arrays(bounds, placed[name].combine_chunks()) for name in parts)
+        columns = [placed["sequence_id"].take(firsts), pc.binary_join(ids, b""), doc_ids, lengths]
+        return pa.table(columns, ["sequence_id", "ids", "doc_ids", "lengths"])
+
+    parts = {"ids": "binary", "doc_id": "long", "length": "long"}
+    typed = pieces.select(*(F.col(name).cast(kind) for name, kind in parts.items()))
+    schema = "sequence_id long, ids binary, doc_ids array<long>, lengths array<long>"
+    return _pack_shards(typed, capacity, shard_size, assemble, schema)
+
+
+def _pack_shards(
+    pieces: DataFrame,
+    capacity: Capacity,
+    shard_size: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """What ``finish`` makes of each shard's pieces, once they have their ``sequence_id`` and ``offset``."""
+    ship_library(pieces.sparkSession)
     row, shard = spare_name(pieces, "row"), spare_name(pieces, "shard")
     numbered = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     fits = F.col("length").between(1, capacity.longest_piece)
@@ -101,11 +141,10 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, shard_size: int = 8192) -
         members = members.sort_by([("length", "descending"), (row, "ascending")])
         openers, offsets = best_fit(members["length"].to_numpy().astype(np.int64), capacity)
         placed = members.append_column("sequence_id", members[row].take(openers)).append_column("offset", [offsets])
-        return placed.drop_columns([row, shard])
+        return finish(placed.drop_columns([row, shard]))
 
-    schema = StructType([numbered.schema[name] for name in pieces.columns])
     sharded = numbered.withColumn(shard, F.pmod(F.xxhash64(row), F.lit(max(1, math.ceil(n_pieces / shard_size)))))
-    return sharded.groupBy(shard).applyInArrow(pack, schema.add("sequence_id", "long").add("offset", "long"))
+    return sharded.groupBy(shard).applyInArrow(pack, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,12 @@
 import math
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tablelearn.llm.packing import Capacity, best_fit, pack_pieces, token_pieces
+from tablelearn.llm.packing import Capacity, best_fit, pack_pieces, pack_sequences, token_pieces
 from tests.llm.corpus import ODD_ROWS
 from tests.support import assert_rows
 
@@ -54,13 +55,26 @@ def test_odd_rows_make_the_round_trip(odd_docs, tokenizer_file):
     assert_valid(packed.toPandas(), capacity)
 
 
+def test_sequences_hold_the_tokens_of_every_piece_at_its_offset(odd_docs, tokenizer_file):
+    capacity = Capacity(4096)
+    pieces = token_pieces(odd_docs, tokenizer_file, 1, capacity)
+    placed = pack_pieces(pieces, capacity, shard_size=10).orderBy("sequence_id", "offset").collect()
+    expected = []
+    for number, rows in groupby(placed, lambda row: row.sequence_id):
+        ids, doc_ids, lengths = zip(*((row.ids, row.doc_id, row.length) for row in rows), strict=True)
+        expected.append((number, b"".join(ids), list(doc_ids), list(lengths)))
+    assert len(expected) < len(placed)
+    assert_rows(pack_sequences(pieces, capacity, shard_size=10), expected)
+
+
 def test_only_a_document_that_no_sequence_could_hold_is_cut(texts, tokenizer_file):
     pieces = token_pieces(texts(["a a a", "a a a a"]), tokenizer_file, 1, Capacity(4))
     assert_rows(pieces.drop("ids"), [(0, 0, 0, 4), (1, 0, 0, 4), (1, 1, 4, 1)])
 
 
 def test_an_empty_table(no_docs, tokenizer_file):
-    assert pack_pieces(token_pieces(no_docs, tokenizer_file, 1, Capacity()), Capacity()).isEmpty()
+    pieces = token_pieces(no_docs, tokenizer_file, 1, Capacity())
+    assert pack_pieces(pieces, Capacity()).isEmpty() and pack_sequences(pieces, Capacity()).isEmpty()
 
 
 def test_pieces_that_fit_nowhere_are_refused(table):
