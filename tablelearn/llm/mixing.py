@@ -4,6 +4,7 @@ A source whose target is 2.4 times its size gives two whole copies of every docu
 0.4 is a sample without replacement. Each document has an inclusion probability in proportion to its
 importance, and is ranked by its random odds divided by its inclusion odds; the lowest ranks are taken. The
 sample's size is fixed in words, the unit of the targets, so it does not vary as a coin per document would.
+Where one long document would carry a sample far past its size, the next in rank that still fit stand in for it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from tablelearn.functions.draws import SEED
 from tablelearn.llm.columns import text_or_empty, uniform, words
 from tablelearn.llm.tables import broadcast_if_small, stored
-from tablelearn.operators.ordering import running_totals
+from tablelearn.operators.ordering import first_rows, running_totals
+
+# How many documents, from the one that reaches a sample's size on, compete for its last places.
+_RUNNERS_UP = 32
 
 
 @dataclass(frozen=True)
@@ -45,8 +49,8 @@ class Mix:
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: ``doc_id``, ``source``, its ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
-    The words taken from a source miss its target by at most half of one document. A draw depends only on the
-    seed, id and text, so reruns agree whatever the order of the rows.
+    The words taken from a source miss its target by at most half of one document, and mostly by far less. A draw
+    depends only on the seed, id and text, so reruns agree whatever the order of the rows.
 
     Null is a source like any other, and a null id is drawn by its text. Null and empty texts have size 0 and
     get no copies; long texts are counted whole. Repeated rows each count, and tie in rank, so they are taken
@@ -61,7 +65,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it.
 
-    Rows find their own number of copies from one cut-off per source, so no text is joined by id.
+    Rows find their own number of copies from a few ranks per source, so no text is joined by id.
     """
     plans = _source_plans(stored(docs.select(*_measures(mix)), "sizes"), mix)
     counted = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(mix)), plans, mix)
@@ -79,7 +83,7 @@ def _measures(mix: Mix) -> list[Column]:
 
 
 def _source_plans(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Each source's target, its certain ``whole`` copies, and the ``cutoff`` rank of its sample."""
+    """Each source's target, its certain ``whole`` copies, and where its sample ends."""
     size = F.col("size")
     # A sum of decimals does not depend on the order of its terms.
     importance = F.sum(F.when(size > 0, size * mix.importance(size)).cast("decimal(28, 6)")).cast("double")
@@ -93,13 +97,35 @@ def _source_plans(sized: DataFrame, mix: Mix) -> DataFrame:
         .groupBy("source", "remainder", _rank(mix).alias("rank"))
         .agg(F.sum(size).alias("size"))
     )
-    cutoffs = (
-        running_totals(ranks, ["size"], [F.col("rank")], by=["source"])
-        .where(F.col("size_so_far") - size / 2 <= F.col("remainder"))
-        .groupBy("source")
-        .agg(F.max("rank").alias("cutoff"))
+    return stored(targets.join(_sample_ends(ranks), "source", "left"), "source-plans")
+
+
+def _sample_ends(ranks: DataFrame) -> DataFrame:
+    """Each source's sample, as all ranks below a ``cutoff`` and its ``last_ranks``.
+
+    The document at the cut-off would reach the sample's size. It is taken, unless the runners-up that fit in
+    its place come closer.
+    """
+    rank, size = F.col("rank"), F.col("size")
+    words_missing = (F.col("remainder") - (F.col("size_so_far") - size)).alias("gap")
+    ranked = running_totals(ranks, ["size"], [rank], by=["source"]).select("source", rank, size, words_missing)
+    runners_up = first_rows(ranked.where(size >= F.col("gap")), _RUNNERS_UP, [rank], by=["source"])
+    queues = runners_up.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(rank, size, "gap"))).alias("queue"))
+
+    def ending(gap: Column, taken: Column) -> Column:
+        return F.struct(gap.alias("gap"), taken.alias("taken"))
+
+    def take_if_it_fits(so_far: Column, runner: Column) -> Column:
+        longer = ending(so_far["gap"] - runner["size"], F.array_append(so_far["taken"], runner["rank"]))
+        return F.when(runner["size"] <= so_far["gap"], longer).otherwise(so_far)
+
+    first, filled = F.col("queue")[0], F.col("filled")
+    start = ending(first["gap"], F.array().cast("array<double>"))
+    excess = first["size"] - first["gap"]
+    last_ranks = F.when(excess <= filled["gap"], F.array(first["rank"])).otherwise(filled["taken"])
+    return queues.withColumn("filled", F.aggregate("queue", start, take_if_it_fits)).select(
+        "source", first["rank"].alias("cutoff"), last_ranks.alias("last_ranks")
     )
-    return stored(targets.join(cutoffs, "source", "left"), "source-plans")
 
 
 def _with_weights(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -139,6 +165,7 @@ def _rank(mix: Mix) -> Column:
 
 
 def _with_copies(sized: DataFrame, plans: DataFrame, mix: Mix) -> DataFrame:
-    copies = F.col("whole") + F.when(_rank(mix) <= F.col("cutoff"), 1).otherwise(0)
+    is_sampled = (_rank(mix) < F.col("cutoff")) | F.array_contains("last_ranks", _rank(mix))
+    copies = F.col("whole") + F.when(is_sampled, 1).otherwise(0)
     planned = sized.join(broadcast_if_small(plans), "source")
     return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))

@@ -56,6 +56,16 @@ def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     assert_rows(shares, [("true", 1, 0.2), ("true", 3, 0.6), ("false", 1, 0.0), ("false", 3, 0.0)], tolerance=0.025)
 
 
+@pytest.mark.parametrize("n_words, takes_the_long_one", [(30, False), (1_030, True)])
+def test_a_long_document_does_not_throw_a_small_source_off_its_target(spark, n_words, takes_the_long_one):
+    """Each source has one document of 1,000 words and twenty of two."""
+    text = "repeat('w ', if(id < 12, 1000, 2)) AS text"
+    docs = spark.range(12 * 21).selectExpr("id AS doc_id", text, "id % 12 AS source")
+    rows = plan_mix(docs, Mix([1], total=n_words / 1_040)).collect()
+    assert list(totals(rows, lambda row: row.size * row.copies).values()) == pytest.approx(12 * [n_words], abs=2)
+    assert {row.copies for row in rows if row.size == 1_000} == {int(takes_the_long_one)}
+
+
 def test_odd_rows_come_as_often_as_planned(odd_docs):
     planned = plan_mix(odd_docs, MIX).collect()
     assert sorted(row.size for row in planned) == sorted(len(words(text)) for _, text, *_ in ODD_ROWS)
