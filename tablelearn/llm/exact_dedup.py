@@ -12,12 +12,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.functions.draws import SEED
 from tablelearn.llm.columns import WHITE_SPACE, row_key, text_or_empty, without
-from tablelearn.llm.tables import keep_rows, sample_of, stored
+from tablelearn.llm.tables import keep_rows, stored
 
 Normalise = Callable[[Column], Column]
 Prefer = Callable[[Column], Column]
 
+# Spark cannot split a range later, so a large table gets more of them than the session has shuffle partitions.
+_ROWS_PER_RANGE = 200_000
+_MAX_RANGES = 100_000
+
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 1_000_000
 
@@ -46,7 +51,7 @@ def find_exact_duplicates(
     """
     runs = stored(_sorted_runs(docs.select("doc_id", text_or_empty().alias("text")), normalise, prefer), "runs")
 
-    # Only the runs of a range's two splitters can go on in another range, which bounds this table.
+    # Only the runs of a range's two splitters can go on in another range, so this has two rows per range at most.
     same_text = Window.partitionBy("edge_content")
     merged = runs.where(F.col("edge_content").isNotNull()).select(
         "range",
@@ -87,8 +92,10 @@ def _sorted_runs(docs: DataFrame, normalise: Normalise, prefer: Prefer | None) -
             .withColumn("key", F.concat(lead, "digest", id_hash))
         )
 
-    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = keyed(sample_of(docs, min(_SAMPLES_PER_RANGE * n_ranges, _MAX_SAMPLES))).select("key")
+    n_rows, n_partitions = docs.count(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(max(n_partitions, n_rows // _ROWS_PER_RANGE), _MAX_RANGES)
+    n_sampled = min(_SAMPLES_PER_RANGE * n_ranges, _MAX_SAMPLES, n_rows)
+    sample = keyed(docs.sample(n_sampled / max(n_rows, 1), SEED)).select("key")
     keys = sorted(sample.toArrow()["key"].to_pylist())
     splitters = sorted({keys[len(keys) * n // n_ranges] for n in range(1, n_ranges)} if keys else ())
 
