@@ -22,11 +22,14 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe topbar widget
+    ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies copyright crumbs footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo promoted related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget
     """.split()
 )
+# Words that make a header the article's own, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -126,19 +129,20 @@ def _element(name: str, attributes: str, parent: _Element, depth: int, number: i
         depth if name in BLOCKS else parent.block_depth,
         is_furniture and not is_main and name not in ("html", "body"),
         parent.in_link or name == "a",
-        parent.article or (number if name == "article" else 0),
+        parent.article or (number if "article" in (name, values.get("role")) else 0),
         parent.main or (number if is_main else 0),
     )
 
 
 def _is_furniture(name: str, values: dict[str, str], in_article: bool) -> bool:
     """An article's own header holds its headline, so only headers outside one are furniture."""
-    if name in _FURNITURE_TAGS or (name == "header" and not in_article):
+    if name in _FURNITURE_TAGS:
         return True
     if not values:
-        return False
+        return name == "header" and not in_article
     names = _DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_named = not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
+    is_site_header = "header" in {name, *words} and not in_article and _ARTICLE_WORDS.isdisjoint(words)
+    is_named = is_site_header or not _FURNITURE_WORDS.isdisjoint(words)
     return is_hidden or is_named or values.get("role") in _FURNITURE_ROLES

@@ -28,6 +28,9 @@ def page(seed, layout):
         f"<div class='post has-sidebar'>{body}</div><div id=comments><p>{comment}</p><form>Reply</form></div>",
         "opaque": f"<div class=q>{MENU}<div class=x1><div>{body}</div></div><div class=x2><p>{comment}</p></div></div>",
         "wrapped": f"<form><div class='sidebar-left'><nav>{MENU}</nav><article>{body}</article><aside>{aside}</aside>",
+        "headed": f"<header class=site-header>Site</header><div><header class=entry-header>"
+        f"{body.replace('</h1>', '</h1></header>')}</div><div>{comment}</div><div class=copyright>© Site</div>",
+        "by role": f"<div>{aside}</div><div role=article>{body.replace('h1', 'h2')}</div><div>{comment}</div>",
         "bare": f"<table><tr><td>Welcome back{MENU}<td>{body.replace('h1', 'p')}<tr><td>All rights reserved</table>",
     }
     head = "<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>x = '</p><p>no'</script></head>"
@@ -50,7 +53,7 @@ def test_the_first_of_equal_runs_wins():
     assert best_run([2, -9, 2]) == slice(0, 1)
 
 
-@pytest.mark.parametrize("layout", ["marked", "named", "opaque", "wrapped"])
+@pytest.mark.parametrize("layout", ["marked", "named", "opaque", "wrapped", "headed", "by role"])
 def test_weights_from_marked_pages_serve_other_layouts(extractor, layout):
     for html, text in (page(seed, layout) for seed in range(100, 110)):
         assert extractor.main_text(html) == text
