@@ -18,7 +18,7 @@ from tablelearn.llm.sketches import Similarity
 from tablelearn.llm.tokenization import tokenizer_path
 from tablelearn.sources.tables import read_table
 from tests import datasets
-from tests.llm.corpus import held_out_rows, words
+from tests.llm.corpus import ODD_ROWS, held_out_rows, words
 from tests.support import assert_matches_sql, assert_rows, plan_of, run_sql, values
 
 
@@ -116,13 +116,27 @@ def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, tiny_dir, tmp_path,
     assert set(values(packed, "doc_id")) == set(values((folder / "mixing").read_table(), "doc_id"))
 
 
-def test_tables_too_large_to_broadcast_give_the_same_documents(spark, tiny_dir, monkeypatch):
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [(corpus_pipeline.drop_copies, [1, 2, None, 7, None]), (corpus_pipeline.pack, [])],
+    ids=["exact_dedup", "packing"],
+)
+def test_a_stage_takes_the_odd_rows_that_earlier_ones_would_remove(spark, tiny_dir, odd_docs, stage, dropped):
+    result = stage(spark, odd_docs, tiny_dir)
+    firsts = result.where("piece = 0") if stage is corpus_pipeline.pack else result
+    assert Counter(values(firsts, "doc_id")) == Counter(key for key, *_ in ODD_ROWS) - Counter(dropped)
+
+
+@pytest.mark.parametrize("n_words", [-1, 64], ids=["shuffled", "filtered"])
+def test_tables_too_large_to_broadcast_give_the_same_documents(spark, tiny_dir, monkeypatch, n_words):
     docs = read_table(spark, tiny_dir, "documents")
     expected = run_sql(f"SELECT doc_id FROM ({duckdb_sql.NEAR_DUPLICATES}) WHERE kept", tiny_dir)["doc_id"].to_pylist()
     monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(tables, "FILTER_WORDS", n_words)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         kept = drop_near_duplicates(docs.union(docs), Similarity(shingle_words=2))
-        assert "Broadcast" not in plan_of(kept) and sorted(values(kept, "doc_id")) == sorted(expected)
+        assert ("Broadcast" in plan_of(kept)) == (n_words > 0)
+        assert sorted(values(kept, "doc_id")) == sorted(expected)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
