@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is stored and read again, so a lost executor costs
 at most part of one stage.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the last pass
+each column through, whatever its name and nulls included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +21,48 @@ from tablelearn.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labelled documents rejects."""
+    """Drop the documents that a classifier trained on the folder's labelled documents rejects.
+
+    Texts that are null or have no words go. A score right on the threshold passes, and repeated rows and those
+    without an id are each judged by their text alone.
+    """
     model, score = jobs.quality_model(spark, sf_dir), spare_name(docs, "score")
     return model.score(docs, score).where(F.col(score) >= jobs.QUALITY_THRESHOLD).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and then the smallest id."""
+    """Of texts that differ only in white space, keep the longest, and then the smallest id.
+
+    Null, empty and blank texts are all equal, so one of them stays, as does one of repeated rows. A null id
+    ranks last.
+    """
     return drop_exact_duplicates(docs, prefer=F.length)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    A pair right on the threshold is linked. Texts that are null or have no words are linked with nothing and
+    stay. A repeated row stays at most once, and a null id ranks last.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to their weights. A document that is taken twice comes twice, under its own id."""
+    """Resample the sources to their weights. A document that is taken twice comes twice, under its own id.
+
+    Null is a source like any other, and a null id is drawn by its text. Texts that are null or have no words
+    go. Repeated rows tie in the draw, and are taken or left together.
+    """
     return mix_sources(docs, jobs.MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 4,096."""
+    """Place the tokens of every row, repeats included, in sequences of 4,096.
+
+    A null or empty text is the end id alone, a longer text than a sequence is cut into pieces, and a null id is
+    passed on. Pieces of equal length go in their stored order. Other columns are left behind.
+    """
     return jobs.sequence_layout(docs)
 
 
@@ -53,12 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Name the same ``output_dir`` again to resume after a stop.
-
-    Texts that are null or have no words go in the first stage, and repeated rows in the second. Null ids rank
-    last among copies, and null is a source like any other. All stages but the last pass every column through,
-    whatever its name, and an empty table gives an empty result.
-    """
+    """Apply the stages to the folder's ``documents``. Name the same ``output_dir`` again to resume after a stop."""
     folder = job_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
