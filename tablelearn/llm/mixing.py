@@ -87,14 +87,16 @@ def _source_plans(sized: DataFrame, mix: Mix) -> DataFrame:
     size = F.col("size")
     # A sum of decimals does not depend on the order of its terms.
     importance = F.sum(F.when(size > 0, size * mix.importance(size)).cast("decimal(28, 6)")).cast("double")
-    sources = sized.groupBy("source").agg(F.sum(size).alias("source_size"), importance.alias("importance"))
+    sources = sized.groupBy("source").agg(
+        F.sum(size).alias("source_size"), F.max(size).alias("longest"), importance.alias("importance")
+    )
     targets = stored(_with_targets(_with_weights(sources, mix), mix), "targets")
 
     ranks = (
         sized.where(size > 0)
         .join(broadcast_if_small(targets), "source")
         .where(F.col("remainder") > 0)
-        .groupBy("source", "remainder", _rank(mix).alias("rank"))
+        .groupBy("source", "remainder", "longest", _rank(mix).alias("rank"))
         .agg(F.sum(size).alias("size"))
     )
     return stored(targets.join(_sample_ends(ranks), "source", "left"), "source-plans")
@@ -107,9 +109,11 @@ def _sample_ends(ranks: DataFrame) -> DataFrame:
     its place come closer.
     """
     rank, size = F.col("rank"), F.col("size")
-    words_missing = (F.col("remainder") - (F.col("size_so_far") - size)).alias("gap")
-    ranked = running_totals(ranks, ["size"], [rank], by=["source"]).select("source", rank, size, words_missing)
-    runners_up = first_rows(ranked.where(size >= F.col("gap")), _RUNNERS_UP, [rank], by=["source"])
+    words_missing = F.col("remainder") - (F.col("size_so_far") - size)
+    ranked = running_totals(ranks, ["size"], [rank], by=["source"]).withColumn("gap", words_missing)
+    # No runner-up starts further past the sample's end, so the other tasks of a large source send nothing.
+    near_the_end = ranked.where(F.col("gap").between(-_RUNNERS_UP * F.col("longest"), size))
+    runners_up = first_rows(near_the_end, _RUNNERS_UP, [rank], by=["source"])
     queues = runners_up.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(rank, size, "gap"))).alias("queue"))
 
     def ending(gap: Column, taken: Column) -> Column:
