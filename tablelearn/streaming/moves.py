@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablelearn.execution import ship_library
 from tablelearn.functions.sql import column
@@ -17,7 +16,9 @@ def record_moves(versions: DataFrame, key: str, time: str, serial: str, group: S
     """A stream of the ``group`` columns with a ``change`` of -1 where a record leaves and +1 where it arrives.
 
     A record is where its version with the greatest ``time`` (null is oldest) and then ``serial`` puts it, and
-    null keys are left out. That version is kept in the state store, so a batch costs what its own rows cost.
+    null keys are left out. The state store lists each record's versions with the time at which they were seen,
+    and a batch touches only the lists of its own records. The clock stands still within a micro-batch, so the
+    versions seen at any other time tell where a record was before. Run the stream in update mode.
     """
     ship_library(versions.sparkSession)
     members = F.struct(*map(column, group))
@@ -28,16 +29,17 @@ def record_moves(versions: DataFrame, key: str, time: str, serial: str, group: S
         column(serial).alias("serial"),
         F.to_json(members).alias("group"),
     )
+    sighting = F.struct("seen", F.struct("time", "serial", "group").alias("version"))
+    earlier = F.filter("sightings", lambda known: known["seen"] != F.current_timestamp())
     moves = (
         plain.mapInPandas(_newest_per_key, plain.schema)
+        .withColumn("seen", F.current_timestamp())
         .groupBy("key")
-        .applyInPandasWithState(
-            _move,
-            outputStructType=f"group string, {CHANGE} bigint",
-            stateStructType="time string, serial bigint, group string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_list(sighting).alias("sightings"))
+        .select(F.array_max(earlier["version"]).alias("old"), F.array_max("sightings.version").alias("new"))
+        .where("old.group IS DISTINCT FROM new.group")
+        .selectExpr(f"stack(2, old.group, -1L, new.group, 1L) AS (group, {CHANGE})")
+        .where("group IS NOT NULL")
     )
     schema = versions.select(*map(column, group)).schema
     return moves.withColumn("group", F.from_json("group", schema)).select("group.*", CHANGE)
@@ -47,12 +49,3 @@ def _newest_per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thins out a key with very many versions before the shuffle."""
     for batch in batches:
         yield batch.sort_values(["time", "serial"]).drop_duplicates("key", keep="last")
-
-
-def _move(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
-    known = state.getOption
-    if known is None or newest[:2] > known[:2]:
-        state.update(newest)
-        changes = [(newest[2], 1)] if known is None else [(known[2], -1), (newest[2], 1)]
-        yield pd.DataFrame(changes, columns=["group", CHANGE])
