@@ -1,8 +1,10 @@
 """The two whole jobs, from real files to test figures, and again from their stored splits."""
 
+from threading import Barrier
+
 import pytest
 
-from tablelearn.models import Boosting, Forest, Network
+from tablelearn.models import Boosting, Forest, Network, comparison
 from tablelearn.plans.claims.duckdb_sql import CSV_FIELDS, stages
 from tablelearn.plans.claims.study import claims_study
 from tablelearn.plans.signal.duckdb_sql import CHECKED_LINES
@@ -75,6 +77,18 @@ def test_signal_study(spark, data_dir, tmp_path, folder, monkeypatch):
     assert without_times(signal_study(spark, str(tmp_path / "no such folder"), folder.path, grids)) == report
 
 
+def test_the_signal_study_starts_its_three_searches_together(spark, tiny_dir, tmp_path, monkeypatch):
+    all_started = Barrier(3, timeout=20)
+
+    def stop_once_all_started(*_, **__):
+        all_started.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(comparison, "grid_search", stop_once_all_started)
+    with pytest.raises(InterruptedError):
+        signal_study(spark, datasets.write_raw_files(tiny_dir, "signal_lines", tmp_path / "files", compress=True))
+
+
 def test_a_bad_grid_stops_a_study_before_it_reads_anything(spark):
     with pytest.raises(ValueError, match="has no parameters"):
         signal_study(spark, "no such folder", grids={"network": {"n_trees": [1]}})
