@@ -1,10 +1,11 @@
 """A search does not repeat for every fit what all can share, and its models are those of single fits."""
 
 import pytest
+from pyspark import SparkContext
 
 from tablelearn.execution import small_broadcasts
 from tablelearn.functions.draws import SeededDraws
-from tablelearn.models import Boosting, ModelSpec, TrainingSet, grid_search
+from tablelearn.models import Boosting, Forest, ModelSpec, TrainingSet, grid_search
 from tablelearn.models.ensembles import SharedExamples
 from tests.support import assert_rows
 
@@ -53,3 +54,30 @@ def test_a_chosen_broadcast_size_is_kept(spark):
         assert block_size(spark) == "2m"
     finally:
         settings.remove(BLOCK_SIZE)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [Forest(8, 10, 5, "sqrt", 0.5, seed=7), Forest(4, 20, 3, "all", 0.9, group_rows=True), Forest(n_trees=1)],
+    ids=["sampled", "grouped", "single"],
+)
+def test_merged_tasks_grow_the_same_forest(learner, train, held_out):
+    assert_same_model_when_shared(learner, train, held_out)
+
+
+@pytest.mark.parametrize("cores, rows_per_task, n_tasks", [(2, 1000, 1), (4, 1000, 2), (2, 200, 2)])
+def test_a_searched_forest_takes_only_the_tasks_that_its_cores_and_rows_call_for(
+    spark, train, monkeypatch, cores, rows_per_task, n_tasks
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    monkeypatch.setattr("tablelearn.models.training_set.MAX_ROWS_PER_TASK", rows_per_task)
+    context, group = spark.sparkContext, f"forests-{cores}-{rows_per_task}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        grid_search(train, SPEC, Forest(n_trees=2), {"max_depth": [2]}, DRAWS, n_folds=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert {stage.numTasks for stage in stages if stage and "mapPartitions at RandomForest" in stage.name} == {n_tasks}
