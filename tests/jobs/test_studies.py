@@ -5,6 +5,7 @@ from threading import Barrier
 import pytest
 
 from tablelearn.models import Boosting, Forest, Network, comparison
+from tablelearn.models.shared_boosting import boosted_predictions
 from tablelearn.plans.claims.duckdb_sql import CSV_FIELDS, stages
 from tablelearn.plans.claims.study import claims_study
 from tablelearn.plans.signal.duckdb_sql import CHECKED_LINES
@@ -94,3 +95,17 @@ def test_a_bad_grid_stops_a_study_before_it_reads_anything(spark):
         signal_study(spark, "no such folder", grids={"network": {"n_trees": [1]}})
     with pytest.raises(ValueError, match="has no parameters"):
         claims_study(spark, "no such folder", grid={"solver": ["gd"]})
+
+
+def test_the_claims_study_grows_the_gate_candidates_of_a_large_fold_together(spark, data_dir, tmp_path, monkeypatch):
+    groups = []
+
+    def recorded(learners, *others):
+        groups.append(len(learners))
+        return boosted_predictions(learners, *others)
+
+    monkeypatch.setattr("tablelearn.models.shared_boosting.MIN_ROWS_PER_PASS", 0)
+    monkeypatch.setattr("tablelearn.models.shared_boosting.boosted_predictions", recorded)
+    files = datasets.write_raw_files(data_dir, "claim_lines", tmp_path / "files")
+    report = claims_study(spark, files, grid={"max_depth": [2], "n_trees": [1, 2], "subsample": [0.7, 1.0]})
+    assert groups == [4, 4, 4] and report.count() == 3
